@@ -6,37 +6,32 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits, optional '.' and fraction.
-_DECIMAL_TEXT = r"^\s*([+-]?(\d+\.?\d*|\.\d+))\s*$"
+_DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$"
 
 # Accepted start_date layouts, tried in this order on every row.
 START_DATE_FORMATS = ["yyyy-M-d", "M/d/yyyy", "yyyy-M-d H:m:s"]
 
 
-def _decimal_text(col: Column) -> Column:
-    """The number text without surrounding white space, or null if not a plain decimal."""
-    return F.when(col.rlike(_DECIMAL_TEXT), F.regexp_extract(col, _DECIMAL_TEXT, 1))
-
-
 def integer_from_text(col: Column | str, type_name: str = "bigint") -> Column:
     """Integer rule: trimmed decimal text truncated toward zero; else null.
 
-    '1001.0' and '1001.9' both give 1001.  Truncation works on the digits
-    themselves, so no rounding can creep in; values that do not fit the
-    target type give null.
+    '1001.0' and '1001.9' both give 1001.  Plain integers take the fast
+    cast; only other text goes through the pattern.  Truncation keeps the
+    digits before the point, so no rounding can creep in.  Values that do
+    not fit the target type give null.
     """
     c = F.col(col) if isinstance(col, str) else col
-    sign = F.regexp_extract(c, r"^\s*([+-]?)", 1)
-    whole = F.regexp_extract(c, r"^\s*[+-]?(\d*)", 1)
-    digits = F.when(whole == "", F.lit("0")).otherwise(whole)
-    return F.when(c.rlike(_DECIMAL_TEXT), F.concat(sign, digits).try_cast(type_name))
+    whole = F.substring_index(c, ".", 1)
+    sign_only = F.trim(whole).rlike(r"^[+-]?$")
+    truncated = F.coalesce(whole.try_cast(type_name), F.when(sign_only, F.lit(0).cast(type_name)))
+    return F.coalesce(c.try_cast(type_name), F.when(c.rlike(_DECIMAL_TEXT), truncated))
 
 
 def amount_from_text(col: Column | str) -> Column:
     """A finite double from trimmed decimal text; 'inf', '1 250,00', 'abc' give null."""
     c = F.col(col) if isinstance(col, str) else col
-    value = _decimal_text(c).try_cast("double")
-    finite = ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))
-    return F.when(finite, value)
+    value = F.when(c.rlike(_DECIMAL_TEXT), c.try_cast("double"))
+    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def date_from_text(col: Column | str, formats: list[str] | None = None) -> Column:

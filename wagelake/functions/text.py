@@ -22,11 +22,11 @@ def null_if_missing(col: Column | str) -> Column:
     return F.when(~c.isin(*MISSING_TOKENS), c)
 
 
-def all_null(cols: list[str]) -> Column:
-    """True when every named column is null."""
+def all_null(cols: list[str | Column]) -> Column:
+    """True when every given column (name or expression) is null."""
     cond = F.lit(True)
-    for name in cols:
-        cond = cond & F.col(name).isNull()
+    for c in cols:
+        cond = cond & (F.col(c) if isinstance(c, str) else c).isNull()
     return cond
 
 

@@ -4,8 +4,9 @@ Payroll data has hot keys: a pooled agency id can carry a tenth of all
 salary lines and one department a third of all people.  A plain shuffle
 join sends every row of such a key to one task.  `keyed_join` therefore
 
-1. broadcasts the right side when a measured row count and text size show
-   it is small (the bound is checked, never assumed);
+1. broadcasts the right side only on request and only when a measured row
+   count and text size show it is small (the bound is checked, never
+   assumed); otherwise the planner's own size checks decide;
 2. otherwise finds the keys of the left side that exceed a per-task row
    budget (a bounded list, since at most rows/budget keys can exceed it),
    spreads each such key's left rows over several salt buckets and copies
@@ -58,8 +59,16 @@ def broadcast_fits(df: DataFrame, max_rows: int | None = None, max_bytes: int |
 
 
 def hot_keys(df: DataFrame, keys: list[str], budget: int) -> list[tuple]:
-    """Keys (null included) with more than `budget` rows and the salt buckets each needs."""
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > budget)
+    """Keys (null included) with more than `budget` rows, and the salt buckets each needs.
+
+    Counted on a Bernoulli sample of about 400 rows per budget, scaled back
+    up: a key that holds `budget` rows shows about 400 times in the sample,
+    so hot keys are found without a second full pass over the join side.
+    """
+    fraction = min(1.0, 400.0 / budget)
+    sample = df.select(*keys) if fraction >= 1.0 else df.select(*keys).sample(fraction=fraction, seed=17)
+    counts = (sample.groupBy(*keys).agg((F.count(F.lit(1)) / F.lit(fraction)).alias("_rows"))
+              .filter(F.col("_rows") > budget))
     rows = counts.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS).collect()
     return [tuple(r[k] for k in keys) + (min(MAX_SALT_BUCKETS, math.ceil(r["_rows"] / budget)),) for r in rows]
 
@@ -81,6 +90,10 @@ def keyed_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "l
     r = right.select(*[F.col(k).alias(rk) for k, rk in zip(keys, rkeys)], *payload)
 
     if broadcast_right is None:
+        # Left to the planner: Spark broadcasts a side whose measured size is
+        # under its thresholds, at planning time or after a shuffle stage.
+        broadcast_right = False
+    elif broadcast_right:
         broadcast_right = broadcast_fits(r)
     if broadcast_right:
         return left.join(F.broadcast(r), _match(left, r, keys, rkeys, null_safe), how).drop(*rkeys)

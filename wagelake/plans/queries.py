@@ -11,10 +11,19 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wagelake import DEFAULT_AS_OF
-from wagelake.operators import enrich, metrics, typed
-from wagelake.sources import landing
+from wagelake.functions.calendar import day_month_year, period_date, tenure_in_months
+from wagelake.functions.casts import amount_from_text
+from wagelake.functions.numbers import amount_text
+from wagelake.functions.text import all_null, null_if_missing
+from wagelake.operators import (anomalies, bands, deliveries, enrich, estimate, identity, metrics, people,
+                                quality, sketches, typed)
+from wagelake.plans import jobs
+from wagelake.session import lake_root
+from wagelake.sources import landing, sinks
+from wagelake.sources.landing import TABLES
 
 
 class Lake:
@@ -157,3 +166,334 @@ def silver_employees(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The silver employee table."""
     lake = Lake(spark, landing_dir)
     return enrich.silver_employees(lake.typed_employees(), lake.as_of)
+
+
+def start_date_text(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Start dates as dd-MM-yyyy text beside the delivered text."""
+    lines = Lake(spark, landing_dir).employee_lines()
+    return lines.select("employee_id", F.col("start_date_text").alias("start_raw"),
+                        day_month_year("start_date").alias("start_text"))
+
+
+def tenure_months(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Whole months of tenure of every employee line at the as-of date."""
+    lake = Lake(spark, landing_dir)
+    return lake.typed_employees().select("employee_id", "start_date", "file_id",
+                                         tenure_in_months("start_date", lake.as_of).alias("tenure_in_months"))
+
+
+def period_dates(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """First day of the pay month of every salary line (null when not a real month)."""
+    return Lake(spark, landing_dir).typed_salaries().select(
+        "employee_id", "year", "month", "file_id", period_date("year", "month").alias("period_date"))
+
+
+def amount_text_query(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every distinct amount written for reports (1,612.50)."""
+    amounts = Lake(spark, landing_dir).typed_salaries().select("gross_salary").filter(
+        F.col("gross_salary").isNotNull()).distinct()
+    return amounts.select("gross_salary", amount_text("gross_salary").alias("amount_text"))
+
+
+# --- validation -----------------------------------------------------------------
+
+def _all_lines(lake: Lake) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return lake.department_lines(), lake.employee_lines(), lake.salary_lines()
+
+
+def bronze_findings(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every validation finding of the three delivered tables."""
+    lake = Lake(spark, landing_dir)
+    return quality.all_findings(*_all_lines(lake), lake.as_of)
+
+
+def table_verdicts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Pass or fail per delivered table with error and warning counts."""
+    return quality.table_verdicts(bronze_findings(spark, landing_dir), TABLES)
+
+
+def empty_columns(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Columns null in every remaining line of a table."""
+    lake = Lake(spark, landing_dir)
+    d, e, s = _all_lines(lake)
+    return (quality.empty_columns(d, "departments").unionByName(quality.empty_columns(e, "employees"))
+            .unionByName(quality.empty_columns(s, "salaries")))
+
+
+def missing_values(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Missing values per column of each table."""
+    lake = Lake(spark, landing_dir)
+    d, e, s = _all_lines(lake)
+    return (quality.missing_values(d, "departments").unionByName(quality.missing_values(e, "employees"))
+            .unionByName(quality.missing_values(s, "salaries")))
+
+
+def blank_line_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Lines and blank lines of each delivered table."""
+    return quality.blank_line_counts(landing.read_all(spark, landing_dir))
+
+
+def cast_failures(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Text that fails its declared type, per table, column and text."""
+    lake = Lake(spark, landing_dir)
+    return quality.cast_failures(lake.employee_lines(), lake.salary_lines())
+
+
+def unparsed_start_dates(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Start dates present but in no accepted form."""
+    return quality.unparsed_start_dates(Lake(spark, landing_dir).employee_lines())
+
+
+def future_start_dates(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Employee lines starting after the as-of date."""
+    lake = Lake(spark, landing_dir)
+    return quality.future_start_dates(lake.employee_lines(), lake.as_of)
+
+
+def negative_salaries(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Salary lines with a negative amount."""
+    return quality.negative_salaries(Lake(spark, landing_dir).salary_lines())
+
+
+def month_out_of_range(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Salary lines whose month is outside 1..12."""
+    return quality.month_out_of_range(Lake(spark, landing_dir).salary_lines())
+
+
+def future_salary_years(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Salary lines dated after the as-of year."""
+    lake = Lake(spark, landing_dir)
+    return quality.future_salary_years(lake.salary_lines(), lake.as_of)
+
+
+def reference_key_check(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Conditions that would stop the orphan checks (none on well-formed tables)."""
+    lake = Lake(spark, landing_dir)
+    return quality.reference_key_findings(spark, lake.typed_salaries(), lake.typed_employees())
+
+
+def orphan_salaries(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Salary lines whose employee id is on no employee line."""
+    lake = Lake(spark, landing_dir)
+    return quality.orphan_salaries(lake.typed_salaries(), lake.typed_employees()).select(
+        "employee_id", "year", "month", "gross_salary", "file_id")
+
+
+def orphan_employee_ids(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Distinct unknown employee ids with their orphan line counts."""
+    lake = Lake(spark, landing_dir)
+    return quality.orphan_employee_ids(quality.orphan_salaries(lake.typed_salaries(), lake.typed_employees()))
+
+
+def salary_row_quarantine(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every salary line with the first rule it breaks (null when valid)."""
+    lake = Lake(spark, landing_dir)
+    return quality.salary_row_quarantine(lake.salary_lines(), lake.typed_employees(), lake.as_of)
+
+
+# --- delivery history ---------------------------------------------------------------
+
+def _pay_state(lake: Lake) -> DataFrame:
+    return deliveries.pay_state(deliveries.monthly_amounts_by_file(lake.typed_salaries(), lake.ingest_files()))
+
+
+def effective_monthly_pay(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Monthly pay per employee from the latest file carrying each month."""
+    return deliveries.effective_monthly_pay(_pay_state(Lake(spark, landing_dir)))
+
+
+def correction_restatements(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Employee months whose latest delivered amount differs from the first."""
+    return deliveries.correction_restatements(_pay_state(Lake(spark, landing_dir)))
+
+
+def _employee_file_lines(lake: Lake) -> DataFrame:
+    return deliveries.employee_file_lines(lake.typed_employees(), lake.ingest_files())
+
+
+def employee_current(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Current employee table: each id from the latest file mentioning it."""
+    lake = Lake(spark, landing_dir)
+    return deliveries.employee_current(deliveries.employee_current_state(_employee_file_lines(lake)))
+
+
+def employee_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Versions of each employee with validity intervals."""
+    return deliveries.employee_history(_employee_file_lines(Lake(spark, landing_dir)))
+
+
+def resent_file_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per salary file, lines already delivered in an earlier file."""
+    lake = Lake(spark, landing_dir)
+    return deliveries.resent_file_lines(lake.raw("salaries"), lake.ingest_files())
+
+
+def late_salary_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Salary lines delivered in a later period's file."""
+    lake = Lake(spark, landing_dir)
+    return deliveries.late_salary_lines(lake.typed_salaries(), lake.ingest_files())
+
+
+def file_load_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """One line per delivered file: lines, blank lines, salary total."""
+    lake = Lake(spark, landing_dir)
+    per_table = {}
+    for table in TABLES:
+        mapped = typed.with_missing_as_null(lake.raw(table), table).withColumn("blank", typed.is_blank(table))
+        if table == "salaries":
+            mapped = mapped.withColumn("gross_salary", amount_from_text("gross_salary"))
+        per_table[table] = mapped.select("file_id", "blank", *(["gross_salary"] if table == "salaries" else []))
+    return deliveries.file_load_summary(lake.ingest_files(), per_table)
+
+
+def duplicate_salary_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Salary lines repeated verbatim within one file."""
+    raw = Lake(spark, landing_dir).raw("salaries")
+    kept = raw.filter(~all_null([null_if_missing(c) for c in landing.TEXT_COLUMNS["salaries"]]))
+    return deliveries.duplicate_salary_lines(raw, kept)
+
+
+def duplicate_employee_ids(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Employee ids on several lines, with distinct versions and files."""
+    return deliveries.duplicate_employee_ids(Lake(spark, landing_dir).typed_employees())
+
+
+# --- people ------------------------------------------------------------------------------
+
+def unpaid_employees(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Employee ids without any salary line."""
+    lake = Lake(spark, landing_dir)
+    return people.unpaid_employees(lake.typed_employees(), lake.typed_salaries())
+
+
+def unknown_departments(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Department names on employee lines missing from the department file."""
+    lake = Lake(spark, landing_dir)
+    return people.unknown_departments(lake.typed_employees(), lake.typed_departments())
+
+
+def department_key_conflicts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Department names listed more than once."""
+    return people.department_key_conflicts(Lake(spark, landing_dir).typed_departments())
+
+
+def text_variant_keys(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Department and position names that differ only in case, spaces or Unicode form."""
+    lake = Lake(spark, landing_dir)
+    e, d = lake.typed_employees(), lake.typed_departments()
+    values = (e.select(F.lit("employees.department").alias("column_name"), F.col("department").alias("value"))
+              .unionByName(e.select(F.lit("employees.position").alias("column_name"), F.col("position").alias("value")))
+              .unionByName(d.select(F.lit("departments.department").alias("column_name"),
+                                    F.col("department").alias("value")))
+              .filter(F.col("value").isNotNull()))
+    return people.text_variant_keys(values)
+
+
+def new_hires_by_month(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Hires per calendar month from each id's earliest start date."""
+    return people.new_hires_by_month(Lake(spark, landing_dir).typed_employees())
+
+
+def tenure_distribution_by_department(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Minimum, median and maximum tenure per department over employee lines."""
+    lake = Lake(spark, landing_dir)
+    return people.tenure_distribution_by_department(enrich.silver_employees(lake.typed_employees(), lake.as_of))
+
+
+def employee_pay_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Span and size of each employee id's pay record."""
+    return people.employee_pay_history(Lake(spark, landing_dir).typed_salaries())
+
+
+def pay_change_events(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Months where an employee's pay moved by 20% or more against the previous paid month."""
+    return people.pay_change_events(Lake(spark, landing_dir).typed_salaries())
+
+
+def headcount_by_month(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Distinct employees paid and lines per pay month."""
+    return people.headcount_by_month(Lake(spark, landing_dir).typed_salaries())
+
+
+def employee_identity_groups(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Employee ids grouped into people through shared names and start dates."""
+    return identity.identity_groups(Lake(spark, landing_dir).typed_employees())
+
+
+# --- approximate, learned and scored ----------------------------------------------------
+
+def approx_headcount_by_location(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Sketch-based distinct paid employees per location."""
+    return sketches.approx_headcount_by_location(Lake(spark, landing_dir).silver())
+
+
+def approx_salary_quantiles(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Sketch-based 10th, 50th and 90th salary percentiles per department."""
+    return sketches.approx_salary_quantiles(Lake(spark, landing_dir).silver())
+
+
+def approx_distinct_employees_by_month(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Sketch-based distinct employees per pay month."""
+    return sketches.approx_distinct_employees_by_month(Lake(spark, landing_dir).typed_salaries())
+
+
+def pay_band_clusters(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Positions grouped into four pay bands."""
+    return bands.pay_band_clusters(metrics.avg_salary_by_position(Lake(spark, landing_dir).silver()), k=4)
+
+
+def salary_estimate_model(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Fit the expected-pay model, save it under the lake root and predict the held-out year."""
+    lake = Lake(spark, landing_dir)
+    model, _, held = estimate.fit_salary_model(lake.silver())
+    model.write().overwrite().save(sinks.layer_path(lake_root(spark), "models", "salary_estimate"))
+    return estimate.predictions(model, held)
+
+
+def pay_anomaly_scores(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How unusual each employee month's pay is against own history and peers."""
+    lake = Lake(spark, landing_dir)
+    return anomalies.pay_anomaly_scores(lake.typed_salaries(), lake.typed_employees())
+
+
+# --- jobs ----------------------------------------------------------------------------------
+
+def _typed_tables(lake: Lake) -> dict[str, DataFrame]:
+    return {"departments": lake.typed_departments(), "employees": lake.typed_employees(),
+            "salaries": lake.typed_salaries()}
+
+
+def bronze_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Validate and write passing tables to bronze under the lake root."""
+    return jobs.bronze_ingest(spark, landing.read_all(spark, landing_dir), lake_root(spark))
+
+
+def staging_table_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Replace catalog tables stg.<table> with each passing delivered table."""
+    return jobs.staging_table_load(spark, landing.read_all(spark, landing_dir))
+
+
+def silver_enrich(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Write silver employees and salaries; return the silver salary rows."""
+    lake = Lake(spark, landing_dir)
+    return jobs.silver_enrich(_typed_tables(lake), lake_root(spark), lake.as_of)
+
+
+def gold_summary_report(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Write the three-section summary report; return its lines."""
+    return jobs.gold_summary_report(Lake(spark, landing_dir).silver(), lake_root(spark))
+
+
+def gold_totals_report(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Write the totals report; return its lines."""
+    return jobs.gold_totals_report(Lake(spark, landing_dir).silver(), lake_root(spark))
+
+
+def dashboard_datasets(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Write the four dashboard series; return their rows."""
+    return jobs.dashboard_datasets(Lake(spark, landing_dir).silver(), lake_root(spark))
+
+
+def lake_run(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Run the full lake and report each job's outcome."""
+    return jobs.lake_run(spark, landing.read_all(spark, landing_dir), lake_root(spark), "full")
