@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wagelake import DEFAULT_AS_OF
 from wagelake.functions.calendar import day_month_year, tenure_in_months
 from wagelake.operators.joins import keyed_join
+from wagelake.operators.typed import TYPED_DEPARTMENTS_SQL, TYPED_EMPLOYEES_SQL, TYPED_SALARIES_SQL
 
 SILVER_SALARY_COLUMNS = [
     "employee_id", "year", "month", "gross_salary", "file_id", "first_name", "last_name",
@@ -47,3 +48,35 @@ def silver_salaries(salaries: DataFrame, employees: DataFrame, departments: Data
     places = departments.select("department", "location", "manager")
     enriched = keyed_join(with_people, places, ["department"], "left")
     return enriched.select(*SILVER_SALARY_COLUMNS)
+
+
+def _tenure_sql(start: str, as_of: date) -> str:
+    end = f"DATE '{as_of.isoformat()}'"
+    m = f"((year({end}) - year({start})) * 12 + month({end}) - month({start}))"
+    a = f"CAST({start} + to_months(CAST({m} AS INTEGER)) AS DATE)"
+    return (f"CAST(CASE WHEN {start} IS NULL THEN NULL WHEN {start} <= {end} AND {end} < {a} THEN {m} - 1 "
+            f"WHEN {a} < {end} AND {end} < {start} THEN {m} + 1 ELSE {m} END AS INTEGER)")
+
+
+# The silver tables as plain SQL (DuckDB dialect) over the typed_* views.
+SILVER_EMPLOYEES_SQL = (
+    "SELECT employee_id, first_name, last_name, position, strftime(start_date, '%d-%m-%Y') AS start_date, "
+    f"department, file_id, {_tenure_sql('start_date', DEFAULT_AS_OF)} AS tenure_in_months FROM typed_employees"
+)
+
+SILVER_SALARIES_SQL = (
+    "SELECT s.employee_id, s.year, s.month, s.gross_salary, s.file_id, e.first_name, e.last_name, e.department, "
+    "e.position, e.start_date, e.tenure_in_months, d.location, d.manager "
+    "FROM typed_salaries s "
+    "LEFT JOIN silver_employees e ON s.employee_id IS NOT DISTINCT FROM e.employee_id "
+    "LEFT JOIN typed_departments d ON e.department IS NOT DISTINCT FROM d.department"
+)
+
+# Common table expressions giving typed_* views, silver_employees and silver
+# (the enriched salary rows) from the delivered tables; other SQL checks
+# build on them.
+TYPED_CTES = (
+    f"WITH typed_departments AS ({TYPED_DEPARTMENTS_SQL}), typed_employees AS ({TYPED_EMPLOYEES_SQL}), "
+    f"typed_salaries AS ({TYPED_SALARIES_SQL}) "
+)
+SILVER_CTES = TYPED_CTES + f", silver_employees AS ({SILVER_EMPLOYEES_SQL}), silver AS ({SILVER_SALARIES_SQL}) "

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wagelake.functions.calendar import period_date
 from wagelake.functions.numbers import exact_mean
+from wagelake.operators.enrich import SILVER_CTES
 
 
 def _mean_salary_by(silver: DataFrame, key: str) -> DataFrame:
@@ -175,3 +176,94 @@ def dashboard_series(silver: DataFrame) -> DataFrame:
         F.lit("top_positions").alias("series"), "rank",
         F.col("position").alias("label"), F.col("avg_gross_salary").alias("value"))
     return by_dept.unionByName(by_loc).unionByName(trend).unionByName(top)
+
+
+# --- the same metrics as plain SQL (DuckDB dialect) over the delivered tables ----
+
+def _mean_sql(x: str) -> str:
+    return f"CAST(SUM(CAST({x} AS DECIMAL(38,6))) AS DOUBLE) / COUNT({x})"
+
+
+_PERIOD_SQL = "CASE WHEN year BETWEEN 1 AND 9999 AND month BETWEEN 1 AND 12 THEN make_date(year, month, 1) END"
+
+AVG_SALARY_BY_DEPARTMENT_SQL = SILVER_CTES + (
+    f"SELECT department, {_mean_sql('gross_salary')} AS avg_gross_salary FROM silver "
+    "WHERE department IS NOT NULL GROUP BY department")
+
+AVG_SALARY_BY_POSITION_SQL = SILVER_CTES + (
+    f"SELECT position, {_mean_sql('gross_salary')} AS avg_gross_salary FROM silver "
+    "WHERE position IS NOT NULL GROUP BY position")
+
+HEADCOUNT_BY_LOCATION_SQL = SILVER_CTES + (
+    "SELECT location, CAST(COUNT(DISTINCT employee_id) AS BIGINT) AS num_employees FROM silver "
+    "WHERE location IS NOT NULL GROUP BY location")
+
+AVG_TENURE_BY_DEPARTMENT_SQL = SILVER_CTES + (
+    "SELECT department, AVG(tenure_in_months) AS tenure_in_months FROM silver "
+    "WHERE department IS NOT NULL GROUP BY department")
+
+MONTHLY_SALARY_TREND_SQL = SILVER_CTES + (
+    f"SELECT date, {_mean_sql('gross_salary')} AS avg_gross_salary "
+    f"FROM (SELECT *, {_PERIOD_SQL} AS date FROM silver) WHERE date IS NOT NULL GROUP BY date")
+
+DEPARTMENTS_BY_SALARY_SQL = (
+    f"SELECT CAST(row_number() OVER (ORDER BY avg_gross_salary DESC NULLS LAST, department) AS INTEGER) AS rank, "
+    f"department, avg_gross_salary FROM ({AVG_SALARY_BY_DEPARTMENT_SQL})")
+
+LOCATIONS_BY_HEADCOUNT_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY num_employees, location) AS INTEGER) AS rank, location, num_employees "
+    f"FROM ({HEADCOUNT_BY_LOCATION_SQL})")
+
+TOP_PAID_POSITIONS_SQL = (
+    "SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY avg_gross_salary DESC NULLS LAST, position) AS INTEGER) "
+    f"AS rank, position, avg_gross_salary FROM ({AVG_SALARY_BY_POSITION_SQL})) WHERE rank <= 3")
+
+LONGEST_TENURE_DEPARTMENT_SQL = (
+    f"SELECT department, tenure_in_months FROM ({AVG_TENURE_BY_DEPARTMENT_SQL}) "
+    "ORDER BY tenure_in_months DESC NULLS LAST, department LIMIT 1")
+
+AVG_SALARY_WITH_TOTAL_SQL = SILVER_CTES + (
+    f"SELECT department, {_mean_sql('gross_salary')} AS avg_gross_salary, false AS is_total FROM silver "
+    "WHERE department IS NOT NULL GROUP BY department "
+    f"UNION ALL SELECT NULL, {_mean_sql('gross_salary')}, true FROM silver WHERE department IS NOT NULL "
+    "HAVING COUNT(*) > 0")
+
+HEADCOUNT_WITH_TOTAL_SQL = SILVER_CTES + (
+    "SELECT location, CAST(COUNT(DISTINCT employee_id) AS BIGINT) AS num_employees, false AS is_total FROM silver "
+    "WHERE location IS NOT NULL GROUP BY location "
+    "UNION ALL SELECT NULL, CAST(COUNT(DISTINCT employee_id) AS BIGINT), true FROM silver "
+    "WHERE location IS NOT NULL HAVING COUNT(*) > 0")
+
+TOP_TENURE_WITH_TOTAL_SQL = SILVER_CTES + (
+    ", top AS (SELECT department, AVG(tenure_in_months) AS t FROM silver WHERE department IS NOT NULL "
+    "GROUP BY department ORDER BY t DESC NULLS LAST, department LIMIT 1) "
+    "SELECT department, t AS tenure_in_months, false AS is_total FROM top "
+    "UNION ALL SELECT NULL, AVG(s.tenure_in_months), true FROM silver s JOIN top ON s.department = top.department "
+    "HAVING COUNT(*) > 0")
+
+SALARY_BY_DEPARTMENT_MONTH_SQL = SILVER_CTES + (
+    "SELECT department, date, CAST(COUNT(*) AS BIGINT) AS lines, CAST(COUNT(DISTINCT employee_id) AS BIGINT) "
+    "AS employees, CAST(SUM(CAST(gross_salary AS DECIMAL(38,6))) AS DOUBLE) AS gross_total, "
+    f"{_mean_sql('gross_salary')} AS avg_gross_salary "
+    f"FROM (SELECT *, {_PERIOD_SQL} AS date FROM silver) WHERE department IS NOT NULL AND date IS NOT NULL "
+    "GROUP BY department, date")
+
+RUNNING_PAYROLL_BY_DEPARTMENT_SQL = SILVER_CTES + (
+    ", monthly AS (SELECT department, date, COALESCE(SUM(CAST(gross_salary AS DECIMAL(38,6))), 0) AS total "
+    f"FROM (SELECT *, {_PERIOD_SQL} AS date FROM silver) WHERE department IS NOT NULL AND date IS NOT NULL "
+    "GROUP BY department, date) "
+    "SELECT department, date, CAST(total AS DOUBLE) AS gross_total, "
+    "CAST(SUM(total) OVER (PARTITION BY department ORDER BY date ROWS UNBOUNDED PRECEDING) AS DOUBLE) "
+    "AS running_total, CASE WHEN SUM(total) OVER (PARTITION BY department) <> 0 THEN CAST(total AS DOUBLE) / "
+    "CAST(SUM(total) OVER (PARTITION BY department) AS DOUBLE) END AS share FROM monthly")
+
+LOCATION_PAYROLL_TOTALS_SQL = SILVER_CTES + (
+    "SELECT location, year, CAST(SUM(CAST(gross_salary AS DECIMAL(38,6))) AS DOUBLE) AS gross_total, "
+    "CAST(COUNT(DISTINCT employee_id) AS BIGINT) AS employees, CAST(COUNT(*) AS BIGINT) AS lines "
+    f"FROM silver WHERE location IS NOT NULL AND ({_PERIOD_SQL}) IS NOT NULL GROUP BY location, year")
+
+POSITION_PAY_RANK_SQL = SILVER_CTES + (
+    f", means AS (SELECT department, position, {_mean_sql('gross_salary')} AS avg_gross_salary FROM silver "
+    "WHERE department IS NOT NULL AND position IS NOT NULL GROUP BY department, position) "
+    "SELECT department, position, avg_gross_salary, CAST(dense_rank() OVER (PARTITION BY department "
+    "ORDER BY avg_gross_salary DESC NULLS LAST) AS INTEGER) AS pay_rank FROM means")

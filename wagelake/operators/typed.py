@@ -91,3 +91,76 @@ def typed_salaries(raw: DataFrame) -> DataFrame:
     )
     return lines.select("employee_id", "year", "month", "gross_salary", "file_id",
                         any_failed.alias("cast_failed"))
+
+
+# --- the same typing as plain SQL (DuckDB dialect), over views named after the
+# delivered tables; used to check the DataFrame plans above.
+
+_TOKENS_SQL = "(" + ", ".join("'" + t + "'" for t in [
+    "", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan",
+    "<NA>", "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"]) + ")"
+_NUMBER_SQL = r"'\s*[+-]?(\d+\.?\d*|\.\d+)\s*'"
+
+
+def _token_null_sql(c: str) -> str:
+    return f"CASE WHEN {c} IN {_TOKENS_SQL} THEN NULL ELSE {c} END"
+
+
+def _integer_sql(c: str, t: str) -> str:
+    head = rf"regexp_extract({c}, '^\s*([+-]?)(\d*)', 1)"
+    digits = rf"regexp_extract({c}, '^\s*([+-]?)(\d*)', 2)"
+    return (f"CASE WHEN regexp_full_match({c}, {_NUMBER_SQL}) THEN TRY_CAST({head} || "
+            f"CASE WHEN {digits} = '' THEN '0' ELSE {digits} END AS {t}) END")
+
+
+def _amount_sql(c: str) -> str:
+    v = rf"TRY_CAST(regexp_replace({c}, '^\s+|\s+$', '', 'g') AS DOUBLE)"
+    return f"CASE WHEN regexp_full_match({c}, {_NUMBER_SQL}) AND isfinite({v}) THEN {v} END"
+
+
+def _date_sql(c: str) -> str:
+    return (f"CAST(COALESCE(TRY_STRPTIME({c}, '%Y-%m-%d'), TRY_STRPTIME({c}, '%m/%d/%Y'), "
+            f"TRY_STRPTIME({c}, '%Y-%m-%d %H:%M:%S')) AS DATE)")
+
+
+def _mapped_sql(table: str) -> str:
+    cols = TEXT_COLUMNS[table]
+    mapped = ", ".join(f"{_token_null_sql(c)} AS {c}" for c in cols)
+    blank = " AND ".join(f"{_token_null_sql(c)} IS NULL" for c in cols)
+    return f"SELECT {mapped}, file_id FROM {table} WHERE NOT ({blank})"
+
+
+DEPARTMENT_LINES_SQL = _mapped_sql("departments")
+
+EMPLOYEE_LINES_SQL = (
+    "SELECT employee_id AS employee_id_text, start_date AS start_date_text, "
+    f"{_integer_sql('employee_id', 'BIGINT')} AS employee_id_typed, first_name, last_name, position, "
+    f"{_date_sql('start_date')} AS start_date_typed, department, file_id "
+    f"FROM ({_mapped_sql('employees')})"
+)
+
+SALARY_LINES_SQL = (
+    "SELECT employee_id AS employee_id_text, year AS year_text, month AS month_text, "
+    "gross_salary AS gross_salary_text, "
+    f"{_integer_sql('employee_id', 'BIGINT')} AS employee_id_typed, {_integer_sql('year', 'INTEGER')} AS year_typed, "
+    f"{_integer_sql('month', 'INTEGER')} AS month_typed, {_amount_sql('gross_salary')} AS gross_salary_typed, file_id "
+    f"FROM ({_mapped_sql('salaries')})"
+)
+
+TYPED_DEPARTMENTS_SQL = DEPARTMENT_LINES_SQL
+
+TYPED_EMPLOYEES_SQL = (
+    "SELECT employee_id_typed AS employee_id, first_name, last_name, position, start_date_typed AS start_date, "
+    "department, file_id, (employee_id_text IS NOT NULL AND employee_id_typed IS NULL) AS id_failed, "
+    "(start_date_text IS NOT NULL AND start_date_typed IS NULL) AS date_failed "
+    f"FROM ({EMPLOYEE_LINES_SQL})"
+)
+
+TYPED_SALARIES_SQL = (
+    "SELECT employee_id_typed AS employee_id, year_typed AS year, month_typed AS month, "
+    "gross_salary_typed AS gross_salary, file_id, "
+    "((employee_id_text IS NOT NULL AND employee_id_typed IS NULL) OR (year_text IS NOT NULL AND year_typed IS NULL) "
+    "OR (month_text IS NOT NULL AND month_typed IS NULL) "
+    "OR (gross_salary_text IS NOT NULL AND gross_salary_typed IS NULL)) AS cast_failed "
+    f"FROM ({SALARY_LINES_SQL})"
+)
