@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from wagelake import DEFAULT_AS_OF
 from wagelake.operators.joins import keyed_join
-from wagelake.operators.typed import failed
+from wagelake.operators.typed import (DEPARTMENT_LINES_SQL, EMPLOYEE_LINES_SQL, SALARY_LINES_SQL, failed,
+                                      token_null_sql)
 from wagelake.sources.landing import TEXT_COLUMNS
 
 FINDING_COLUMNS = ["table_name", "rule", "column_name", "severity", "violations"]
@@ -254,3 +255,149 @@ def blank_line_counts(raw_tables: dict[str, DataFrame]) -> DataFrame:
                            (F.col("lines") - F.col("blank_lines")).alias("kept_lines"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# --- the same checks as plain SQL (DuckDB dialect) over the delivered tables -----
+
+_AS_OF_SQL = f"DATE '{DEFAULT_AS_OF.isoformat()}'"
+
+LINES_CTES = (f"WITH department_lines AS ({DEPARTMENT_LINES_SQL}), employee_lines AS ({EMPLOYEE_LINES_SQL}), "
+              f"salary_lines AS ({SALARY_LINES_SQL}) ")
+
+_SQL_TEXT = {"employees": {"employee_id": "employee_id_text", "start_date": "start_date_text"},
+             "salaries": {"employee_id": "employee_id_text", "year": "year_text", "month": "month_text",
+                          "gross_salary": "gross_salary_text"}}
+_SQL_TYPED = {"employees": {"employee_id": "employee_id_typed", "start_date": "start_date_typed"},
+              "salaries": {"employee_id": "employee_id_typed", "year": "year_typed", "month": "month_typed",
+                           "gross_salary": "gross_salary_typed"}}
+
+
+def _text_sql(table: str, col: str) -> str:
+    return _SQL_TEXT.get(table, {}).get(col, col)
+
+
+def _failed_sql(table: str, col: str) -> str:
+    return f"({_text_sql(table, col)} IS NOT NULL AND {_SQL_TYPED[table][col]} IS NULL)"
+
+
+def _rules_sql(table: str) -> list[tuple[str, str, str, str]]:
+    rules = [("missing_values", c, ERROR, f"{_text_sql(table, c)} IS NULL") for c in TEXT_COLUMNS[table] + ["file_id"]]
+    if table == "employees":
+        rules += [("cast_failure", "employee_id", ERROR, _failed_sql(table, "employee_id")),
+                  ("unparsed_date", "start_date", WARNING, _failed_sql(table, "start_date")),
+                  ("future_start_date", "start_date", ERROR, f"start_date_typed > {_AS_OF_SQL}")]
+    if table == "salaries":
+        rules += [("cast_failure", c, ERROR, _failed_sql(table, c)) for c in ("employee_id", "year", "month",
+                                                                             "gross_salary")]
+        rules += [("negative_salary", "gross_salary", ERROR, "gross_salary_typed < 0"),
+                  ("month_range", "month", ERROR, "NOT (month_typed BETWEEN 1 AND 12)"),
+                  ("future_year", "year", ERROR, f"year_typed > {DEFAULT_AS_OF.year}")]
+    return rules
+
+
+def _row_findings_sql(table: str) -> str:
+    view = {"departments": "department_lines", "employees": "employee_lines", "salaries": "salary_lines"}[table]
+    parts = []
+    for rule, col, severity, cond in _rules_sql(table):
+        parts.append(f"SELECT '{table}' AS table_name, '{rule}' AS rule, '{col}' AS column_name, "
+                     f"'{severity}' AS severity, CAST(COUNT(*) FILTER (WHERE {cond}) AS BIGINT) AS violations "
+                     f"FROM {view}")
+    for col in TEXT_COLUMNS[table] + ["file_id"]:
+        parts.append(f"SELECT '{table}', 'empty_column', '{col}', '{WARNING}', "
+                     f"CAST(CASE WHEN COUNT({_text_sql(table, col)}) = 0 THEN COUNT(*) ELSE 0 END AS BIGINT) "
+                     f"FROM {view}")
+    return " UNION ALL ".join(parts)
+
+
+_ORPHANS_SQL = ("SELECT * FROM salary_lines s WHERE NOT EXISTS (SELECT 1 FROM employee_lines e "
+                "WHERE e.employee_id_typed IS NOT DISTINCT FROM s.employee_id_typed)")
+
+BRONZE_FINDINGS_SQL = LINES_CTES + (
+    "SELECT * FROM (" + " UNION ALL ".join(_row_findings_sql(t) for t in ("departments", "employees", "salaries"))
+    + f" UNION ALL SELECT 'salaries', 'orphan_rows', 'employee_id', '{ERROR}', CAST(COUNT(*) AS BIGINT) "
+    f"FROM ({_ORPHANS_SQL}) UNION ALL SELECT 'salaries', 'orphan_keys', 'employee_id', '{ERROR}', "
+    f"CAST(COUNT(DISTINCT COALESCE(CAST(employee_id_typed AS VARCHAR), '<null>')) AS BIGINT) FROM ({_ORPHANS_SQL})"
+    ") WHERE violations > 0")
+
+TABLE_VERDICTS_SQL = (
+    "SELECT t.table_name, COALESCE(f.errors, 0) = 0 AS passed, CAST(COALESCE(f.errors, 0) AS BIGINT) AS errors, "
+    "CAST(COALESCE(f.warnings, 0) AS BIGINT) AS warnings FROM (VALUES ('departments'), ('employees'), ('salaries')) "
+    "t(table_name) LEFT JOIN (SELECT table_name, COUNT(*) FILTER (WHERE severity = 'error') AS errors, "
+    f"COUNT(*) FILTER (WHERE severity = 'warning') AS warnings FROM ({BRONZE_FINDINGS_SQL}) GROUP BY table_name) f "
+    "ON t.table_name = f.table_name")
+
+ORPHAN_SALARIES_SQL = LINES_CTES + (
+    "SELECT employee_id_typed AS employee_id, year_typed AS year, month_typed AS month, "
+    f"gross_salary_typed AS gross_salary, file_id FROM ({_ORPHANS_SQL})")
+
+ORPHAN_EMPLOYEE_IDS_SQL = (
+    f"SELECT employee_id, CAST(COUNT(*) AS BIGINT) AS lines FROM ({ORPHAN_SALARIES_SQL}) GROUP BY employee_id")
+
+FUTURE_START_DATES_SQL = LINES_CTES + (
+    "SELECT employee_id_typed AS employee_id, start_date_text AS start_raw, start_date_typed AS start_date, file_id "
+    f"FROM employee_lines WHERE start_date_typed > {_AS_OF_SQL}")
+
+UNPARSED_START_DATES_SQL = LINES_CTES + (
+    "SELECT employee_id_text AS employee_id, start_date_text AS start_date, file_id FROM employee_lines "
+    "WHERE start_date_text IS NOT NULL AND start_date_typed IS NULL")
+
+NEGATIVE_SALARIES_SQL = LINES_CTES + (
+    "SELECT employee_id_typed AS employee_id, year_typed AS year, month_typed AS month, "
+    "gross_salary_typed AS gross_salary, file_id FROM salary_lines WHERE gross_salary_typed < 0")
+
+MONTH_OUT_OF_RANGE_SQL = LINES_CTES + (
+    "SELECT employee_id_typed AS employee_id, year_typed AS year, month_typed AS month, month_text AS month_raw, "
+    "file_id FROM salary_lines WHERE NOT (month_typed BETWEEN 1 AND 12)")
+
+FUTURE_SALARY_YEARS_SQL = LINES_CTES + (
+    "SELECT employee_id_typed AS employee_id, year_typed AS year, month_typed AS month, file_id FROM salary_lines "
+    f"WHERE year_typed > {DEFAULT_AS_OF.year}")
+
+CAST_FAILURES_SQL = LINES_CTES + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {_text_sql(t, c)} AS bad_text, "
+    f"CAST(COUNT(*) AS BIGINT) AS failures FROM {v} WHERE {_failed_sql(t, c)} GROUP BY {_text_sql(t, c)}"
+    for t, v, c in [("employees", "employee_lines", "employee_id"), ("salaries", "salary_lines", "employee_id"),
+                    ("salaries", "salary_lines", "year"), ("salaries", "salary_lines", "month"),
+                    ("salaries", "salary_lines", "gross_salary")])
+
+
+def _per_column_sql(kind: str) -> str:
+    parts = []
+    for t, v in [("departments", "department_lines"), ("employees", "employee_lines"), ("salaries", "salary_lines")]:
+        for c in TEXT_COLUMNS[t] + ["file_id"]:
+            if kind == "missing":
+                parts.append(f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+                             f"CAST(COUNT(*) FILTER (WHERE {_text_sql(t, c)} IS NULL) AS BIGINT) AS n FROM {v}")
+            else:
+                parts.append(f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(COUNT(*) AS BIGINT) AS n, "
+                             f"COUNT({_text_sql(t, c)}) AS present FROM {v}")
+    return " UNION ALL ".join(parts)
+
+
+MISSING_VALUES_SQL = LINES_CTES + (
+    f"SELECT table_name, column_name, n AS nulls FROM ({_per_column_sql('missing')}) WHERE n > 0")
+
+EMPTY_COLUMNS_SQL = LINES_CTES + (
+    f"SELECT table_name, column_name, n AS rows FROM ({_per_column_sql('empty')}) WHERE present = 0")
+
+SALARY_ROW_QUARANTINE_SQL = LINES_CTES + (
+    "SELECT employee_id_typed AS employee_id, year_typed AS year, month_typed AS month, "
+    "gross_salary_typed AS gross_salary, file_id, CASE "
+    "WHEN employee_id_text IS NULL OR year_text IS NULL OR month_text IS NULL OR gross_salary_text IS NULL "
+    "THEN 'missing_value' "
+    f"WHEN {_failed_sql('salaries', 'employee_id')} OR {_failed_sql('salaries', 'year')} OR "
+    f"{_failed_sql('salaries', 'month')} OR {_failed_sql('salaries', 'gross_salary')} THEN 'cast_failure' "
+    "WHEN NOT (month_typed BETWEEN 1 AND 12) THEN 'month_range' "
+    f"WHEN year_typed > {DEFAULT_AS_OF.year} THEN 'future_year' WHEN gross_salary_typed < 0 THEN 'negative_salary' "
+    "WHEN NOT EXISTS (SELECT 1 FROM employee_lines e WHERE e.employee_id_typed IS NOT DISTINCT FROM "
+    "s.employee_id_typed) THEN 'orphan' END AS reason FROM salary_lines s")
+
+
+def _blank_counts_sql(table: str) -> str:
+    blank = " AND ".join(f"{token_null_sql(c)} IS NULL" for c in TEXT_COLUMNS[table])
+    return (f"SELECT '{table}' AS table_name, CAST(COUNT(*) AS BIGINT) AS lines, "
+            f"CAST(COUNT(*) FILTER (WHERE {blank}) AS BIGINT) AS blank_lines, "
+            f"CAST(COUNT(*) FILTER (WHERE NOT ({blank})) AS BIGINT) AS kept_lines FROM {table}")
+
+
+BLANK_LINE_COUNTS_SQL = " UNION ALL ".join(_blank_counts_sql(t) for t in ("departments", "employees", "salaries"))

@@ -102,7 +102,7 @@ _TOKENS_SQL = "(" + ", ".join("'" + t + "'" for t in [
 _NUMBER_SQL = r"'\s*[+-]?(\d+\.?\d*|\.\d+)\s*'"
 
 
-def _token_null_sql(c: str) -> str:
+def token_null_sql(c: str) -> str:
     return f"CASE WHEN {c} IN {_TOKENS_SQL} THEN NULL ELSE {c} END"
 
 
@@ -125,8 +125,8 @@ def _date_sql(c: str) -> str:
 
 def _mapped_sql(table: str) -> str:
     cols = TEXT_COLUMNS[table]
-    mapped = ", ".join(f"{_token_null_sql(c)} AS {c}" for c in cols)
-    blank = " AND ".join(f"{_token_null_sql(c)} IS NULL" for c in cols)
+    mapped = ", ".join(f"{token_null_sql(c)} AS {c}" for c in cols)
+    blank = " AND ".join(f"{token_null_sql(c)} IS NULL" for c in cols)
     return f"SELECT {mapped}, file_id FROM {table} WHERE NOT ({blank})"
 
 
