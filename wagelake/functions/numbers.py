@@ -7,6 +7,7 @@ from decimal import Decimal
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Amounts are summed as decimals so a mean does not depend on row order.
 EXACT_SUM_TYPE = "decimal(38,6)"
@@ -42,7 +43,7 @@ def amount_text(x: Column | str) -> Column:
     return F.format_number(F.round(dec, 2), 2)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def plain_number_text(values: pd.Series) -> pd.Series:
     """Shortest round-trip text of a double, never in exponent form, at least one decimal.
 

@@ -8,6 +8,7 @@ import pandas as pd
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Cell values that a CSV reader treats as missing (the pandas default set).
 MISSING_TOKENS = [
@@ -30,7 +31,7 @@ def all_null(cols: list[str | Column]) -> Column:
     return cond
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def canonical_text(values: pd.Series) -> pd.Series:
     """Trimmed of surrounding white space, in Unicode NFC form, case-folded.
 
