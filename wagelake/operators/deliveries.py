@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagelake.functions.calendar import valid_period
+from wagelake.operators.enrich import TYPED_CTES
+from wagelake.operators.typed import amount_sql, token_null_sql
+from wagelake.sources.landing import TEXT_COLUMNS
 
 _AMOUNT = "decimal(38,6)"
 _LINE_FIELDS = ["department", "position", "first_name", "last_name", "start_date"]
@@ -187,3 +190,81 @@ def duplicate_employee_ids(employees: DataFrame) -> DataFrame:
                                         F.count_distinct(version).alias("versions"),
                                         F.count_distinct("file_id").alias("files"))
             .filter(F.col("lines") >= 2))
+
+
+# --- the same results as plain SQL (DuckDB dialect) over the delivered tables ----
+
+_PER_FILE_SQL = (
+    "SELECT s.employee_id, s.year, s.month, s.file_id, f.received_at, "
+    "SUM(CAST(s.gross_salary AS DECIMAL(38,6))) AS amount FROM typed_salaries s "
+    "JOIN ingest_files f ON s.file_id = f.file_id WHERE s.employee_id IS NOT NULL "
+    "AND s.year BETWEEN 1 AND 9999 AND s.month BETWEEN 1 AND 12 "
+    "GROUP BY s.employee_id, s.year, s.month, s.file_id, f.received_at")
+
+_RANKED_FILES_SQL = (
+    f"SELECT *, ROW_NUMBER() OVER (PARTITION BY employee_id, year, month ORDER BY received_at DESC, file_id DESC) "
+    "AS from_last, ROW_NUMBER() OVER (PARTITION BY employee_id, year, month ORDER BY received_at, file_id) "
+    f"AS from_first, COUNT(*) OVER (PARTITION BY employee_id, year, month) AS files FROM ({_PER_FILE_SQL})")
+
+EFFECTIVE_MONTHLY_PAY_SQL = TYPED_CTES + (
+    "SELECT employee_id, year, month, CAST(amount AS DOUBLE) AS amount, file_id AS source_file_id, "
+    f"CAST(files AS BIGINT) AS files FROM ({_RANKED_FILES_SQL}) WHERE from_last = 1")
+
+CORRECTION_RESTATEMENTS_SQL = TYPED_CTES + (
+    f", ranked AS ({_RANKED_FILES_SQL}) "
+    "SELECT l.employee_id, l.year, l.month, f.file_id AS first_file_id, l.file_id AS last_file_id, "
+    "CAST(f.amount AS DOUBLE) AS first_amount, CAST(l.amount AS DOUBLE) AS last_amount, "
+    "CAST(l.amount - f.amount AS DOUBLE) AS delta FROM ranked l JOIN ranked f "
+    "ON l.employee_id = f.employee_id AND l.year = f.year AND l.month = f.month "
+    "WHERE l.from_last = 1 AND f.from_first = 1 AND l.files >= 2 AND l.amount IS DISTINCT FROM f.amount")
+
+LATE_SALARY_LINES_SQL = TYPED_CTES + (
+    "SELECT * FROM (SELECT s.employee_id, s.year, s.month, s.gross_salary, s.file_id, f.period AS file_period, "
+    "f.received_at, CAST((TRY_CAST(split_part(f.period, '-', 1) AS INTEGER) * 12 "
+    "+ TRY_CAST(split_part(f.period, '-', 2) AS INTEGER)) - (s.year * 12 + s.month) AS INTEGER) AS months_late "
+    "FROM typed_salaries s JOIN ingest_files f ON s.file_id = f.file_id "
+    "WHERE s.month BETWEEN 1 AND 12 AND f.period IS NOT NULL) WHERE months_late > 0")
+
+DUPLICATE_EMPLOYEE_IDS_SQL = TYPED_CTES + (
+    "SELECT employee_id, CAST(COUNT(*) AS BIGINT) AS lines, CAST(COUNT(DISTINCT struct_pack(a := first_name, "
+    "b := last_name, c := position, d := start_date, e := department)) AS BIGINT) AS versions, "
+    "CAST(COUNT(DISTINCT file_id) AS BIGINT) AS files FROM typed_employees WHERE employee_id IS NOT NULL "
+    "GROUP BY employee_id HAVING COUNT(*) >= 2")
+
+
+def _blank_sql(table: str) -> str:
+    return "(" + " AND ".join(f"{token_null_sql(c)} IS NULL" for c in TEXT_COLUMNS[table]) + ")"
+
+
+DUPLICATE_SALARY_LINES_SQL = (
+    "SELECT file_id, employee_id, year, month, gross_salary, CAST(COUNT(*) AS BIGINT) AS copies FROM salaries "
+    f"WHERE NOT {_blank_sql('salaries')} GROUP BY file_id, employee_id, year, month, gross_salary "
+    "HAVING COUNT(*) >= 2")
+
+FILE_LOAD_SUMMARY_SQL = (
+    "WITH stats AS ("
+    f"SELECT 'departments' AS target, file_id, COUNT(*) AS lines, COUNT(*) FILTER (WHERE {_blank_sql('departments')}) "
+    "AS blank_lines, CAST(NULL AS DOUBLE) AS gross_total FROM departments GROUP BY file_id UNION ALL "
+    f"SELECT 'employees', file_id, COUNT(*), COUNT(*) FILTER (WHERE {_blank_sql('employees')}), NULL "
+    "FROM employees GROUP BY file_id UNION ALL "
+    f"SELECT 'salaries', file_id, COUNT(*), COUNT(*) FILTER (WHERE {_blank_sql('salaries')}), "
+    f"CAST(SUM(CAST({amount_sql(token_null_sql('gross_salary'))} AS DECIMAL(38,6))) AS DOUBLE) "
+    "FROM salaries GROUP BY file_id) "
+    "SELECT f.file_id, f.target, f.file_name, f.period, f.received_at, CAST(COALESCE(s.lines, 0) AS BIGINT) AS lines, "
+    "CAST(COALESCE(s.blank_lines, 0) AS BIGINT) AS blank_lines, s.gross_total FROM ingest_files f "
+    "LEFT JOIN stats s ON f.file_id = s.file_id AND f.target = s.target")
+
+RESENT_FILE_LINES_SQL = (
+    "WITH files AS (SELECT file_id, file_name, received_at, ROW_NUMBER() OVER (ORDER BY received_at, file_id) AS r "
+    "FROM ingest_files WHERE target = 'salaries'), "
+    "per_text AS (SELECT s.employee_id, s.year, s.month, s.gross_salary, s.file_id, f.r, COUNT(*) AS n "
+    "FROM salaries s JOIN files f ON s.file_id = f.file_id "
+    "GROUP BY s.employee_id, s.year, s.month, s.gross_salary, s.file_id, f.r), "
+    "marked AS (SELECT file_id, n, r > MIN(r) OVER (PARTITION BY employee_id, year, month, gross_salary) AS rep "
+    "FROM per_text), "
+    "per_file AS (SELECT file_id, SUM(n) AS lines, SUM(CASE WHEN rep THEN n ELSE 0 END) AS repeated FROM marked "
+    "GROUP BY file_id) "
+    "SELECT f.file_id, f.file_name, f.received_at, CAST(COALESCE(p.lines, 0) AS BIGINT) AS lines, "
+    "CAST(COALESCE(p.repeated, 0) AS BIGINT) AS repeated_lines, "
+    "CASE WHEN COALESCE(p.lines, 0) > 0 THEN CAST(p.repeated AS DOUBLE) / p.lines END AS share "
+    "FROM files f LEFT JOIN per_file p ON f.file_id = p.file_id")

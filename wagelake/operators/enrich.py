@@ -46,11 +46,15 @@ def silver_salaries(salaries: DataFrame, employees: DataFrame, departments: Data
     pay = salaries.select("employee_id", "year", "month", "gross_salary", "file_id")
     with_people = keyed_join(pay, people, ["employee_id"], "left")
     places = departments.select("department", "location", "manager")
-    enriched = keyed_join(with_people, places, ["department"], "left")
+    # The department file is small; it is broadcast once its measured size
+    # confirms that, which also keeps a department holding a third of all
+    # people from landing in one task.  A large file falls back to the
+    # salted shuffle join.
+    enriched = keyed_join(with_people, places, ["department"], "left", broadcast_right=True)
     return enriched.select(*SILVER_SALARY_COLUMNS)
 
 
-def _tenure_sql(start: str, as_of: date) -> str:
+def tenure_sql(start: str, as_of: date) -> str:
     end = f"DATE '{as_of.isoformat()}'"
     m = f"((year({end}) - year({start})) * 12 + month({end}) - month({start}))"
     a = f"CAST({start} + to_months(CAST({m} AS INTEGER)) AS DATE)"
@@ -61,7 +65,7 @@ def _tenure_sql(start: str, as_of: date) -> str:
 # The silver tables as plain SQL (DuckDB dialect) over the typed_* views.
 SILVER_EMPLOYEES_SQL = (
     "SELECT employee_id, first_name, last_name, position, strftime(start_date, '%d-%m-%Y') AS start_date, "
-    f"department, file_id, {_tenure_sql('start_date', DEFAULT_AS_OF)} AS tenure_in_months FROM typed_employees"
+    f"department, file_id, {tenure_sql('start_date', DEFAULT_AS_OF)} AS tenure_in_months FROM typed_employees"
 )
 
 SILVER_SALARIES_SQL = (

@@ -89,13 +89,10 @@ def keyed_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "l
     payload = [c for c in right.columns if c not in keys]
     r = right.select(*[F.col(k).alias(rk) for k, rk in zip(keys, rkeys)], *payload)
 
-    if broadcast_right is None:
-        # Left to the planner: Spark broadcasts a side whose measured size is
-        # under its thresholds, at planning time or after a shuffle stage.
-        broadcast_right = False
-    elif broadcast_right:
-        broadcast_right = broadcast_fits(r)
-    if broadcast_right:
+    # With broadcast_right=None the planner decides: Spark broadcasts a side
+    # whose estimated or measured size is under its thresholds.  With True,
+    # the side is measured here and broadcast only if it fits.
+    if broadcast_right and broadcast_fits(r):
         return left.join(F.broadcast(r), _match(left, r, keys, rkeys, null_safe), how).drop(*rkeys)
 
     budget = _conf_int(left, HOT_KEY_ROWS_CONF, DEFAULT_HOT_KEY_ROWS)

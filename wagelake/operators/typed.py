@@ -113,7 +113,7 @@ def _integer_sql(c: str, t: str) -> str:
             f"CASE WHEN {digits} = '' THEN '0' ELSE {digits} END AS {t}) END")
 
 
-def _amount_sql(c: str) -> str:
+def amount_sql(c: str) -> str:
     v = rf"TRY_CAST(regexp_replace({c}, '^\s+|\s+$', '', 'g') AS DOUBLE)"
     return f"CASE WHEN regexp_full_match({c}, {_NUMBER_SQL}) AND isfinite({v}) THEN {v} END"
 
@@ -143,7 +143,7 @@ SALARY_LINES_SQL = (
     "SELECT employee_id AS employee_id_text, year AS year_text, month AS month_text, "
     "gross_salary AS gross_salary_text, "
     f"{_integer_sql('employee_id', 'BIGINT')} AS employee_id_typed, {_integer_sql('year', 'INTEGER')} AS year_typed, "
-    f"{_integer_sql('month', 'INTEGER')} AS month_typed, {_amount_sql('gross_salary')} AS gross_salary_typed, file_id "
+    f"{_integer_sql('month', 'INTEGER')} AS month_typed, {amount_sql('gross_salary')} AS gross_salary_typed, file_id "
     f"FROM ({_mapped_sql('salaries')})"
 )
 
