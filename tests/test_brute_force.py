@@ -171,11 +171,20 @@ def test_tenure_distribution_median(spark, small):
 
 
 def test_salary_model_beats_position_mean(spark, small):
+    from wagelake.operators import estimate
+
     out = q.salary_estimate_model(spark, small)
     rows = out.collect()
     assert rows and all(r["prediction"] > 0 and math.isfinite(r["prediction"]) for r in rows)
-    errors = sorted(abs(r["prediction"] - r["gross_salary"]) / r["gross_salary"] for r in rows)
-    assert errors[len(errors) // 2] <= 0.25
+
+    def median_error(rs):
+        errors = sorted(abs(r["prediction"] - r["gross_salary"]) / r["gross_salary"] for r in rs)
+        return errors[len(errors) // 2]
+
+    model, train, held = estimate.fit_salary_model(q.Lake(spark, small).silver())
+    baseline = estimate.position_mean_baseline(train, held).collect()
+    assert median_error(rows) <= 0.25
+    assert median_error(rows) < median_error(baseline)
 
 
 def test_salted_join_equals_plain_join(spark):

@@ -47,10 +47,10 @@ def salary_pipeline() -> Pipeline:
 
 
 def fit_salary_model(silver: DataFrame) -> tuple[PipelineModel, DataFrame, DataFrame]:
-    """The fitted pipeline, training rows and held-out rows (2025 periods)."""
+    """The fitted pipeline, training rows (before 2025) and held-out rows (periods in 2025)."""
     rows = model_rows(silver)
     train = rows.filter(F.col("period") < F.lit(HOLDOUT_FROM).cast("date"))
-    held = rows.filter(F.col("period") >= F.lit(HOLDOUT_FROM).cast("date"))
+    held = rows.filter(F.year("period") == F.year(F.lit(HOLDOUT_FROM).cast("date")))
     return salary_pipeline().fit(train), train, held
 
 
@@ -65,3 +65,21 @@ def relative_error_median(scored: DataFrame) -> DataFrame:
     """Median of |prediction - gross_salary| / gross_salary, from a quantile sketch."""
     err = F.abs(F.col("prediction") - F.col("gross_salary")) / F.col("gross_salary")
     return scored.agg(F.percentile_approx(err, 0.5, 10_000).alias("median_relative_error"))
+
+
+def error_report(model: PipelineModel, train: DataFrame, held: DataFrame) -> DataFrame:
+    """split, rows, median_relative_error for the training and held-out rows."""
+    parts = []
+    for split, rows in (("training", train), ("held_out", held)):
+        scored = predictions(model, rows)
+        err = F.abs(F.col("prediction") - F.col("gross_salary")) / F.col("gross_salary")
+        parts.append(scored.agg(F.count(F.lit(1)).alias("rows"),
+                                F.percentile_approx(err, 0.5, 10_000).alias("median_relative_error"))
+                     .select(F.lit(split).alias("split"), "rows", "median_relative_error"))
+    return parts[0].unionByName(parts[1])
+
+
+def position_mean_baseline(train: DataFrame, held: DataFrame) -> DataFrame:
+    """Held-out rows predicted by the training mean pay of their position (a yardstick)."""
+    means = train.groupBy("position").agg(F.avg("gross_salary").alias("prediction"))
+    return held.join(means, "position").select("employee_id", "year", "month", "gross_salary", "prediction")

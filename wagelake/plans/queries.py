@@ -445,8 +445,10 @@ def pay_band_clusters(spark: SparkSession, landing_dir: str) -> DataFrame:
 def salary_estimate_model(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Fit the expected-pay model, save it under the lake root and predict the held-out year."""
     lake = Lake(spark, landing_dir)
-    model, _, held = estimate.fit_salary_model(lake.silver())
-    model.write().overwrite().save(sinks.layer_path(lake_root(spark), "models", "salary_estimate"))
+    model, train, held = estimate.fit_salary_model(lake.silver())
+    models = sinks.layer_path(lake_root(spark), "models")
+    model.write().overwrite().save(sinks.layer_path(models, "salary_estimate"))
+    sinks.write_table(estimate.error_report(model, train, held), sinks.layer_path(models, "salary_estimate_errors"))
     return estimate.predictions(model, held)
 
 
