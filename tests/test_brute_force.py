@@ -211,3 +211,31 @@ def test_typed_salaries_flag(spark):
     raw = raw.withColumn("file_id", raw["year"].isNull().cast("bigint"))
     rows = typed.typed_salaries(raw).collect()
     assert [r["cast_failed"] for r in rows] == [False, True]
+
+
+def test_merging_batches_equals_one_pass(spark, small):
+    from pyspark.sql import functions as F
+
+    from wagelake.operators import deliveries
+
+    lake = q.Lake(spark, small)
+    files = lake.ingest_files()
+    cut = files.agg(F.percentile_approx("received_at", 0.5)).first()[0]
+    early, late = files.filter(F.col("received_at") <= cut), files.filter(F.col("received_at") > cut)
+
+    lines = lake.typed_employees()
+    whole = deliveries.employee_current(deliveries.employee_current_state(deliveries.employee_file_lines(lines, files)))
+    merged_state = deliveries.merge_employee_current(
+        deliveries.employee_current_state(deliveries.employee_file_lines(lines, early)),
+        deliveries.employee_current_state(deliveries.employee_file_lines(lines, late)))
+    assert sorted(map(tuple, deliveries.employee_current(merged_state).collect()), key=str) == \
+        sorted(map(tuple, whole.collect()), key=str)
+
+    pay = lake.typed_salaries()
+    whole_pay = deliveries.effective_monthly_pay(deliveries.pay_state(deliveries.monthly_amounts_by_file(pay, files)))
+    # Later files first: the merge does not depend on processing order.
+    merged_pay = deliveries.merge_monthly_pay(
+        deliveries.pay_state(deliveries.monthly_amounts_by_file(pay, late)),
+        deliveries.pay_state(deliveries.monthly_amounts_by_file(pay, early)))
+    assert sorted(map(tuple, deliveries.effective_monthly_pay(merged_pay).collect()), key=str) == \
+        sorted(map(tuple, whole_pay.collect()), key=str)
