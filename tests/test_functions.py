@@ -74,3 +74,22 @@ def test_tokens_and_canonical(spark):
     got = [r[0] for r in df.select(canonical_text(F.col("v"))).collect()]
     assert got[0] == got[1] == "customer care"
     assert got[2] == "field operation\u015b" and got[3] == "strasse"
+
+
+def test_exact_mean_is_rounded_once(spark):
+    import random
+    from decimal import Decimal
+    from fractions import Fraction
+
+    from wagelake.functions.numbers import exact_mean
+
+    rng = random.Random(7)
+    rows = [(g, round(rng.uniform(100, 9000), 2)) for g in range(40) for _ in range(rng.randint(3, 60))]
+    df = spark.createDataFrame(rows + [(99, None)], "g int, x double")
+    got = {r["g"]: r["m"] for r in df.groupBy("g").agg(exact_mean("x").alias("m")).collect()}
+    groups = {}
+    for g, x in rows:
+        groups.setdefault(g, []).append(Decimal(repr(x)))
+    for g, xs in groups.items():
+        assert got[g] == float(Fraction(sum(xs)) / len(xs)), g
+    assert got[99] is None

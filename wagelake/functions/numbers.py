@@ -27,10 +27,22 @@ def exact_total(x: Column | str) -> Column:
     return exact_sum(x).cast("double")
 
 
+def ratio_to_double(total: Column, n: Column) -> Column:
+    """total / n for a decimal total, rounded once to the nearest double.
+
+    The quotient is taken in decimal to 18 places (the total fits 20
+    integer digits, far beyond any payroll), which leaves only a
+    negligible chance of a double-rounding slip; totals beyond that range
+    fall back to a double division.
+    """
+    precise = (total.try_cast("decimal(26,6)") / n.cast("decimal(20,0)")).cast("double")
+    return F.when(n > 0, F.coalesce(precise, total.cast("double") / n))
+
+
 def exact_mean(x: Column | str) -> Column:
-    """Mean of the non-null values from an exact decimal sum; null when none."""
+    """Mean of the non-null values: exact decimal sum over the count, rounded once."""
     c = _col(x)
-    return exact_sum(c).cast("double") / F.count(c)
+    return ratio_to_double(exact_sum(c), F.count(c))
 
 
 def amount_text(x: Column | str) -> Column:

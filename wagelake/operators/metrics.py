@@ -181,7 +181,9 @@ def dashboard_series(silver: DataFrame) -> DataFrame:
 # --- the same metrics as plain SQL (DuckDB dialect) over the delivered tables ----
 
 def _mean_sql(x: str) -> str:
-    return f"CAST(SUM(CAST({x} AS DECIMAL(38,6))) AS DOUBLE) / COUNT({x})"
+    """Exact mean rounded once: the decimal sum in 1e-18 units over the count, read as a double."""
+    units = f"CAST(SUM(CAST({x} AS DECIMAL(38,6))) * 1000000 AS HUGEINT) * CAST(1000000000000 AS HUGEINT)"
+    return f"CAST(CAST(({units}) // COUNT({x}) AS VARCHAR) || 'e-18' AS DOUBLE)"
 
 
 _PERIOD_SQL = "CASE WHEN year BETWEEN 1 AND 9999 AND month BETWEEN 1 AND 12 THEN make_date(year, month, 1) END"

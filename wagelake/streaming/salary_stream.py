@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wagelake import DEFAULT_AS_OF
 from wagelake.functions.calendar import day_month_year, period_date, tenure_in_months
+from wagelake.functions.numbers import ratio_to_double
 from wagelake.operators import quality, typed
 from wagelake.sources.landing import TEXT_COLUMNS
 
@@ -148,7 +149,7 @@ def monthly_trend_table(spark: SparkSession, out_root: str) -> DataFrame:
     """date, avg_gross_salary from the trend change table."""
     changes = read_batches(spark, os.path.join(out_root, "trend_changes"), f"date date, total {_AMOUNT}, n bigint")
     current = latest_per_key(changes, ["date"])
-    return current.select("date", (F.col("total").cast("double") / F.col("n")).alias("avg_gross_salary"))
+    return current.select("date", ratio_to_double(F.col("total"), F.col("n")).alias("avg_gross_salary"))
 
 
 def track_department_pay(spark: SparkSession, landing_folder: str, employees: DataFrame, departments: DataFrame,
@@ -173,7 +174,7 @@ def department_pay_table(spark: SparkSession, out_root: str) -> DataFrame:
         F.sum("lines").alias("lines"), F.count("employee_id").alias("employees"),
         F.sum("total").alias("total"), F.sum("n").alias("n"))
     return out.select("department", "date", "lines", "employees", F.col("total").cast("double").alias("gross_total"),
-                      (F.col("total").cast("double") / F.col("n")).alias("avg_gross_salary"))
+                      ratio_to_double(F.col("total"), F.col("n")).alias("avg_gross_salary"))
 
 
 def watch_orphans(spark: SparkSession, landing_folder: str, employees: DataFrame, ingest_files: DataFrame,
