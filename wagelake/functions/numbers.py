@@ -76,3 +76,9 @@ def rounded_mean_text(x: Column | str) -> Column:
     dec = F.round(_col(x).try_cast("decimal(38,10)"), 2)
     text = dec.cast("string")
     return F.regexp_replace(F.regexp_replace(text, r"(\.\d*?)0+$", "$1"), r"\.$", "")
+
+
+# Report amount text in SQL (DuckDB dialect): round half away from zero on the
+# decimal value, then group thousands.
+AMOUNT_TEXT_SQL = ("SELECT DISTINCT gross_salary, format('{:,.2f}', CAST(round(CAST(gross_salary AS DECIMAL(38,10)), 2) "
+                   "AS DOUBLE)) AS amount_text FROM typed_salaries WHERE gross_salary IS NOT NULL")

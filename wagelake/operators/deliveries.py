@@ -268,3 +268,26 @@ RESENT_FILE_LINES_SQL = (
     "CAST(COALESCE(p.repeated, 0) AS BIGINT) AS repeated_lines, "
     "CASE WHEN COALESCE(p.lines, 0) > 0 THEN CAST(p.repeated AS DOUBLE) / p.lines END AS share "
     "FROM files f LEFT JOIN per_file p ON f.file_id = p.file_id")
+
+_LINE_ORDER_SQL = ("department NULLS FIRST, position NULLS FIRST, first_name NULLS FIRST, last_name NULLS FIRST, "
+                   "start_date NULLS FIRST")
+_EMPLOYEE_FILE_LINES_SQL = (
+    ", picked AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY employee_id, file_id ORDER BY "
+    f"{_LINE_ORDER_SQL}) AS rn FROM typed_employees WHERE employee_id IS NOT NULL), "
+    "per_file AS (SELECT p.employee_id, p.first_name, p.last_name, p.position, p.start_date, p.department, "
+    "p.file_id, f.received_at FROM picked p JOIN ingest_files f ON p.file_id = f.file_id WHERE p.rn = 1) ")
+
+EMPLOYEE_CURRENT_SQL = TYPED_CTES + _EMPLOYEE_FILE_LINES_SQL + (
+    "SELECT employee_id, first_name, last_name, position, start_date, department, file_id, received_at FROM "
+    "(SELECT *, ROW_NUMBER() OVER (PARTITION BY employee_id ORDER BY received_at DESC, file_id DESC) AS r "
+    "FROM per_file) WHERE r = 1")
+
+EMPLOYEE_HISTORY_SQL = TYPED_CTES + _EMPLOYEE_FILE_LINES_SQL + (
+    ", flagged AS (SELECT *, struct_pack(a := first_name, b := last_name, c := position, d := start_date, "
+    "e := department) AS line, LAG(struct_pack(a := first_name, b := last_name, c := position, d := start_date, "
+    "e := department)) OVER (PARTITION BY employee_id ORDER BY received_at, file_id) AS prev FROM per_file), "
+    "opened AS (SELECT * FROM flagged WHERE prev IS NULL OR prev IS DISTINCT FROM line) "
+    "SELECT employee_id, CAST(ROW_NUMBER() OVER w AS INTEGER) AS version, first_name, last_name, position, "
+    "start_date, department, received_at AS valid_from, LEAD(received_at) OVER w AS valid_to, "
+    "LEAD(received_at) OVER w IS NULL AS is_current FROM opened "
+    "WINDOW w AS (PARTITION BY employee_id ORDER BY received_at, file_id)")

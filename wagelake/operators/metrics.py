@@ -269,3 +269,12 @@ POSITION_PAY_RANK_SQL = SILVER_CTES + (
     "WHERE department IS NOT NULL AND position IS NOT NULL GROUP BY department, position) "
     "SELECT department, position, avg_gross_salary, CAST(dense_rank() OVER (PARTITION BY department "
     "ORDER BY avg_gross_salary DESC NULLS LAST) AS INTEGER) AS pay_rank FROM means")
+
+DASHBOARD_DATASETS_SQL = (
+    "SELECT 'departments_by_salary' AS series, rank, department AS label, avg_gross_salary AS value "
+    f"FROM ({DEPARTMENTS_BY_SALARY_SQL}) UNION ALL "
+    "SELECT 'locations_by_headcount', rank, location, CAST(num_employees AS DOUBLE) "
+    f"FROM ({LOCATIONS_BY_HEADCOUNT_SQL}) UNION ALL "
+    "SELECT 'monthly_trend', CAST(row_number() OVER (ORDER BY date) AS INTEGER), strftime(date, '%Y-%m-%d'), "
+    f"avg_gross_salary FROM ({MONTHLY_SALARY_TREND_SQL}) UNION ALL "
+    f"SELECT 'top_positions', rank, position, avg_gross_salary FROM ({TOP_PAID_POSITIONS_SQL})")

@@ -401,3 +401,30 @@ def _blank_counts_sql(table: str) -> str:
 
 
 BLANK_LINE_COUNTS_SQL = " UNION ALL ".join(_blank_counts_sql(t) for t in ("departments", "employees", "salaries"))
+
+START_DATE_TEXT_SQL = LINES_CTES + (
+    "SELECT employee_id_typed AS employee_id, start_date_text AS start_raw, "
+    "strftime(start_date_typed, '%d-%m-%Y') AS start_text FROM employee_lines")
+
+_LINE_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(COUNT(*) AS BIGINT) AS rows FROM {v}"
+    for t, v in [("departments", "department_lines"), ("employees", "employee_lines"), ("salaries", "salary_lines")])
+
+BRONZE_INGEST_SQL = LINES_CTES + (
+    f", verdicts AS ({TABLE_VERDICTS_SQL}), counts AS ({_LINE_COUNTS_SQL}) "
+    "SELECT v.table_name, c.rows, v.errors, v.passed FROM verdicts v JOIN counts c ON v.table_name = c.table_name")
+
+STAGING_TABLE_LOAD_SQL = (
+    "SELECT table_name, passed, passed AS loaded, CASE WHEN passed THEN rows ELSE 0 END AS rows "
+    f"FROM ({BRONZE_INGEST_SQL})")
+
+LAKE_RUN_SQL = (
+    f"WITH ok AS (SELECT bool_and(passed) AS ok FROM ({TABLE_VERDICTS_SQL})) "
+    "SELECT CAST(step AS INTEGER) AS step, job, CASE WHEN step = 1 THEN CASE WHEN ok THEN 'done' ELSE 'failed' END "
+    "WHEN ok THEN 'done' ELSE 'skipped' END AS status FROM (VALUES (1, 'bronze_ingest'), (2, 'silver_enrich'), "
+    "(3, 'gold_summary_report'), (4, 'dashboard_datasets')) AS jobs(step, job), ok")
+
+STREAMING_ORPHAN_MONITOR_SQL = LINES_CTES + (
+    "SELECT o.employee_id_typed AS employee_id, CAST(COUNT(*) AS BIGINT) AS lines, "
+    "CAST(COUNT(DISTINCT o.file_id) AS BIGINT) AS files, MIN(f.received_at) AS first_received_at "
+    f"FROM ({_ORPHANS_SQL}) o LEFT JOIN ingest_files f ON o.file_id = f.file_id GROUP BY o.employee_id_typed")
