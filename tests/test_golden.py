@@ -89,5 +89,12 @@ def test_report_written_as_one_file(spark, silver, tmp_path):
     jobs.gold_summary_report(silver, str(tmp_path))
     path = sinks.layer_path(str(tmp_path), "gold", "summary_report.csv")
     assert sinks.read_text_report(spark, path) == SUMMARY_REPORT
-    raw = b"".join(p.read_bytes() for p in (tmp_path / "gold" / "summary_report.csv").glob("part-*"))
+    report = tmp_path / "gold" / "summary_report.csv"
+    assert report.is_file()
+    raw = report.read_bytes()
     assert not raw.startswith(b"\xef\xbb\xbf") and b"\r" not in raw
+    assert raw.decode("utf-8").split("\n")[:-1] == SUMMARY_REPORT
+    jobs.gold_summary_report(silver, str(tmp_path))
+    assert report.read_bytes() == raw
+    assert sorted(p.name for p in (tmp_path / "gold").iterdir() if not p.name.startswith(".")) == [
+        "summary_report.csv"]

@@ -60,4 +60,4 @@ def lake_root(spark: SparkSession) -> str:
     root = spark.conf.get(LAKE_ROOT_CONF, None)
     if root:
         return root
-    return os.path.join(checkpoint_dir(spark).removeprefix("file:"), "wagelake-lake")
+    return os.path.join(checkpoint_dir(spark).removeprefix("file:"), "wagelake", "lake")

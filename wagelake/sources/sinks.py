@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame
 
@@ -17,22 +18,36 @@ def write_table(df: DataFrame, path: str) -> None:
 
 
 def write_text_report(lines: DataFrame, path: str) -> None:
-    """Replace a text report: one UTF-8 part file of lines in line_no order, LF ends, no BOM.
+    """Replace a text report with one UTF-8 file of lines in line_no order, LF ends, no BOM.
 
-    The report is already aggregated, so one partition holds it easily.
+    The lines (an aggregated report, so one partition holds them easily)
+    are written as a single part into a staging folder this call creates
+    beside the target; that part is then renamed over the target in one
+    step with Hadoop's FileContext, and the staging folder is removed.
     """
+    spark = lines.sparkSession
+    staging = f"{path.rstrip('/')}.__staging-{uuid.uuid4().hex}"
     (lines.repartition(1).sortWithinPartitions("line_no").select("line")
-     .write.mode("overwrite").option("lineSep", "\n").text(path))
+     .write.option("lineSep", "\n").text(staging))
+    jvm = spark.sparkContext._jvm
+    hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
+    fs_api = jvm.org.apache.hadoop.fs
+    staging_path = fs_api.Path(staging)
+    fs = staging_path.getFileSystem(hadoop_conf)
+    parts = [st.getPath() for st in fs.listStatus(staging_path) if st.getPath().getName().startswith("part-")]
+    if len(parts) != 1:
+        raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
+    target = fs_api.Path(path)
+    context = fs_api.FileContext.getFileContext(target.toUri(), hadoop_conf)
+    options = spark.sparkContext._gateway.new_array(fs_api.Options.Rename, 1)
+    options[0] = fs_api.Options.Rename.OVERWRITE
+    context.rename(parts[0], target, options)
+    fs.delete(staging_path, True)
 
 
 def read_text_report(spark, path: str) -> list[str]:
     """The lines of a report written by write_text_report, in order."""
-    parts = sorted(p for p in os.listdir(path.removeprefix("file:")) if p.startswith("part-"))
-    lines: list[str] = []
-    for part in parts:
-        with open(os.path.join(path.removeprefix("file:"), part), encoding="utf-8") as fh:
-            lines.extend(fh.read().split("\n")[:-1])
-    return lines
+    return [r["value"] for r in spark.read.option("lineSep", "\n").text(path).collect()]
 
 
 def replace_catalog_table(df: DataFrame, schema: str, name: str) -> None:
