@@ -61,8 +61,14 @@ def _row_rules(table: str, as_of: date) -> list[tuple[str, str, str, Column]]:
     return rules
 
 
-def row_findings(lines: DataFrame, table: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Findings of the per-row rules and the empty-column warning, in one aggregation."""
+LINE_COUNT = "line_count"
+
+
+def row_checks(lines: DataFrame, table: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Every rule's violation count plus the table's line count, from one aggregation.
+
+    Rows have the finding columns; the line count comes as rule 'line_count'.
+    """
     rules = _row_rules(table, as_of)
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, (_, col, _, cond) in enumerate(rules):
@@ -72,18 +78,25 @@ def row_findings(lines: DataFrame, table: str, as_of: date = DEFAULT_AS_OF) -> D
         aggs.append(F.count(F.col(text_column(table, col))).alias(f"_n{j}"))
     counts = lines.agg(*aggs)
 
-    entries = []
+    def entry(rule, col, severity, value):
+        return F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"),
+                        F.lit(severity).alias("severity"), value.alias("violations"))
+
+    entries = [entry(LINE_COUNT, "", "", F.col("_rows"))]
     for i, (rule, col, severity, _) in enumerate(rules):
-        entries.append(F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"),
-                                F.lit(severity).alias("severity"), F.col(f"_v{i}").alias("violations")))
+        entries.append(entry(rule, col, severity, F.col(f"_v{i}")))
     for j, col in enumerate(columns):
         empty = F.when(F.col(f"_n{j}") == 0, F.col("_rows")).otherwise(F.lit(0))
-        entries.append(F.struct(F.lit("empty_column").alias("rule"), F.lit(col).alias("column_name"),
-                                F.lit(WARNING).alias("severity"), empty.alias("violations")))
+        entries.append(entry("empty_column", col, WARNING, empty))
     exploded = counts.select(F.explode(F.array(*entries)).alias("f"))
-    return (exploded.select(F.lit(table).alias("table_name"), "f.rule", "f.column_name", "f.severity",
-                            F.col("f.violations").cast("bigint").alias("violations"))
-            .filter(F.col("violations") > 0))
+    return exploded.select(F.lit(table).alias("table_name"), "f.rule", "f.column_name", "f.severity",
+                           F.col("f.violations").cast("bigint").alias("violations"))
+
+
+def row_findings(lines: DataFrame, table: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Findings of the per-row rules and the empty-column warning, in one aggregation."""
+    checks = row_checks(lines, table, as_of)
+    return checks.filter((F.col("rule") != LINE_COUNT) & (F.col("violations") > 0))
 
 
 def reference_key_check(salaries: DataFrame, parent: DataFrame | None,
@@ -145,6 +158,17 @@ def all_findings(departments: DataFrame, employees: DataFrame, salaries: DataFra
     return out
 
 
+def all_checks(departments: DataFrame, employees: DataFrame, salaries: DataFrame,
+               as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Line counts (rule 'line_count') and all findings of the three tables, as one job."""
+    out = (row_checks(departments, "departments", as_of)
+           .unionByName(row_checks(employees, "employees", as_of))
+           .unionByName(row_checks(salaries, "salaries", as_of)))
+    if not reference_key_check(salaries, employees):
+        out = out.unionByName(orphan_findings(orphan_salaries(salaries, employees)))
+    return out
+
+
 def table_verdicts(findings: DataFrame, tables: list[str]) -> DataFrame:
     """table_name, passed, errors, warnings for every named table."""
     spark = findings.sparkSession

@@ -27,14 +27,15 @@ _TYPED = {"departments": typed.typed_departments, "employees": typed.typed_emplo
 
 
 def validate(raw: dict[str, DataFrame], as_of: date = DEFAULT_AS_OF) -> tuple[dict[str, dict], list]:
-    """Per table: rows, errors, warnings, passed; plus the collected findings."""
+    """Per table: rows, errors, warnings, passed; plus the collected findings.
+
+    One job counts the lines and every rule of the three tables; only its
+    few result rows reach the driver.
+    """
     lines = {t: _LINES[t](raw[t]) for t in TABLES}
-    findings = quality.all_findings(lines["departments"], lines["employees"], lines["salaries"], as_of).collect()
-    counts = None
-    for t in TABLES:
-        part = lines[t].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows")
-        counts = part if counts is None else counts.unionByName(part)
-    rows = {r["table_name"]: r["rows"] for r in counts.collect()}
+    checks = quality.all_checks(lines["departments"], lines["employees"], lines["salaries"], as_of).collect()
+    rows = {c["table_name"]: c["violations"] for c in checks if c["rule"] == quality.LINE_COUNT}
+    findings = [c for c in checks if c["rule"] != quality.LINE_COUNT and c["violations"] > 0]
     verdicts = {}
     for t in TABLES:
         errors = sum(1 for f in findings if f["table_name"] == t and f["severity"] == quality.ERROR)
