@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagelake.operators.people import monthly_totals
+from wagelake.session import checkpoint_dir
 
 ACCURACY = 10_000
 FLAG_SCORE = 3.5
@@ -30,7 +31,11 @@ def pay_anomaly_scores(salaries: DataFrame, employees: DataFrame) -> DataFrame:
                .select("employee_id", "period", F.col("total").cast("double").alias("month_total")))
     position = (employees.filter(F.col("employee_id").isNotNull() & F.col("position").isNotNull())
                 .groupBy("employee_id").agg(F.min("position").alias("position")))
-    rows = monthly.join(position, "employee_id", "left")
+    # The employee-month table feeds four statistics; it is checkpointed to
+    # the cluster's checkpoint folder so each reads it back instead of
+    # recomputing it from the delivered lines.
+    checkpoint_dir(salaries.sparkSession)
+    rows = monthly.join(position, "employee_id", "left").checkpoint()
 
     own = rows.groupBy("employee_id").agg(F.percentile_approx("month_total", 0.5, ACCURACY).alias("own_median"))
     rows = rows.join(own, "employee_id")

@@ -100,14 +100,17 @@ def headcount_with_total(silver: DataFrame) -> DataFrame:
 
 
 def top_tenure_with_total(silver: DataFrame) -> DataFrame:
-    """The longest-tenure department and a total row over that department's rows only."""
-    top = longest_tenure_department(silver).select("department")
-    rows = silver.join(top, "department", "left_semi")
-    out = rows.rollup("department").agg(
-        F.avg("tenure_in_months").alias("tenure_in_months"),
-        (F.grouping("department") == 1).alias("is_total"),
-    )
-    return out.select("department", "tenure_in_months", "is_total")
+    """The longest-tenure department and a total row over that department's rows only.
+
+    The mean over the top department's rows is its own mean, so both rows
+    come from the one aggregate.
+    """
+    top = longest_tenure_department(silver)
+    rows = F.array(
+        F.struct(F.col("department"), F.col("tenure_in_months"), F.lit(False).alias("is_total")),
+        F.struct(F.lit(None).cast("string").alias("department"), F.col("tenure_in_months"),
+                 F.lit(True).alias("is_total")))
+    return top.select(F.explode(rows).alias("r")).select("r.department", "r.tenure_in_months", "r.is_total")
 
 
 def salary_by_department_month(silver: DataFrame) -> DataFrame:

@@ -210,15 +210,20 @@ def future_salary_years(salary_lines: DataFrame, as_of: date = DEFAULT_AS_OF) ->
 
 
 def cast_failures(employee_lines: DataFrame, salary_lines: DataFrame) -> DataFrame:
-    """table_name, column_name, bad_text, failures for text that fails its type."""
-    parts = [("employees", employee_lines, "employee_id")] + [
-        ("salaries", salary_lines, c) for c in ("employee_id", "year", "month", "gross_salary")]
+    """table_name, column_name, bad_text, failures for text that fails its type.
+
+    Each table is read once: its checked columns become (column, text)
+    pairs, and failing pairs are counted together.
+    """
+    parts = [("employees", employee_lines, ["employee_id"]),
+             ("salaries", salary_lines, ["employee_id", "year", "month", "gross_salary"])]
     out = None
-    for table, lines, col in parts:
-        text = text_column(table, col)
-        bad = (lines.filter(failed(text, col))
-               .groupBy(F.col(text).alias("bad_text")).agg(F.count(F.lit(1)).alias("failures"))
-               .select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), "bad_text", "failures"))
+    for table, lines, cols in parts:
+        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(text_column(table, c)).alias("bad_text"),
+                                   failed(text_column(table, c), c).alias("bad")) for c in cols])
+        bad = (lines.select(F.explode(pairs).alias("p")).filter("p.bad")
+               .groupBy("p.column_name", "p.bad_text").agg(F.count(F.lit(1)).alias("failures"))
+               .select(F.lit(table).alias("table_name"), "column_name", "bad_text", "failures"))
         out = bad if out is None else out.unionByName(bad)
     return out
 
