@@ -239,3 +239,39 @@ def test_merging_batches_equals_one_pass(spark, small):
         deliveries.pay_state(deliveries.monthly_amounts_by_file(pay, early)))
     assert sorted(map(tuple, deliveries.effective_monthly_pay(merged_pay).collect()), key=str) == \
         sorted(map(tuple, whole_pay.collect()), key=str)
+
+
+def test_text_variant_keys_plain_python(spark, data_dir):
+    import unicodedata
+
+    folder = os.path.join(data_dir, "sf0.01")
+    lake = q.Lake(spark, folder)
+    values = []
+    for r in lake.typed_employees().select("department", "position").collect():
+        values += [("employees.department", r["department"]), ("employees.position", r["position"])]
+    values += [("departments.department", r["department"]) for r in lake.typed_departments().collect()]
+    groups = defaultdict(lambda: defaultdict(int))
+    for col, v in values:
+        if v is not None:
+            groups[(col, unicodedata.normalize("NFC", v.strip()).casefold())][v] += 1
+    expected = {k: (sorted(g), sum(g.values())) for k, g in groups.items() if len(g) >= 2}
+    got = {(r["column_name"], r["canonical"]): (r["variants"], r["lines"])
+           for r in q.text_variant_keys(spark, folder).collect()}
+    assert got == expected and expected
+
+
+def test_anomaly_scores_flag_a_planted_error(spark):
+    from wagelake.operators import anomalies
+
+    # Made-up pay lines: twelve ordinary months per person, one month paid tenfold by mistake.
+    pay = [(str(e), "2023", str(m), str(1000 + e + (m % 3))) for e in range(1, 9) for m in range(1, 13)]
+    pay = [(e, y, m, "10050" if (e, m) == ("3", "6") else a) for e, y, m, a in pay]
+    salaries = typed.typed_salaries(spark.createDataFrame(
+        [p + (1,) for p in pay], "employee_id string, year string, month string, gross_salary string, file_id bigint"))
+    employees = typed.typed_employees(spark.createDataFrame(
+        [(str(e), "A", "B", "Clerk", "2020-01-01", "Ops", 1) for e in range(1, 9)],
+        "employee_id string, first_name string, last_name string, position string, start_date string, "
+        "department string, file_id bigint"))
+    flagged = [(r["employee_id"], r["period"].month) for r in
+               anomalies.pay_anomaly_scores(salaries, employees).filter("flagged").collect()]
+    assert flagged == [(3, 6)]
