@@ -161,3 +161,15 @@ def test_staging_tables_replace_only_passing(spark):
     out = {r["table_name"]: r for r in jobs.staging_table_load(spark, bad, AS_OF, schema="stg_test").collect()}
     assert not out["salaries"]["loaded"] and out["salaries"]["rows"] == 0
     assert spark.table("stg_test.salaries").count() == 16
+
+
+def test_quarantine_job_writes_each_line_once(spark, tmp_path):
+    salaries = list(SALARIES) + [("1001", "2023", "13", "5"), ("x", "2023", "1", "5"), ("1001", "2023", "1", "5")]
+    raw = raw_tables(spark, EMPLOYEES, DEPARTMENTS, salaries)
+    out = jobs.quarantine_salaries(spark, raw, str(tmp_path), AS_OF).collect()
+    assert len(out) == len(salaries)
+    valid = spark.read.parquet(str(tmp_path / "bronze" / "salaries")).count()
+    rejected = spark.read.parquet(str(tmp_path / "quarantine" / "salaries"))
+    assert valid == 17 and rejected.count() == 2
+    assert sorted(r["month_text"] for r in rejected.collect()) == ["1", "13"]
+    assert set(rejected.columns) >= {"employee_id_text", "gross_salary_text", "reason"}

@@ -228,12 +228,16 @@ def cast_failures(employee_lines: DataFrame, salary_lines: DataFrame) -> DataFra
     return out
 
 
+QUARANTINE_TEXT_COLUMNS = ["employee_id_text", "year_text", "month_text", "gross_salary_text"]
+
+
 def salary_row_quarantine(salary_lines: DataFrame, employees: DataFrame,
-                          as_of: date = DEFAULT_AS_OF) -> DataFrame:
+                          as_of: date = DEFAULT_AS_OF, keep_text: bool = False) -> DataFrame:
     """Every salary line once, with the first rule it breaks as `reason` (null if valid).
 
     Order of rules: missing_value, cast_failure, month_range, future_year,
-    negative_salary, orphan.
+    negative_salary, orphan.  With keep_text the delivered text of each
+    field is kept as well, for the quarantine table.
     """
     ids = employees.select("employee_id").distinct().withColumn("_known", F.lit(True))
     marked = keyed_join(salary_lines, ids, ["employee_id"], "left")
@@ -247,7 +251,8 @@ def salary_row_quarantine(salary_lines: DataFrame, employees: DataFrame,
               .when(F.col("year") > F.lit(as_of.year), "future_year")
               .when(F.col("gross_salary") < 0, "negative_salary")
               .when(F.col("_known").isNull(), "orphan"))
-    return marked.select("employee_id", "year", "month", "gross_salary", "file_id", reason.alias("reason"))
+    text = QUARANTINE_TEXT_COLUMNS if keep_text else []
+    return marked.select(*text, "employee_id", "year", "month", "gross_salary", "file_id", reason.alias("reason"))
 
 
 def empty_columns(lines: DataFrame, table: str) -> DataFrame:

@@ -58,6 +58,29 @@ def bronze_ingest(spark: SparkSession, raw: dict[str, DataFrame], lake_root: str
     return spark.createDataFrame(rows, "table_name string, rows bigint, errors bigint, passed boolean")
 
 
+TYPED_SALARY_COLUMNS = ["employee_id", "year", "month", "gross_salary", "file_id"]
+
+
+def quarantine_salaries(spark: SparkSession, raw: dict[str, DataFrame], lake_root: str,
+                        as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Split salary lines: valid ones, typed, replace bronze/salaries; rejected ones, with
+    their delivered text and the first rule they break, replace quarantine/salaries.
+
+    Both tables come from one deterministic plan over the same delivered
+    lines, so every line lands in exactly one of them.  Returns every line
+    once (typed columns, file_id, reason) as read back from the two tables.
+    """
+    judged = quality.salary_row_quarantine(typed.salary_lines(raw["salaries"]), typed.typed_employees(raw["employees"]),
+                                           as_of, keep_text=True)
+    valid_path = sinks.layer_path(lake_root, "bronze", "salaries")
+    rejected_path = sinks.layer_path(lake_root, "quarantine", "salaries")
+    sinks.write_table(judged.filter(F.col("reason").isNull()).select(*TYPED_SALARY_COLUMNS), valid_path)
+    sinks.write_table(judged.filter(F.col("reason").isNotNull()), rejected_path)
+    valid = spark.read.parquet(valid_path).withColumn("reason", F.lit(None).cast("string"))
+    rejected = spark.read.parquet(rejected_path).select(*TYPED_SALARY_COLUMNS, "reason")
+    return valid.unionByName(rejected)
+
+
 def staging_table_load(spark: SparkSession, raw: dict[str, DataFrame], as_of: date = DEFAULT_AS_OF,
                        schema: str = "stg") -> DataFrame:
     """Replace catalog tables stg.<table> with each delivered table that passes validation."""

@@ -286,9 +286,9 @@ def orphan_employee_ids(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def salary_row_quarantine(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Every salary line with the first rule it breaks (null when valid)."""
-    lake = Lake(spark, landing_dir)
-    return quality.salary_row_quarantine(lake.salary_lines(), lake.typed_employees(), lake.as_of)
+    """Write valid salary lines to bronze and rejected ones to quarantine; return every line
+    with the first rule it breaks (null when valid)."""
+    return jobs.quarantine_salaries(spark, landing.read_all(spark, landing_dir), lake_root(spark))
 
 
 # --- delivery history ---------------------------------------------------------------
