@@ -275,3 +275,26 @@ def test_anomaly_scores_flag_a_planted_error(spark):
     flagged = [(r["employee_id"], r["period"].month) for r in
                anomalies.pay_anomaly_scores(salaries, employees).filter("flagged").collect()]
     assert flagged == [(3, 6)]
+
+
+def test_upserts_resume_and_match_one_pass(spark, small, tmp_path):
+    from wagelake.plans import upserts
+
+    lake = q.Lake(spark, small)
+    expected_pay = sorted(map(tuple, q.deliveries.effective_monthly_pay(q._pay_state(lake)).collect()), key=str)
+    root = str(tmp_path / "pay")
+    # Seven files per committed version; then a re-run, which must change nothing.
+    got = upserts.update_monthly_pay(spark, lake.typed_salaries(), lake.ingest_files(), root, files_per_run=7)
+    versions = upserts.committed_versions(spark, root)
+    assert len(versions) > 5
+    assert sorted(map(tuple, got.collect()), key=str) == expected_pay
+    again = upserts.update_monthly_pay(spark, lake.typed_salaries(), lake.ingest_files(), root)
+    assert upserts.committed_versions(spark, root) == versions
+    assert sorted(map(tuple, again.collect()), key=str) == expected_pay
+
+    expected_people = sorted(map(tuple, q.deliveries.employee_current(q.deliveries.employee_current_state(
+        q._employee_file_lines(lake))).collect()), key=str)
+    people_root = str(tmp_path / "people")
+    got = upserts.update_employee_current(spark, lake.typed_employees(), lake.ingest_files(), people_root,
+                                          files_per_run=5)
+    assert sorted(map(tuple, got.collect()), key=str) == expected_people

@@ -8,6 +8,8 @@ job must decide something (a validation verdict) before writing.
 
 from __future__ import annotations
 
+import hashlib
+import os
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +22,7 @@ from wagelake.functions.numbers import amount_text
 from wagelake.functions.text import all_null, null_if_missing
 from wagelake.operators import (anomalies, bands, deliveries, enrich, estimate, identity, metrics, people,
                                 quality, sketches, typed)
-from wagelake.plans import jobs
+from wagelake.plans import jobs, upserts
 from wagelake.session import lake_root
 from wagelake.sources import landing, sinks
 from wagelake.sources.landing import TABLES
@@ -297,9 +299,17 @@ def _pay_state(lake: Lake) -> DataFrame:
     return deliveries.pay_state(deliveries.monthly_amounts_by_file(lake.typed_salaries(), lake.ingest_files()))
 
 
+def _state_root(spark: SparkSession, landing_dir: str, name: str) -> str:
+    """State folder of an upserted table, one per landing folder."""
+    source = hashlib.sha1(os.path.abspath(landing_dir).encode("utf-8")).hexdigest()[:16]
+    return sinks.layer_path(lake_root(spark), "state", name, source)
+
+
 def effective_monthly_pay(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Monthly pay per employee from the latest file carrying each month."""
-    return deliveries.effective_monthly_pay(_pay_state(Lake(spark, landing_dir)))
+    """Monthly pay per employee: salary files merged in arrival order into a keyed table."""
+    lake = Lake(spark, landing_dir)
+    return upserts.update_monthly_pay(spark, lake.typed_salaries(), lake.ingest_files(),
+                                      _state_root(spark, landing_dir, "monthly_pay"))
 
 
 def correction_restatements(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -312,9 +322,10 @@ def _employee_file_lines(lake: Lake) -> DataFrame:
 
 
 def employee_current(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Current employee table: each id from the latest file mentioning it."""
+    """Current employee table: employee files merged in arrival order, each id from the latest file."""
     lake = Lake(spark, landing_dir)
-    return deliveries.employee_current(deliveries.employee_current_state(_employee_file_lines(lake)))
+    return upserts.update_employee_current(spark, lake.typed_employees(), lake.ingest_files(),
+                                           _state_root(spark, landing_dir, "employee_current"))
 
 
 def employee_history(spark: SparkSession, landing_dir: str) -> DataFrame:
