@@ -11,7 +11,8 @@ join sends every row of such a key to one task.  `keyed_join` therefore
    budget (a bounded list, since at most rows/budget keys can exceed it),
    spreads each such key's left rows over several salt buckets and copies
    that key's right rows once per bucket, so the hot key is joined by many
-   tasks;
+   tasks; a key with many right rows gets fewer buckets, so the copies
+   stay within the budget;
 3. leaves all other keys to an ordinary shuffle join, with adaptive
    execution still free to re-plan it.
 
@@ -103,8 +104,16 @@ def keyed_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "l
     spark = left.sparkSession
     key_types = {f.name: f.dataType.simpleString() for f in left.schema.fields}
     schema = ", ".join(f"_hk{i} {key_types[k]}" for i, k in enumerate(keys)) + ", _buckets int"
-    hot_df = F.broadcast(spark.createDataFrame(hot, schema))
     hks = [f"_hk{i}" for i in range(len(keys))]
+    hot_df = F.broadcast(spark.createDataFrame(hot, schema))
+    # Each bucket of a hot key receives a copy of that key's right rows, so a
+    # key with many right rows gets fewer buckets: copies stay within the
+    # per-task budget.
+    partners = (r.join(hot_df, _match(r, hot_df, rkeys, hks, True), "left_semi")
+                .groupBy(*rkeys).agg(F.count(F.lit(1)).alias("_n")).collect())
+    partner_rows = {tuple(p[k] for k in rkeys): p["_n"] for p in partners}
+    hot = [h[:-1] + (max(1, min(h[-1], budget // max(1, partner_rows.get(h[:-1], 1)))),) for h in hot]
+    hot_df = F.broadcast(spark.createDataFrame(hot, schema))
 
     tagged_left = left.join(hot_df, _match(left, hot_df, keys, hks, True), "left")
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
