@@ -9,6 +9,10 @@ Writes are idempotent per micro-batch: a batch writes to its own
 `batch_id=<n>` folder with overwrite, so a batch replayed after a crash
 replaces its earlier output instead of adding to it.
 
+Employee, department and file tables joined to the stream are static:
+each run takes a snapshot of them when it starts (materialised once in the
+checkpoint folder) instead of recomputing them in every micro-batch.
+
 Running results use Spark's state store.  The grouped state emits only the
 keys a batch changed (update mode); those rows are appended to a change
 table, and the current table is the latest row per key.  Counts of distinct
@@ -29,6 +33,7 @@ from wagelake import DEFAULT_AS_OF
 from wagelake.functions.calendar import day_month_year, period_date, tenure_in_months
 from wagelake.functions.numbers import ratio_to_double
 from wagelake.operators import quality, typed
+from wagelake.session import checkpoint_dir
 from wagelake.sources.landing import TEXT_COLUMNS
 
 SALARY_TEXT_SCHEMA = ", ".join(f"{c} string" for c in TEXT_COLUMNS["salaries"]) + ", file_id bigint"
@@ -42,6 +47,13 @@ def read_salary_stream(spark: SparkSession, landing_folder: str, files_per_batch
             .parquet(landing_folder))
 
 
+def _static(df: DataFrame) -> DataFrame:
+    """Materialise a static join side once per stream start (in the checkpoint folder), so
+    micro-batches read it instead of recomputing it from the delivered tables."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
 
@@ -75,9 +87,10 @@ def ingest_salary_files(spark: SparkSession, landing_folder: str, employees: Dat
     lines = typed.salary_lines(read_salary_stream(spark, landing_folder, files_per_batch))
     bronze = os.path.join(out_root, "bronze_salaries")
     quarantine = os.path.join(out_root, "quarantine_salaries")
+    known = _static(employees.select("employee_id").distinct())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        judged = quality.salary_row_quarantine(batch, employees, as_of).persist()
+        judged = quality.salary_row_quarantine(batch, known, as_of).persist()
         _write_batch(judged.filter(F.col("reason").isNull()).drop("reason"), bronze, batch_id)
         _write_batch(judged.filter(F.col("reason").isNotNull()), quarantine, batch_id)
         judged.unpersist()
@@ -124,12 +137,12 @@ def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
 def _enriched_stream(stream_lines: DataFrame, employees: DataFrame, departments: DataFrame,
                      as_of: date) -> DataFrame:
     """Stream-static enrichment as in silver: every matching employee and department line."""
-    people = employees.select(F.col("employee_id").alias("_eid"), "department", "position",
-                              tenure_in_months("start_date", as_of).alias("tenure_in_months"),
-                              day_month_year("start_date").alias("start_date"))
+    people = _static(employees.select(F.col("employee_id").alias("_eid"), "department", "position",
+                                      tenure_in_months("start_date", as_of).alias("tenure_in_months"),
+                                      day_month_year("start_date").alias("start_date")))
     pay = stream_lines.select("employee_id", "year", "month", "gross_salary", "file_id")
     joined = pay.join(people, pay["employee_id"].eqNullSafe(people["_eid"]), "left").drop("_eid")
-    places = departments.select(F.col("department").alias("_dep"), "location", "manager")
+    places = _static(departments.select(F.col("department").alias("_dep"), "location", "manager"))
     return joined.join(places, joined["department"].eqNullSafe(places["_dep"]), "left").drop("_dep")
 
 
@@ -181,10 +194,11 @@ def watch_orphans(spark: SparkSession, landing_folder: str, employees: DataFrame
                   out_root: str, files_per_batch: int = 1) -> None:
     """Running state per (unknown employee id, file): orphan lines and the file's arrival."""
     lines = typed.typed_salaries(read_salary_stream(spark, landing_folder, files_per_batch))
-    known = employees.select(F.col("employee_id").alias("_eid")).distinct().withColumn("_known", F.lit(True))
+    known = _static(employees.select(F.col("employee_id").alias("_eid")).distinct()
+                    .withColumn("_known", F.lit(True)))
     marked = lines.join(known, lines["employee_id"].eqNullSafe(known["_eid"]), "left")
     orphans = marked.filter(F.col("_known").isNull()).select("employee_id", "file_id")
-    arrived = orphans.join(ingest_files.select("file_id", "received_at"), "file_id", "left")
+    arrived = orphans.join(_static(ingest_files.select("file_id", "received_at")), "file_id", "left")
     _stateful_changes(arrived, ["employee_id", "file_id"],
                       [F.count(F.lit(1)).alias("lines"), F.min("received_at").alias("received_at")],
                       os.path.join(out_root, "orphan_changes"), os.path.join(out_root, "_checkpoint_orphans"))
