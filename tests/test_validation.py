@@ -173,3 +173,16 @@ def test_quarantine_job_writes_each_line_once(spark, tmp_path):
     assert valid == 17 and rejected.count() == 2
     assert sorted(r["month_text"] for r in rejected.collect()) == ["1", "13"]
     assert set(rejected.columns) >= {"employee_id_text", "gross_salary_text", "reason"}
+
+
+def test_command_line_runs_a_mode(spark, tmp_path, capsys):
+    from wagelake.__main__ import main
+
+    raw = raw_tables(spark, EMPLOYEES, DEPARTMENTS, SALARIES)
+    landing = tmp_path / "landing"
+    for name, df in raw.items():
+        df.write.parquet(str(landing / f"{name}.parquet"))
+    code = main(["--landing", str(landing), "--lake", str(tmp_path / "lake"), "--mode", "report"])
+    assert code == 0
+    assert capsys.readouterr().out.split("\n")[:2] == ["1 silver_enrich done", "2 gold_summary_report done"]
+    assert (tmp_path / "lake" / "gold" / "summary_report.csv").is_file()

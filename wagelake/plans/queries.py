@@ -2,8 +2,10 @@
 
 `landing_dir` is the folder holding the delivered tables as Parquet
 (departments, employees, salaries, ingest_files).  Each function reads what
-it needs and returns a lazy DataFrame; nothing is collected here unless a
-job must decide something (a validation verdict) before writing.
+it needs and returns a DataFrame.  Query functions return lazy plans; job
+functions (bronze, quarantine, silver, reports, dashboard, staging, runner,
+upserts, the model) first run their job, writing under the lake root, and
+return what it produced.
 """
 
 from __future__ import annotations
