@@ -1,16 +1,18 @@
 """Expected monthly pay: a regression learned with Spark ML.
 
 Log gross pay is modelled from position, department, pay month (December
-pays a bonus) and tenure, so pay ratios between groups are learned rather
-than absolute differences.  Training and scoring are distributed
-(Spark ML's linear regression solves on the cluster).
+pays a bonus) and tenure with gradient-boosted trees, because the effect of
+tenure and department differs by position (an additive model of the same
+features does no better than a position's mean).  Working in logs makes
+the fit target relative errors.  Training and scoring are distributed:
+each tree is grown from histograms aggregated across the cluster.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,20 +32,17 @@ def model_rows(silver: DataFrame) -> DataFrame:
             & (F.col("gross_salary") > 0))
     return (rows.filter(keep)
             .withColumn("label", F.log("gross_salary"))
-            .withColumn("month_key", F.col("month").cast("string"))
-            .withColumn("tenure_years", F.greatest(F.col("tenure_in_months"), F.lit(0)) / 12.0)
-            .withColumn("tenure_sq", F.col("tenure_years") * F.col("tenure_years")))
+            .withColumn("is_december", (F.col("month") == 12).cast("double"))
+            .withColumn("tenure", F.col("tenure_in_months").cast("double")))
 
 
 def salary_pipeline() -> Pipeline:
-    cats = ["position", "department", "month_key"]
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_vec" for c in cats],
-                            handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in cats] + ["tenure_years", "tenure_sq"],
+    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep")
+                for c in ("position", "department")]
+    assembler = VectorAssembler(inputCols=["position_ix", "department_ix", "is_december", "tenure", "month"],
                                 outputCol="features")
-    regression = LinearRegression(featuresCol="features", labelCol="label", regParam=1e-4, maxIter=50)
-    return Pipeline(stages=indexers + [encoder, assembler, regression])
+    trees = GBTRegressor(featuresCol="features", labelCol="label", maxDepth=6, maxIter=40, maxBins=128, seed=7)
+    return Pipeline(stages=indexers + [assembler, trees])
 
 
 def fit_salary_model(silver: DataFrame) -> tuple[PipelineModel, DataFrame, DataFrame]:
