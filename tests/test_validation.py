@@ -186,3 +186,16 @@ def test_command_line_runs_a_mode(spark, tmp_path, capsys):
     assert code == 0
     assert capsys.readouterr().out.split("\n")[:2] == ["1 silver_enrich done", "2 gold_summary_report done"]
     assert (tmp_path / "lake" / "gold" / "summary_report.csv").is_file()
+
+
+def test_reference_key_conditions(spark):
+    raw = raw_tables(spark, EMPLOYEES, DEPARTMENTS, SALARIES)
+    salaries, employees = typed.typed_salaries(raw["salaries"]), typed.typed_employees(raw["employees"])
+    assert quality.reference_key_check(salaries, employees) == []
+    assert quality.reference_key_check(salaries, None) == ["no_parent"]
+    assert quality.reference_key_check(salaries.drop("employee_id"), employees.drop("employee_id")) == [
+        "child_lacks_key", "parent_lacks_key"]
+    assert quality.reference_key_check(salaries, employees.withColumnRenamed("employee_id", "Employee_ID")) == [
+        "parent_lacks_key"]
+    rows = quality.reference_key_findings(spark, salaries, None).collect()
+    assert [(r["table_name"], r["condition"]) for r in rows] == [("salaries", "no_parent")]
