@@ -17,6 +17,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagelake.operators.joins import broadcast_fits
+
 BLOCKS = "bucket int, block binary"
 SPANS = "id bigint, first int, last int"
 
@@ -99,6 +101,11 @@ def by_bucket(blocks: DataFrame, work: Callable[[list[tuple]], Iterator[pa.Recor
     return blocks.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, schema)
 
 
+def sized(small: DataFrame) -> DataFrame:
+    """Marked for broadcast only if its measured size allows; else the planner shuffles both sides."""
+    return F.broadcast(small) if broadcast_fits(small) else small
+
+
 def bucket_count(docs: DataFrame, text: str, bytes_per_bucket: int) -> int:
     """Buckets for this much text, so that one bucket is the same work at every size."""
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
