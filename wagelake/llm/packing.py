@@ -24,7 +24,7 @@ SPANS = "id bigint, first int, last int"
 
 
 def pack(*arrays: np.ndarray) -> bytes:
-    return zstandard.compress(pickle.dumps(arrays, protocol=5), 3)
+    return zstandard.compress(pickle.dumps(arrays, protocol=5), 6)
 
 
 def blocks(held: dict[int, list[tuple]]) -> pa.RecordBatch:

@@ -28,8 +28,9 @@ from wagelake.llm.packing import BLOCKS, SPANS, batch_bytes, blocks, bucket_coun
 SEED_BYTES = 12          # length of the sequences that minimizers are taken from
 SHALLOW_BYTES = 16       # depth of the multikey quicksort
 PIECE_BYTES = 1 << 21    # text worked on at once in a task
-BUCKET_BYTES = 6 << 20   # text whose windows make up one bucket
-FLUSH_BYTES = 32 << 20   # run text that a task holds before it sends blocks
+BUCKET_BYTES = 5 << 20   # text whose windows make up one bucket
+FLUSH_BYTES = 48 << 20   # run text that a task holds before it sends blocks
+WINDOWS = 1 << 19        # windows sorted at once
 FREQUENT = 12            # runs with one minimizer in a batch from which they are combined first
 
 
@@ -226,14 +227,19 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         held.clear()
         starts, counts = starts.astype(np.int64), counts.astype(np.int64)
         offsets = np.cumsum(counts + length - 1) - (counts + length - 1)
-        _, inverse, times = np.unique(key, return_inverse=True, return_counts=True)
-        pick = np.flatnonzero(times[inverse] > 1)
-        pick = pick[np.lexsort((starts[pick], ids[pick]))]
+        data = np.concatenate([data, np.zeros(8, np.uint8)])
+        order = np.argsort(key)
+        new = np.diff(key[order], prepend=~key[order[:1]]) != 0
+        several = ~(new & np.append(new[1:], True))
+        order, new = order[several], new[several]
         spans = [known]
-        if len(pick):
-            ids, starts, counts = ids[pick], starts[pick], counts[pick]
-            found = _repeats(ids, starts, counts, np.concatenate([data, np.zeros(8, np.uint8)]), offsets[pick], length)
-            spans.append(np.stack(_covered(found, ids, starts, counts, length)))
+        # Minimizers are judged in groups of about WINDOWS windows; those of one minimizer stay together.
+        group = np.cumsum(counts[order]) // WINDOWS
+        group = np.maximum.accumulate(np.where(new, group, 0))
+        for pick in np.split(order, np.flatnonzero(np.diff(group)) + 1) if len(order) else []:
+            pick = pick[np.lexsort((starts[pick], ids[pick]))]
+            found = _repeats(ids[pick], starts[pick], counts[pick], data, offsets[pick], length)
+            spans.append(np.stack(_covered(found, ids[pick], starts[pick], counts[pick], length)))
         who, first, last = np.concatenate(spans, axis=1)
         yield pa.RecordBatch.from_arrays([pa.array(who), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))],
                                          ["id", "first", "last"])
