@@ -13,6 +13,7 @@ from wagelake.llm.decontaminate import contaminated
 from wagelake.llm.language_id import identify_pages, train
 from wagelake.llm.license_scan import license_labels
 from wagelake.llm.line_dedup import drop_recurring_lines
+from wagelake.llm.neighbor_graph import nearest
 from wagelake.llm.piece_tokens import encode_texts, read_model_file
 from wagelake.llm.simhash_dedup import near_duplicates
 from wagelake.llm.suffix_dedup import remove_repeated_passages
@@ -79,3 +80,8 @@ def boilerplate_lines(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of each document and the group of near-duplicates it belongs to."""
     return near_duplicates(table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest others of every twentieth embedding."""
+    return nearest(table(spark, folder, "embeddings"), F.col("id") % 20 == 0)
