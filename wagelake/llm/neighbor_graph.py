@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from wagelake.llm.packing import BLOCKS, blocks, by_bucket, unpack
 from wagelake.session import checkpoint_dir
 
-NEIGHBORS = 40          # listed for each vector
+NEIGHBORS = 52          # listed for each vector
 BUCKET_VECTORS = 4096   # vectors of a bucket, and of a random group at the start
 STARTS = 2              # random groups each vector is in at the start
 JOINED = 96             # vectors compared at once where they meet; more of them meet in several groups
@@ -213,7 +213,7 @@ def nearest(vectors: DataFrame, queries: Column, id_col: str = "vec_id", vector_
     nodes = members.where("number = 1").select(F.col("node").alias("query"), F.col("vector").alias("v"))
     asked = given.where(queries).select(F.col("id").alias("query_id"), F.col("vector").alias("wanted"))
     asked = asked.join(nodes, F.col("wanted") == F.col("v")).select("query_id", "query", "wanted").checkpoint()
-    found = search_graph(graph, asked.select("query").distinct(), 2 * count)
+    found = search_graph(graph, asked.select("query").distinct(), 3 * count)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (asked.join(found.select("query", "node"), "query").join(members.select("node", F.col("id").alias("vec_id"), "vector"), "node")
             .where("vec_id <> query_id").select("query_id", "vec_id", _dot("wanted", "vector").alias("score"))
