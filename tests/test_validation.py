@@ -152,13 +152,13 @@ def test_lake_run_stops_on_invalid(spark, tmp_path):
         jobs.lake_run(spark, raw, str(tmp_path), "sql", AS_OF)
 
 
-def test_staging_tables_replace_only_passing(spark):
+def test_staging_tables_replace_only_passing(spark, tmp_path):
     raw = raw_tables(spark, EMPLOYEES, DEPARTMENTS, SALARIES)
-    out = {r["table_name"]: r for r in jobs.staging_table_load(spark, raw, AS_OF, schema="stg_test").collect()}
+    out = {r["table_name"]: r for r in jobs.staging_table_load(spark, raw, str(tmp_path), AS_OF, schema="stg_test").collect()}
     assert all(r["loaded"] for r in out.values())
     assert spark.table("stg_test.salaries").count() == 16
     bad = raw_tables(spark, EMPLOYEES, DEPARTMENTS, list(SALARIES)[:3] + [("1001", "2023", "1", "-1")])
-    out = {r["table_name"]: r for r in jobs.staging_table_load(spark, bad, AS_OF, schema="stg_test").collect()}
+    out = {r["table_name"]: r for r in jobs.staging_table_load(spark, bad, str(tmp_path), AS_OF, schema="stg_test").collect()}
     assert not out["salaries"]["loaded"] and out["salaries"]["rows"] == 0
     assert spark.table("stg_test.salaries").count() == 16
 

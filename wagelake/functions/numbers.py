@@ -11,20 +11,34 @@ from pyspark.sql.types import StringType
 
 # Amounts are summed as decimals so a mean does not depend on row order.
 EXACT_SUM_TYPE = "decimal(38,6)"
+# Amounts from here on are no pay; they are summed apart as doubles, so that they stop no report.
+LARGEST_EXACT = 1e18
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _ordinary(c: Column) -> Column:
+    return F.abs(c) < LARGEST_EXACT
+
+
 def exact_sum(x: Column | str) -> Column:
-    """Order-independent decimal sum of non-null values; null when there are none."""
-    return F.sum(_col(x).cast(EXACT_SUM_TYPE))
+    """Order-independent decimal sum of the non-null values below LARGEST_EXACT; null when there are none."""
+    c = _col(x)
+    return F.sum(F.when(_ordinary(c), c).cast(EXACT_SUM_TYPE))
+
+
+def _beyond(c: Column) -> Column:
+    """Sum of the values too large for exact_sum; null when there are none."""
+    return F.sum(F.when(~_ordinary(c), c.cast("double")))
 
 
 def exact_total(x: Column | str) -> Column:
-    """exact_sum as a double."""
-    return exact_sum(x).cast("double")
+    """Sum of all non-null values as a double, exact up to the one conversion for ordinary amounts."""
+    c = _col(x)
+    exact, beyond = exact_sum(c).cast("double"), _beyond(c)
+    return F.when(beyond.isNull(), exact).otherwise(beyond + F.coalesce(exact, F.lit(0.0)))
 
 
 def ratio_to_double(total: Column, n: Column) -> Column:
@@ -42,17 +56,21 @@ def ratio_to_double(total: Column, n: Column) -> Column:
 def exact_mean(x: Column | str) -> Column:
     """Mean of the non-null values: exact decimal sum over the count, rounded once."""
     c = _col(x)
-    return ratio_to_double(exact_sum(c), F.count(c))
+    return F.when(_beyond(c).isNull(), ratio_to_double(exact_sum(c), F.count(c))).otherwise(exact_total(c) / F.count(c))
 
 
 def amount_text(x: Column | str) -> Column:
     """'1,612.50': thousands separators, exactly two decimals, half away from zero.
 
-    The double is first taken at its shortest decimal text (the decimal cast
-    does that), then rounded half up, so 1234567.005 gives 1,234,567.01.
+    The double is taken at its shortest decimal text and rounded once, so
+    1234567.005 gives 1,234,567.01.
     """
-    dec = _col(x).try_cast("decimal(38,10)")
-    return F.format_number(F.round(dec, 2), 2)
+    return F.coalesce(F.format_number(_two_decimals(x), 2), F.format_number(_col(x), 2))
+
+
+def _two_decimals(x: Column | str) -> Column:
+    """A double's shortest decimal text, rounded once to two decimals; null from 1e20 on, where none has a fraction."""
+    return F.round(_col(x).cast("string").try_cast("decimal(38,18)"), 2)
 
 
 @F.pandas_udf(StringType())
@@ -73,8 +91,7 @@ def plain_number_text(values: pd.Series) -> pd.Series:
 
 def rounded_mean_text(x: Column | str) -> Column:
     """A mean rounded half up to two decimals without trailing zeros (80, 66.5)."""
-    dec = F.round(_col(x).try_cast("decimal(38,10)"), 2)
-    text = dec.cast("string")
+    text = _two_decimals(x).cast("string")
     return F.regexp_replace(F.regexp_replace(text, r"(\.\d*?)0+$", "$1"), r"\.$", "")
 
 

@@ -11,7 +11,6 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 200
 
 
 def _assign(points: DataFrame, centres: list[float]) -> DataFrame:
@@ -35,7 +34,7 @@ def pay_band_clusters(position_means: DataFrame, k: int = 4) -> DataFrame:
     seeds = sorted({math.floor((i + 0.5) * n / k) for i in range(k)})
     centres = sorted({r[0] for r in ranked.filter(F.col("_i").isin(seeds)).select("avg_gross_salary").collect()})
     points = points.cache()
-    for _ in range(MAX_ROUNDS):
+    while True:
         means = _assign(points, centres).groupBy("centre").agg(F.avg("avg_gross_salary").alias("m")).collect()
         updated = sorted(r["m"] for r in means)
         if updated == centres:

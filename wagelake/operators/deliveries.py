@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagelake.functions.calendar import valid_period
+from wagelake.functions.numbers import exact_sum, exact_total
 from wagelake.operators.enrich import TYPED_CTES
 from wagelake.operators.typed import amount_sql, token_null_sql
 from wagelake.sources.landing import TEXT_COLUMNS
 
-_AMOUNT = "decimal(38,6)"
 _LINE_FIELDS = ["department", "position", "first_name", "last_name", "start_date"]
 
 
@@ -32,7 +32,7 @@ def monthly_amounts_by_file(salaries: DataFrame, ingest_files: DataFrame) -> Dat
     """
     lines = salaries.filter(F.col("employee_id").isNotNull() & valid_period("year", "month"))
     per_file = lines.groupBy("employee_id", "year", "month", "file_id").agg(
-        F.sum(F.col("gross_salary").cast(_AMOUNT)).alias("amount"))
+        exact_sum("gross_salary").alias("amount"))
     return per_file.join(_file_order(ingest_files), "file_id")
 
 
@@ -146,10 +146,9 @@ def late_salary_lines(salaries: DataFrame, ingest_files: DataFrame) -> DataFrame
     joined = salaries.join(files, "file_id")
     file_year = F.substring_index("file_period", "-", 1).try_cast("int")
     file_month = F.substring_index("file_period", "-", -1).try_cast("int")
-    late = (file_year * 12 + file_month) - (F.col("year") * 12 + F.col("month"))
+    late = (file_year * 12 + file_month) - (F.col("year").cast("bigint") * 12 + F.col("month"))
     return (joined.filter(F.col("month").between(1, 12) & F.col("file_period").isNotNull())
-            .withColumn("months_late", late.cast("int"))
-            .filter(F.col("months_late") > 0)
+            .filter(late > 0).withColumn("months_late", late.try_cast("int"))
             .select("employee_id", "year", "month", "gross_salary", "file_id", "file_period", "received_at",
                     "months_late"))
 
@@ -162,7 +161,7 @@ def file_load_summary(ingest_files: DataFrame, per_table: dict[str, DataFrame])
     """
     stats = None
     for table, lines in per_table.items():
-        total = (F.sum(F.col("gross_salary").cast(_AMOUNT)).cast("double") if table == "salaries"
+        total = (exact_total("gross_salary") if table == "salaries"
                  else F.lit(None).cast("double"))
         part = lines.groupBy("file_id").agg(
             F.count(F.lit(1)).alias("lines"), F.count_if("blank").alias("blank_lines"), total.alias("gross_total"))

@@ -36,12 +36,13 @@ def model_rows(silver: DataFrame) -> DataFrame:
             .withColumn("tenure", F.col("tenure_in_months").cast("double")))
 
 
-def salary_pipeline() -> Pipeline:
+def salary_pipeline(categories: int) -> Pipeline:
+    """The model for columns of up to `categories` different values; trees need a bin for each."""
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep")
                 for c in ("position", "department")]
     assembler = VectorAssembler(inputCols=["position_ix", "department_ix", "is_december", "tenure", "month"],
                                 outputCol="features")
-    trees = GBTRegressor(featuresCol="features", labelCol="label", maxDepth=6, maxIter=40, maxBins=128, seed=7)
+    trees = GBTRegressor(featuresCol="features", labelCol="label", maxDepth=6, maxIter=40, maxBins=max(128, categories + 1), seed=7)
     return Pipeline(stages=indexers + [assembler, trees])
 
 
@@ -50,7 +51,8 @@ def fit_salary_model(silver: DataFrame) -> tuple[PipelineModel, DataFrame, DataF
     rows = model_rows(silver)
     train = rows.filter(F.col("period") < F.lit(HOLDOUT_FROM).cast("date"))
     held = rows.filter(F.year("period") == F.year(F.lit(HOLDOUT_FROM).cast("date")))
-    return salary_pipeline().fit(train), train, held
+    most = train.agg(F.greatest(F.count_distinct("position"), F.count_distinct("department"))).first()[0]
+    return salary_pipeline(most).fit(train), train, held
 
 
 def predictions(model: PipelineModel, rows: DataFrame) -> DataFrame:

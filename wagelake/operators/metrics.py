@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagelake.functions.calendar import period_date
-from wagelake.functions.numbers import exact_mean
+from wagelake.functions.numbers import exact_mean, exact_sum, exact_total
 from wagelake.operators.enrich import SILVER_CTES
 
 
@@ -120,7 +120,7 @@ def salary_by_department_month(silver: DataFrame) -> DataFrame:
     return dated.groupBy("department", "date").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("employee_id").alias("employees"),
-        F.sum(F.col("gross_salary").cast("decimal(38,6)")).cast("double").alias("gross_total"),
+        exact_total("gross_salary").alias("gross_total"),
         exact_mean("gross_salary").alias("avg_gross_salary"),
     )
 
@@ -134,7 +134,7 @@ def running_payroll_by_department(silver: DataFrame) -> DataFrame:
     dated = (silver.filter(F.col("department").isNotNull())
              .withColumn("date", period_date("year", "month")).filter(F.col("date").isNotNull()))
     monthly = dated.groupBy("department", "date").agg(
-        F.coalesce(F.sum(F.col("gross_salary").cast("decimal(38,6)")), F.lit(0).cast("decimal(38,6)")).alias("total"))
+        F.coalesce(exact_sum("gross_salary"), F.lit(0).cast("decimal(38,6)")).alias("total"))
     upto = Window.partitionBy("department").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy("department")
     grand = F.sum("total").over(whole)
@@ -150,7 +150,7 @@ def location_payroll_totals(silver: DataFrame) -> DataFrame:
     """Yearly payroll per location: total gross, distinct employees, lines."""
     rows = silver.filter(F.col("location").isNotNull() & period_date("year", "month").isNotNull())
     return rows.groupBy("location", "year").agg(
-        F.sum(F.col("gross_salary").cast("decimal(38,6)")).cast("double").alias("gross_total"),
+        exact_total("gross_salary").alias("gross_total"),
         F.count_distinct("employee_id").alias("employees"),
         F.count(F.lit(1)).alias("lines"),
     )

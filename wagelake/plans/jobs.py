@@ -7,6 +7,7 @@ are validation findings (a few rows per table) and row counts.
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from wagelake.sources import sinks
 from wagelake.sources.landing import TABLES
 from wagelake.session import checkpoint_dir
 
+log = logging.getLogger(__name__)
+
 MODES = ("extract", "transform", "report", "full")
 
 _LINES = {"departments": typed.department_lines, "employees": typed.employee_lines,
@@ -81,15 +84,15 @@ def quarantine_salaries(spark: SparkSession, raw: dict[str, DataFrame], lake_roo
     return valid.unionByName(rejected)
 
 
-def staging_table_load(spark: SparkSession, raw: dict[str, DataFrame], as_of: date = DEFAULT_AS_OF,
+def staging_table_load(spark: SparkSession, raw: dict[str, DataFrame], lake_root: str, as_of: date = DEFAULT_AS_OF,
                        schema: str = "stg") -> DataFrame:
-    """Replace catalog tables stg.<table> with each delivered table that passes validation."""
+    """Replace catalog tables stg.<table>, kept under the lake, with each delivered table that passes validation."""
     verdicts, _ = validate(raw, as_of)
     out = []
     for t in TABLES:
         passed = verdicts[t]["passed"]
         if passed:
-            sinks.replace_catalog_table(_TYPED[t](raw[t]), schema, t)
+            sinks.replace_catalog_table(_TYPED[t](raw[t]), schema, t, sinks.layer_path(lake_root, schema, t))
         out.append((t, passed, passed, verdicts[t]["rows"] if passed else 0))
     return spark.createDataFrame(out, "table_name string, passed boolean, loaded boolean, rows bigint")
 
@@ -184,6 +187,7 @@ def lake_run(spark: SparkSession, raw: dict[str, DataFrame], lake_root: str, mod
                 continue
             steps.append((current, "done"))
     except Exception:
+        log.exception("lake job %s failed", current)
         # A job that raised is reported as failed and the jobs after it are skipped.
         steps.append((current, "failed"))
         done = {job for job, _ in steps}

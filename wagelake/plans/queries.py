@@ -272,8 +272,8 @@ def future_salary_years(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def reference_key_check(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Conditions that would stop the orphan checks (none on well-formed tables)."""
-    lake = Lake(spark, landing_dir)
-    return quality.reference_key_findings(spark, lake.typed_salaries(), lake.typed_employees())
+    salaries, employees = (spark.read.parquet(landing.landing_path(landing_dir, t)) for t in ("salaries", "employees"))
+    return quality.reference_key_findings(spark, salaries, employees)
 
 
 def orphan_salaries(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -485,7 +485,7 @@ def bronze_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def staging_table_load(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Replace catalog tables stg.<table> with each passing delivered table."""
-    return jobs.staging_table_load(spark, landing.read_all(spark, landing_dir))
+    return jobs.staging_table_load(spark, landing.read_all(spark, landing_dir), lake_root(spark))
 
 
 def silver_enrich(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -44,6 +44,11 @@ def committed_versions(spark: SparkSession, state_root: str) -> list[int]:
     return sorted(found)
 
 
+def _landed(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Listed files that have lines; one whose lines have yet to land is merged once they do."""
+    return files.select("file_id", "received_at").join(lines.select("file_id").distinct(), "file_id", "left_semi")
+
+
 def _advance(spark: SparkSession, state_root: str, target_files: DataFrame, files_per_run: int | None,
              fold) -> int | None:
     """Merge the next unprocessed files with `fold(previous_rows, batch_files)`; return the version."""
@@ -81,7 +86,7 @@ def update_monthly_pay(spark: SparkSession, salaries: DataFrame, ingest_files: D
 
     files_per_run merges at most that many files per committed version.
     """
-    files = ingest_files.filter(F.col("target") == "salaries").select("file_id", "received_at")
+    files = _landed(ingest_files.filter(F.col("target") == "salaries"), salaries)
 
     def fold(previous, batch_files):
         batch = deliveries.pay_state(deliveries.monthly_amounts_by_file(salaries, batch_files))
@@ -97,7 +102,7 @@ def update_monthly_pay(spark: SparkSession, salaries: DataFrame, ingest_files: D
 def update_employee_current(spark: SparkSession, employees: DataFrame, ingest_files: DataFrame, state_root: str,
                             files_per_run: int | None = None) -> DataFrame:
     """Merge unprocessed employee files into the current employee table; return it."""
-    files = ingest_files.filter(F.col("target") == "employees").select("file_id", "received_at")
+    files = _landed(ingest_files.filter(F.col("target") == "employees"), employees)
 
     def fold(previous, batch_files):
         batch = deliveries.employee_current_state(deliveries.employee_file_lines(employees, batch_files))

@@ -50,8 +50,8 @@ def read_text_report(spark, path: str) -> list[str]:
     return [r["value"] for r in spark.read.option("lineSep", "\n").text(path).collect()]
 
 
-def replace_catalog_table(df: DataFrame, schema: str, name: str) -> None:
-    """Replace schema.name in the session catalog, creating the schema if missing."""
+def replace_catalog_table(df: DataFrame, schema: str, name: str, path: str) -> None:
+    """Replace schema.name, whose rows lie at path, so that any session can replace or register it again."""
     spark = df.sparkSession
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema}")
-    df.write.mode("overwrite").saveAsTable(f"{schema}.{name}")
+    df.write.mode("overwrite").option("path", path).saveAsTable(f"{schema}.{name}")

@@ -27,11 +27,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from wagelake import DEFAULT_AS_OF
 from wagelake.functions.calendar import day_month_year, period_date, tenure_in_months
-from wagelake.functions.numbers import ratio_to_double
+from wagelake.functions.numbers import exact_sum, ratio_to_double
 from wagelake.operators import quality, typed
 from wagelake.session import checkpoint_dir
 from wagelake.sources.landing import TEXT_COLUMNS
@@ -68,7 +69,9 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All rows written by micro-batches under path (empty when none yet)."""
     try:
         return spark.read.schema(schema + ", batch_id bigint").parquet(path)
-    except Exception:
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema + ", batch_id bigint")
 
 
@@ -153,7 +156,7 @@ def track_monthly_trend(spark: SparkSession, landing_folder: str, employees: Dat
     enriched = _enriched_stream(lines, employees, departments, as_of)
     dated = enriched.withColumn("date", period_date("year", "month")).filter(F.col("date").isNotNull())
     _stateful_changes(dated, ["date"],
-                      [F.sum(F.col("gross_salary").cast(_AMOUNT)).alias("total"),
+                      [exact_sum("gross_salary").alias("total"),
                        F.count("gross_salary").alias("n")],
                       os.path.join(out_root, "trend_changes"), os.path.join(out_root, "_checkpoint_trend"))
 
@@ -173,7 +176,7 @@ def track_department_pay(spark: SparkSession, landing_folder: str, employees: Da
     dated = (enriched.withColumn("date", period_date("year", "month"))
              .filter(F.col("date").isNotNull() & F.col("department").isNotNull()))
     _stateful_changes(dated, ["department", "date", "employee_id"],
-                      [F.count(F.lit(1)).alias("lines"), F.sum(F.col("gross_salary").cast(_AMOUNT)).alias("total"),
+                      [F.count(F.lit(1)).alias("lines"), exact_sum("gross_salary").alias("total"),
                        F.count("gross_salary").alias("n")],
                       os.path.join(out_root, "department_pay_changes"), os.path.join(out_root, "_checkpoint_dept"))
 
