@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagelake.llm.packing import batch_bytes, sized
@@ -89,16 +89,27 @@ def text_scores(model: LanguageModel, data: np.ndarray, cuts: np.ndarray) -> np.
     return out / DEPENDENCE
 
 
-def _evidence(value: Column, languages: list[str], right: float) -> Column:
-    """Log-probability of a named language given each true one; no evidence if it is missing or not known."""
-    other = (1 - right) / max(1, len(languages) - 1)
-    return F.when(value.isin(*languages), F.transform(F.array(*map(F.lit, languages)), lambda x: F.log(F.when(x == value, right).otherwise(other)))
-                  ).otherwise(F.array_repeat(F.lit(0.0), len(languages)))
+def _named(values: list[str | None], languages: list[str], right: float) -> np.ndarray:
+    """Log-probability of each named language given each true one; a missing or unknown name is no evidence."""
+    out = np.zeros((len(values), len(languages)))
+    for i, value in enumerate(values):
+        if value in languages[:-1]:
+            out[i] = np.log((1 - right) / max(1, len(languages) - 1))
+            out[i, languages.index(value)] = np.log(right)
+    return out
 
 
-def _softmax(scores: Column) -> Column:
-    powers = F.transform(scores, lambda x: F.exp(x - F.array_max(scores)))
-    return F.transform(powers, lambda x: x / F.aggregate(powers, F.lit(0.0), lambda a, b: a + b))
+def _softmax(scores: np.ndarray) -> np.ndarray:
+    powers = np.exp(scores - scores.max(axis=1, keepdims=True))
+    return powers / powers.sum(axis=1, keepdims=True)
+
+
+def _matrix(lists: pa.Array, width: int) -> np.ndarray:
+    return np.asarray(lists.flatten()).reshape(-1, width)
+
+
+def _lists(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(matrix) + 1) * matrix.shape[1], pa.int32()), pa.array(matrix.ravel()))
 
 
 def identify(rows: DataFrame, model: LanguageModel, markup: bool = False) -> DataFrame:
@@ -122,19 +133,17 @@ def identify(rows: DataFrame, model: LanguageModel, markup: bool = False) -> Dat
                 texts = pa.array([HIDDEN.sub(" ", t or "") for t in texts.to_pylist()], pa.string())
             data, cuts = batch_bytes(texts)
             scores = text_scores(shared.value, data, cuts)
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(scores) + 1) * len(names), pa.int32()), pa.array(scores.ravel()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), batch.column(3), lists], ["id", "host", "declared", "scores"])
+            hosts = batch.column(2).to_pylist()
+            said = [re.split("[-_]", d or "")[0].lower() for d in batch.column(3).to_pylist()]
+            suffixes = [SUFFIX_LANGUAGE.get(h.rpartition(".")[2]) for h in hosts]
+            fused = scores + _named(said, names, DECLARED_RIGHT) + _named(suffixes, names, SUFFIX_RIGHT)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), _lists(scores), _lists(fused), _lists(_softmax(scores))],
+                                             ["id", "host", "scores", "fused", "p"])
 
-    suffix = F.substring_index("host", ".", -1)
-    language = F.create_map(*[F.lit(x) for pair in SUFFIX_LANGUAGE.items() for x in pair])
-    scored = (rows.select(F.col("id").cast("long").alias("id"), "text", F.coalesce("host", F.lit("")).alias("host"), "declared")
-              .mapInArrow(judge, "id bigint, host string, declared string, scores array<double>"))
-    said = F.lower(F.substring_index(F.regexp_replace("declared", "_", "-"), "-", 1))
-    fused = F.zip_with(F.zip_with("scores", _evidence(said, names[:-1] or [""], DECLARED_RIGHT), lambda a, b: a + F.coalesce(b, F.lit(np.log(0.05)))),
-                       _evidence(F.element_at(language, suffix), names[:-1] or [""], SUFFIX_RIGHT),
-                       lambda a, b: a + F.coalesce(b, F.lit(np.log(0.05))))
-    own = scored.select("id", "host", "scores", fused.alias("fused"), _softmax(F.col("scores")).alias("p")).checkpoint()
+    own = (rows.select(F.col("id").cast("long").alias("id"), "text", F.coalesce("host", F.lit("")).alias("host"), "declared")
+           .mapInArrow(judge, "id bigint, host string, scores array<double>, fused array<double>, p array<double>").checkpoint())
 
+    suffix = F.substring_index("host", ".", -1)
     sums = lambda level: [F.sum(F.get("p" if level == 0 else "s", i)).alias(f"s{i}") for i in range(len(names))]
     packed = F.array(*[f"s{i}" for i in range(len(names))])
     hosts = own.groupBy("host").agg(*sums(0)).select("host", F.substring_index("host", ".", -2).alias("domain"), suffix.alias("suffix"), packed.alias("s"))
@@ -144,22 +153,21 @@ def identify(rows: DataFrame, model: LanguageModel, markup: bool = False) -> Dat
     levels = (hosts.join(domains, "domain").join(suffixes, "suffix").join(F.broadcast(everything))  # a single row
               .select(F.col("host").alias("_host"), "s", "domain_s", "suffix_s", "all_s"))
 
-    def smoothed(counts: str, above: Column) -> Column:
-        rest = F.zip_with(counts, "p", lambda a, b: F.greatest(a - b, F.lit(0.0)))
-        total = F.aggregate(rest, F.lit(0.0), lambda a, b: a + b)
-        return F.zip_with(rest, above, lambda a, b: (a + PRIOR_PAGES * b) / (total + PRIOR_PAGES))
-
-    judged = own.join(sized(levels), F.col("host") == F.col("_host"))
-    prior = F.array_repeat(F.lit(1.0 / len(names)), len(names))
-    for level in ("all_s", "suffix_s", "domain_s", "s"):
-        judged = judged.withColumn("prior", smoothed(level, prior))
-        prior = F.col("prior")
-    final = judged.select("id", "scores", _softmax(F.zip_with("fused", F.transform("prior", lambda x: F.log(x)), lambda a, b: a + b)).alias("p"))
-    listed = F.array(*map(F.lit, names))
-    best = lambda values: F.element_at(listed, F.array_position(values, F.array_max(values)).cast("int"))
-    no_text = F.array_max("scores") == 0
-    return final.select("id", best(F.col("p")).alias("language"), F.array_max("p").alias("probability"),
-                        F.when(no_text, UNKNOWN).otherwise(best(F.col("scores"))).alias("text_language"))
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add the prior, from all pages down to the host, without the page itself."""
+        for batch in batches:
+            scores, fused, p, *levels = (_matrix(c, len(names)) for c in batch.columns[1:])
+            prior = np.full(p.shape, 1 / len(names))
+            for sums in levels:
+                rest = np.maximum(sums - p, 0)
+                prior = (rest + PRIOR_PAGES * prior) / (rest.sum(axis=1, keepdims=True) + PRIOR_PAGES)
+            final = _softmax(fused + np.log(prior))
+            best, by_text = final.argmax(axis=1), np.where((scores == 0).all(axis=1), len(names) - 1, scores.argmax(axis=1))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([names[i] for i in best], pa.string()), pa.array(final.max(axis=1)),
+                                              pa.array([names[i] for i in by_text], pa.string())], ["id", "language", "probability", "text_language"])
+
+    judged = own.join(sized(levels), F.col("host") == F.col("_host")).select("id", "scores", "fused", "p", "all_s", "suffix_s", "domain_s", "s")
+    return judged.mapInArrow(decide, "id bigint, language string, probability double, text_language string")
 
 
 def identify_pages(pages: DataFrame, model: LanguageModel) -> DataFrame:
