@@ -26,7 +26,8 @@ LEAST_PROBABILITY = 0.5
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """docs but for those in the first column of ids; documents without an id stay."""
-    ids = ids.select(F.col(ids.columns[0]).alias("_id")).distinct()
+    checkpoint_dir(docs.sparkSession)
+    ids = ids.select(F.col(ids.columns[0]).alias("_id")).distinct().checkpoint()  # measured, then joined
     return docs.join(sized(ids), F.col("doc_id") == F.col("_id"), "left_anti")
 
 
