@@ -37,8 +37,8 @@ def build_session(app_name: str = "wagelake", master: str | None = None,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster (spark.checkpoint.dir).
 
-    Only when the session names none, as in a local test session, a fresh
-    private folder is made and registered.
+    Only in a local session that names none, as in tests, a fresh private
+    folder is made and registered; on a cluster, executors could not share it.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
@@ -46,6 +46,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
         return current
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="wagelake-checkpoints-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
