@@ -29,16 +29,26 @@ def exact_sum(x: Column | str) -> Column:
     return F.sum(F.when(_ordinary(c), c).cast(EXACT_SUM_TYPE))
 
 
-def _beyond(c: Column) -> Column:
+def beyond_sum(x: Column | str) -> Column:
     """Sum of the values too large for exact_sum; null when there are none."""
+    c = _col(x)
     return F.sum(F.when(~_ordinary(c), c.cast("double")))
 
 
+def total_of_sums(exact: Column, beyond: Column) -> Column:
+    """An exact_sum and a beyond_sum together, as a double."""
+    total = exact.cast("double")
+    return F.when(beyond.isNull(), total).otherwise(beyond + F.coalesce(total, F.lit(0.0)))
+
+
+def mean_of_sums(exact: Column, beyond: Column, n: Column) -> Column:
+    """Mean of n values from their exact_sum and beyond_sum, rounded once."""
+    return F.when(beyond.isNull(), ratio_to_double(exact, n)).otherwise(total_of_sums(exact, beyond) / n)
+
+
 def exact_total(x: Column | str) -> Column:
     """Sum of all non-null values as a double, exact up to the one conversion for ordinary amounts."""
-    c = _col(x)
-    exact, beyond = exact_sum(c).cast("double"), _beyond(c)
-    return F.when(beyond.isNull(), exact).otherwise(beyond + F.coalesce(exact, F.lit(0.0)))
+    return total_of_sums(exact_sum(x), beyond_sum(x))
 
 
 def ratio_to_double(total: Column, n: Column) -> Column:
@@ -55,8 +65,7 @@ def ratio_to_double(total: Column, n: Column) -> Column:
 
 def exact_mean(x: Column | str) -> Column:
     """Mean of the non-null values: exact decimal sum over the count, rounded once."""
-    c = _col(x)
-    return F.when(_beyond(c).isNull(), ratio_to_double(exact_sum(c), F.count(c))).otherwise(exact_total(c) / F.count(c))
+    return mean_of_sums(exact_sum(x), beyond_sum(x), F.count(_col(x)))
 
 
 def amount_text(x: Column | str) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wagelake import DEFAULT_AS_OF
 from wagelake.functions.calendar import day_month_year, tenure_in_months
+from wagelake.functions.numbers import beyond_sum, exact_sum
 from wagelake.operators.joins import keyed_join
 from wagelake.operators.typed import TYPED_DEPARTMENTS_SQL, TYPED_EMPLOYEES_SQL, TYPED_SALARIES_SQL
 
@@ -54,6 +55,32 @@ def silver_salaries(salaries: DataFrame, employees: DataFrame, departments: Data
     return enriched.select(*SILVER_SALARY_COLUMNS)
 
 
+def summed_pay(rows: DataFrame, *keys: str) -> DataFrame:
+    """Salary lines summed per key: lines, amounts (non-null ones), exact_pay and beyond_pay.
+
+    Sums of these columns give the same totals and means as the lines themselves.
+    """
+    return rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("lines"), F.count("gross_salary").alias("amounts"),
+        exact_sum("gross_salary").alias("exact_pay"), beyond_sum("gross_salary").alias("beyond_pay"))
+
+
+def silver_pay(salaries: DataFrame, employees: DataFrame, departments: DataFrame,
+               as_of: date = DEFAULT_AS_OF, monthly: bool = True) -> DataFrame:
+    """The rows of silver_salaries with each employee's lines summed, by month if `monthly`.
+
+    Summing comes before the joins, so an id that holds a large share of the
+    lines brings one row a month to them, and adaptive execution can plan
+    them by their real size.
+    """
+    pay = summed_pay(salaries, "employee_id", *(["year", "month"] if monthly else []))
+    people = silver_employees(employees, as_of).select(
+        F.col("employee_id").alias("_id"), "department", "position", "tenure_in_months")
+    with_people = pay.join(people, F.col("employee_id").eqNullSafe(F.col("_id")), "left").drop("_id")
+    return keyed_join(with_people, departments.select("department", "location"), ["department"], "left",
+                      broadcast_right=True)
+
+
 def tenure_sql(start: str, as_of: date) -> str:
     end = f"DATE '{as_of.isoformat()}'"
     m = f"((year({end}) - year({start})) * 12 + month({end}) - month({start}))"

@@ -5,21 +5,44 @@ exact decimal mean, so results do not depend on partitioning or row order.
 Rankings break ties by the key in code-point order.  The ranked tables are
 aggregates (one row per department, location or position), so ranking them
 in one window is cheap.
+
+Every metric takes the silver salary rows, or those of silver_pay, which
+carry sums of lines; the former are summed here first.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagelake.functions.calendar import period_date
-from wagelake.functions.numbers import exact_mean, exact_sum, exact_total
-from wagelake.operators.enrich import SILVER_CTES
+from wagelake.functions.numbers import mean_of_sums, total_of_sums
+from wagelake.operators.enrich import SILVER_CTES, summed_pay
+
+PAY_KEYS = ["employee_id", "year", "month", "department", "position", "tenure_in_months", "location"]
+
+
+def pay_rows(silver: DataFrame) -> DataFrame:
+    """Silver rows with lines summed that differ in amount and file only; rows of sums stay as they are."""
+    return silver if "exact_pay" in silver.columns else summed_pay(silver, *PAY_KEYS)
+
+
+def _mean_pay() -> Column:
+    return mean_of_sums(F.sum("exact_pay"), F.sum("beyond_pay"), F.sum("amounts"))
+
+
+def _mean_tenure() -> Column:
+    known = F.when(F.col("tenure_in_months").isNotNull(), F.col("lines"))
+    return F.sum(F.col("tenure_in_months") * F.col("lines")).cast("double") / F.sum(known)
+
+
+def _total_pay() -> Column:
+    return total_of_sums(F.sum("exact_pay"), F.sum("beyond_pay"))
 
 
 def _mean_salary_by(silver: DataFrame, key: str) -> DataFrame:
-    return (silver.filter(F.col(key).isNotNull())
-            .groupBy(key).agg(exact_mean("gross_salary").alias("avg_gross_salary")))
+    return (pay_rows(silver).filter(F.col(key).isNotNull())
+            .groupBy(key).agg(_mean_pay().alias("avg_gross_salary")))
 
 
 def avg_salary_by_department(silver: DataFrame) -> DataFrame:
@@ -34,20 +57,20 @@ def avg_salary_by_position(silver: DataFrame) -> DataFrame:
 
 def headcount_by_location(silver: DataFrame) -> DataFrame:
     """location, num_employees: distinct paid employee ids per location."""
-    return (silver.filter(F.col("location").isNotNull())
+    return (pay_rows(silver).filter(F.col("location").isNotNull())
             .groupBy("location").agg(F.count_distinct("employee_id").alias("num_employees")))
 
 
 def avg_tenure_by_department(silver: DataFrame) -> DataFrame:
     """department, tenure_in_months: mean tenure weighted by salary rows."""
-    return (silver.filter(F.col("department").isNotNull())
-            .groupBy("department").agg(F.avg("tenure_in_months").alias("tenure_in_months")))
+    return (pay_rows(silver).filter(F.col("department").isNotNull())
+            .groupBy("department").agg(_mean_tenure().alias("tenure_in_months")))
 
 
 def monthly_salary_trend(silver: DataFrame) -> DataFrame:
     """date, avg_gross_salary per pay month; rows without a valid period are left out."""
-    dated = silver.withColumn("date", period_date("year", "month")).filter(F.col("date").isNotNull())
-    return dated.groupBy("date").agg(exact_mean("gross_salary").alias("avg_gross_salary"))
+    dated = pay_rows(silver).withColumn("date", period_date("year", "month")).filter(F.col("date").isNotNull())
+    return dated.groupBy("date").agg(_mean_pay().alias("avg_gross_salary"))
 
 
 def _ranked(df: DataFrame, order: list) -> DataFrame:
@@ -81,9 +104,9 @@ def longest_tenure_department(silver: DataFrame) -> DataFrame:
 
 def avg_salary_with_total(silver: DataFrame) -> DataFrame:
     """Mean salary per department plus a grand-total row (a mean of lines)."""
-    rows = silver.filter(F.col("department").isNotNull())
+    rows = pay_rows(silver).filter(F.col("department").isNotNull())
     out = rows.rollup("department").agg(
-        exact_mean("gross_salary").alias("avg_gross_salary"),
+        _mean_pay().alias("avg_gross_salary"),
         (F.grouping("department") == 1).alias("is_total"),
     )
     return out.select("department", "avg_gross_salary", "is_total")
@@ -91,7 +114,7 @@ def avg_salary_with_total(silver: DataFrame) -> DataFrame:
 
 def headcount_with_total(silver: DataFrame) -> DataFrame:
     """Distinct paid employees per location plus an overall distinct total row."""
-    rows = silver.filter(F.col("location").isNotNull())
+    rows = pay_rows(silver).filter(F.col("location").isNotNull())
     out = rows.rollup("location").agg(
         F.count_distinct("employee_id").alias("num_employees"),
         (F.grouping("location") == 1).alias("is_total"),
@@ -115,13 +138,13 @@ def top_tenure_with_total(silver: DataFrame) -> DataFrame:
 
 def salary_by_department_month(silver: DataFrame) -> DataFrame:
     """Payroll per department and pay month: lines, distinct employees, total, exact mean."""
-    dated = (silver.filter(F.col("department").isNotNull())
+    dated = (pay_rows(silver).filter(F.col("department").isNotNull())
              .withColumn("date", period_date("year", "month")).filter(F.col("date").isNotNull()))
     return dated.groupBy("department", "date").agg(
-        F.count(F.lit(1)).alias("lines"),
+        F.sum("lines").alias("lines"),
         F.count_distinct("employee_id").alias("employees"),
-        exact_total("gross_salary").alias("gross_total"),
-        exact_mean("gross_salary").alias("avg_gross_salary"),
+        _total_pay().alias("gross_total"),
+        _mean_pay().alias("avg_gross_salary"),
     )
 
 
@@ -131,10 +154,10 @@ def running_payroll_by_department(silver: DataFrame) -> DataFrame:
     Totals stay decimal until the end so the running sum is exact; the
     window holds one department's months, never its salary lines.
     """
-    dated = (silver.filter(F.col("department").isNotNull())
+    dated = (pay_rows(silver).filter(F.col("department").isNotNull())
              .withColumn("date", period_date("year", "month")).filter(F.col("date").isNotNull()))
     monthly = dated.groupBy("department", "date").agg(
-        F.coalesce(exact_sum("gross_salary"), F.lit(0).cast("decimal(38,6)")).alias("total"))
+        F.coalesce(F.sum("exact_pay"), F.lit(0).cast("decimal(38,6)")).alias("total"))
     upto = Window.partitionBy("department").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy("department")
     grand = F.sum("total").over(whole)
@@ -148,24 +171,25 @@ def running_payroll_by_department(silver: DataFrame) -> DataFrame:
 
 def location_payroll_totals(silver: DataFrame) -> DataFrame:
     """Yearly payroll per location: total gross, distinct employees, lines."""
-    rows = silver.filter(F.col("location").isNotNull() & period_date("year", "month").isNotNull())
+    rows = pay_rows(silver).filter(F.col("location").isNotNull() & period_date("year", "month").isNotNull())
     return rows.groupBy("location", "year").agg(
-        exact_total("gross_salary").alias("gross_total"),
+        _total_pay().alias("gross_total"),
         F.count_distinct("employee_id").alias("employees"),
-        F.count(F.lit(1)).alias("lines"),
+        F.sum("lines").alias("lines"),
     )
 
 
 def position_pay_rank(silver: DataFrame) -> DataFrame:
     """Positions ranked by mean salary within each department (dense rank)."""
-    rows = silver.filter(F.col("department").isNotNull() & F.col("position").isNotNull())
-    means = rows.groupBy("department", "position").agg(exact_mean("gross_salary").alias("avg_gross_salary"))
+    rows = pay_rows(silver).filter(F.col("department").isNotNull() & F.col("position").isNotNull())
+    means = rows.groupBy("department", "position").agg(_mean_pay().alias("avg_gross_salary"))
     w = Window.partitionBy("department").orderBy(F.desc_nulls_last("avg_gross_salary"))
     return means.withColumn("pay_rank", F.dense_rank().over(w).cast("int"))
 
 
 def dashboard_series(silver: DataFrame) -> DataFrame:
     """The four dashboard series as (series, rank, label, value) rows."""
+    silver = pay_rows(silver)
     by_dept = departments_by_salary(silver).select(
         F.lit("departments_by_salary").alias("series"), "rank",
         F.col("department").alias("label"), F.col("avg_gross_salary").alias("value"))

@@ -110,28 +110,28 @@ def silver_enrich(typed_tables: dict[str, DataFrame], lake_root: str, as_of: dat
 
 
 def _materialised(df: DataFrame) -> DataFrame:
-    """Cut lineage of a small result so writing and returning it do not recompute it."""
+    """Store a result that several steps read, so that none of them computes it again."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint()
 
 
 def gold_summary_report(silver: DataFrame, lake_root: str) -> DataFrame:
     """Write gold/summary_report.csv; return its (line_no, line) rows."""
-    lines = _materialised(reports.summary_report_lines(silver))
+    lines = _materialised(reports.summary_report_lines(_materialised(metrics.pay_rows(silver))))
     sinks.write_text_report(lines, sinks.layer_path(lake_root, "gold", "summary_report.csv"))
     return lines
 
 
 def gold_totals_report(silver: DataFrame, lake_root: str) -> DataFrame:
     """Write gold/summary_report_based_on_datamodel.csv; return its (line_no, line) rows."""
-    lines = _materialised(reports.totals_report_lines(silver))
+    lines = _materialised(reports.totals_report_lines(_materialised(metrics.pay_rows(silver))))
     sinks.write_text_report(lines, sinks.layer_path(lake_root, "gold", "summary_report_based_on_datamodel.csv"))
     return lines
 
 
 def dashboard_datasets(silver: DataFrame, lake_root: str) -> DataFrame:
     """Write each dashboard series to gold/dashboard/<series>; return all series rows."""
-    series = _materialised(metrics.dashboard_series(silver))
+    series = _materialised(metrics.dashboard_series(_materialised(metrics.pay_rows(silver))))
     for name in ("departments_by_salary", "locations_by_headcount", "monthly_trend", "top_positions"):
         sinks.write_table(series.filter(F.col("series") == name), sinks.layer_path(lake_root, "gold", "dashboard", name))
     return series

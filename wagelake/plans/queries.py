@@ -66,87 +66,92 @@ class Lake:
         return enrich.silver_salaries(self.typed_salaries(), self.typed_employees(),
                                       self.typed_departments(), self.as_of)
 
+    def pay(self, monthly: bool = False) -> DataFrame:
+        """The silver rows with each employee's lines summed, by month if asked."""
+        return enrich.silver_pay(self.typed_salaries(), self.typed_employees(), self.typed_departments(),
+                                 self.as_of, monthly)
+
 
 # --- gold metrics over silver rows -------------------------------------------
 
 def avg_salary_by_department(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Mean gross monthly salary per department."""
-    return metrics.avg_salary_by_department(Lake(spark, landing_dir).silver())
+    return metrics.avg_salary_by_department(Lake(spark, landing_dir).pay())
 
 
 def avg_salary_by_position(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Mean gross monthly salary per position title."""
-    return metrics.avg_salary_by_position(Lake(spark, landing_dir).silver())
+    return metrics.avg_salary_by_position(Lake(spark, landing_dir).pay())
 
 
 def headcount_by_location(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Distinct paid employees per location."""
-    return metrics.headcount_by_location(Lake(spark, landing_dir).silver())
+    return metrics.headcount_by_location(Lake(spark, landing_dir).pay())
 
 
 def avg_tenure_by_department(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Mean tenure per department, weighted by salary lines."""
-    return metrics.avg_tenure_by_department(Lake(spark, landing_dir).silver())
+    return metrics.avg_tenure_by_department(Lake(spark, landing_dir).pay())
 
 
 def monthly_salary_trend(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Mean gross salary per pay month."""
-    return metrics.monthly_salary_trend(Lake(spark, landing_dir).silver())
+    return metrics.monthly_salary_trend(Lake(spark, landing_dir).pay(monthly=True))
 
 
 def departments_by_salary(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Departments ranked by mean salary, highest first."""
-    return metrics.departments_by_salary(Lake(spark, landing_dir).silver())
+    return metrics.departments_by_salary(Lake(spark, landing_dir).pay())
 
 
 def locations_by_headcount(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Locations ranked by paid headcount, lowest first."""
-    return metrics.locations_by_headcount(Lake(spark, landing_dir).silver())
+    return metrics.locations_by_headcount(Lake(spark, landing_dir).pay())
 
 
 def top_paid_positions(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The three best-paid positions."""
-    return metrics.top_paid_positions(Lake(spark, landing_dir).silver())
+    return metrics.top_paid_positions(Lake(spark, landing_dir).pay())
 
 
 def longest_tenure_department(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The department with the longest mean tenure."""
-    return metrics.longest_tenure_department(Lake(spark, landing_dir).silver())
+    return metrics.longest_tenure_department(Lake(spark, landing_dir).pay())
 
 
 def avg_salary_with_total(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Mean salary per department plus a grand total."""
-    return metrics.avg_salary_with_total(Lake(spark, landing_dir).silver())
+    return metrics.avg_salary_with_total(Lake(spark, landing_dir).pay())
 
 
 def headcount_with_total(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Paid headcount per location plus the overall distinct total."""
-    return metrics.headcount_with_total(Lake(spark, landing_dir).silver())
+    return metrics.headcount_with_total(Lake(spark, landing_dir).pay())
 
 
 def top_tenure_with_total(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Longest-tenure department plus a total over that department."""
-    return metrics.top_tenure_with_total(Lake(spark, landing_dir).silver())
+    return metrics.top_tenure_with_total(Lake(spark, landing_dir).pay())
 
 
 def salary_by_department_month(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Payroll per department and month."""
-    return metrics.salary_by_department_month(Lake(spark, landing_dir).silver())
+    return metrics.salary_by_department_month(Lake(spark, landing_dir).pay(monthly=True))
 
 
 def running_payroll_by_department(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Cumulative monthly payroll per department."""
-    return metrics.running_payroll_by_department(Lake(spark, landing_dir).silver())
+    return metrics.running_payroll_by_department(Lake(spark, landing_dir).pay(monthly=True))
 
 
 def location_payroll_totals(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Yearly payroll per location."""
-    return metrics.location_payroll_totals(Lake(spark, landing_dir).silver())
+    return metrics.location_payroll_totals(Lake(spark, landing_dir).pay(monthly=True))
 
 
 def position_pay_rank(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Positions ranked by mean pay within each department."""
-    return metrics.position_pay_rank(Lake(spark, landing_dir).silver())
+    return metrics.position_pay_rank(Lake(spark, landing_dir).pay())
 
 
 # --- typing -------------------------------------------------------------------
@@ -452,7 +457,7 @@ def approx_distinct_employees_by_month(spark: SparkSession, landing_dir: str) ->
 
 def pay_band_clusters(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Positions grouped into four pay bands."""
-    return bands.pay_band_clusters(metrics.avg_salary_by_position(Lake(spark, landing_dir).silver()), k=4)
+    return bands.pay_band_clusters(metrics.avg_salary_by_position(Lake(spark, landing_dir).pay()), k=4)
 
 
 def salary_estimate_model(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -496,17 +501,17 @@ def silver_enrich(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def gold_summary_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Write the three-section summary report; return its lines."""
-    return jobs.gold_summary_report(Lake(spark, landing_dir).silver(), lake_root(spark))
+    return jobs.gold_summary_report(Lake(spark, landing_dir).pay(), lake_root(spark))
 
 
 def gold_totals_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Write the totals report; return its lines."""
-    return jobs.gold_totals_report(Lake(spark, landing_dir).silver(), lake_root(spark))
+    return jobs.gold_totals_report(Lake(spark, landing_dir).pay(), lake_root(spark))
 
 
 def dashboard_datasets(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Write the four dashboard series; return their rows."""
-    return jobs.dashboard_datasets(Lake(spark, landing_dir).silver(), lake_root(spark))
+    return jobs.dashboard_datasets(Lake(spark, landing_dir).pay(monthly=True), lake_root(spark))
 
 
 def lake_run(spark: SparkSession, landing_dir: str) -> DataFrame:
