@@ -19,12 +19,14 @@ from wagelake.functions.calendar import period_date
 from wagelake.functions.numbers import mean_of_sums, total_of_sums
 from wagelake.operators.enrich import SILVER_CTES, summed_pay
 
-PAY_KEYS = ["employee_id", "year", "month", "department", "position", "tenure_in_months", "location"]
+PAY_KEYS = ["employee_id", "department", "position", "tenure_in_months", "location"]
 
 
-def pay_rows(silver: DataFrame) -> DataFrame:
-    """Silver rows with lines summed that differ in amount and file only; rows of sums stay as they are."""
-    return silver if "exact_pay" in silver.columns else summed_pay(silver, *PAY_KEYS)
+def pay_rows(silver: DataFrame, monthly: bool = False) -> DataFrame:
+    """Silver rows summed per employee, by month if `monthly`; rows of sums stay as they are."""
+    if "exact_pay" in silver.columns:
+        return silver
+    return summed_pay(silver, *PAY_KEYS, *(["year", "month"] if monthly else []))
 
 
 def _mean_pay() -> Column:
@@ -69,7 +71,7 @@ def avg_tenure_by_department(silver: DataFrame) -> DataFrame:
 
 def monthly_salary_trend(silver: DataFrame) -> DataFrame:
     """date, avg_gross_salary per pay month; rows without a valid period are left out."""
-    dated = pay_rows(silver).withColumn("date", period_date("year", "month")).filter(F.col("date").isNotNull())
+    dated = pay_rows(silver, monthly=True).withColumn("date", period_date("year", "month")).filter(F.col("date").isNotNull())
     return dated.groupBy("date").agg(_mean_pay().alias("avg_gross_salary"))
 
 
@@ -138,7 +140,7 @@ def top_tenure_with_total(silver: DataFrame) -> DataFrame:
 
 def salary_by_department_month(silver: DataFrame) -> DataFrame:
     """Payroll per department and pay month: lines, distinct employees, total, exact mean."""
-    dated = (pay_rows(silver).filter(F.col("department").isNotNull())
+    dated = (pay_rows(silver, monthly=True).filter(F.col("department").isNotNull())
              .withColumn("date", period_date("year", "month")).filter(F.col("date").isNotNull()))
     return dated.groupBy("department", "date").agg(
         F.sum("lines").alias("lines"),
@@ -154,7 +156,7 @@ def running_payroll_by_department(silver: DataFrame) -> DataFrame:
     Totals stay decimal until the end so the running sum is exact; the
     window holds one department's months, never its salary lines.
     """
-    dated = (pay_rows(silver).filter(F.col("department").isNotNull())
+    dated = (pay_rows(silver, monthly=True).filter(F.col("department").isNotNull())
              .withColumn("date", period_date("year", "month")).filter(F.col("date").isNotNull()))
     monthly = dated.groupBy("department", "date").agg(
         F.coalesce(F.sum("exact_pay"), F.lit(0).cast("decimal(38,6)")).alias("total"))
@@ -171,7 +173,7 @@ def running_payroll_by_department(silver: DataFrame) -> DataFrame:
 
 def location_payroll_totals(silver: DataFrame) -> DataFrame:
     """Yearly payroll per location: total gross, distinct employees, lines."""
-    rows = pay_rows(silver).filter(F.col("location").isNotNull() & period_date("year", "month").isNotNull())
+    rows = pay_rows(silver, monthly=True).filter(F.col("location").isNotNull() & period_date("year", "month").isNotNull())
     return rows.groupBy("location", "year").agg(
         _total_pay().alias("gross_total"),
         F.count_distinct("employee_id").alias("employees"),
@@ -187,19 +189,21 @@ def position_pay_rank(silver: DataFrame) -> DataFrame:
     return means.withColumn("pay_rank", F.dense_rank().over(w).cast("int"))
 
 
-def dashboard_series(silver: DataFrame) -> DataFrame:
-    """The four dashboard series as (series, rank, label, value) rows."""
-    silver = pay_rows(silver)
-    by_dept = departments_by_salary(silver).select(
+def dashboard_series(silver: DataFrame, by_employee: DataFrame) -> DataFrame:
+    """The four dashboard series as (series, rank, label, value) rows.
+
+    by_employee holds the same rows summed per employee; all but the monthly trend come from it.
+    """
+    by_dept = departments_by_salary(by_employee).select(
         F.lit("departments_by_salary").alias("series"), "rank",
         F.col("department").alias("label"), F.col("avg_gross_salary").alias("value"))
-    by_loc = locations_by_headcount(silver).select(
+    by_loc = locations_by_headcount(by_employee).select(
         F.lit("locations_by_headcount").alias("series"), "rank",
         F.col("location").alias("label"), F.col("num_employees").cast("double").alias("value"))
     trend = _ranked(monthly_salary_trend(silver), [F.asc("date")]).select(
         F.lit("monthly_trend").alias("series"), "rank",
         F.date_format("date", "yyyy-MM-dd").alias("label"), F.col("avg_gross_salary").alias("value"))
-    top = top_paid_positions(silver).select(
+    top = top_paid_positions(by_employee).select(
         F.lit("top_positions").alias("series"), "rank",
         F.col("position").alias("label"), F.col("avg_gross_salary").alias("value"))
     return by_dept.unionByName(by_loc).unionByName(trend).unionByName(top)

@@ -511,7 +511,8 @@ def gold_totals_report(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def dashboard_datasets(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Write the four dashboard series; return their rows."""
-    return jobs.dashboard_datasets(Lake(spark, landing_dir).pay(monthly=True), lake_root(spark))
+    lake = Lake(spark, landing_dir)
+    return jobs.dashboard_datasets(lake.pay(monthly=True), lake_root(spark), lake.pay())
 
 
 def lake_run(spark: SparkSession, landing_dir: str) -> DataFrame:
