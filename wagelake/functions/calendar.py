@@ -12,7 +12,7 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def tenure_in_months(start: Column | str, as_of: date) -> Column:
+def tenure_in_months(start: Column | str, as_of: date | Column) -> Column:
     """Whole monthly anniversaries from start to as_of (negative for a later start).
 
     An anniversary on a day the month lacks falls on its last day, which is

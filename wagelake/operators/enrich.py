@@ -82,7 +82,10 @@ def silver_pay(salaries: DataFrame, employees: DataFrame, departments: DataFrame
 
 
 def tenure_sql(start: str, as_of: date) -> str:
-    end = f"DATE '{as_of.isoformat()}'"
+    return tenure_to_sql(start, f"DATE '{as_of.isoformat()}'")
+
+
+def tenure_to_sql(start: str, end: str) -> str:
     m = f"((year({end}) - year({start})) * 12 + month({end}) - month({start}))"
     a = f"CAST({start} + to_months(CAST({m} AS INTEGER)) AS DATE)"
     return (f"CAST(CASE WHEN {start} IS NULL THEN NULL WHEN {start} <= {end} AND {end} < {a} THEN {m} - 1 "

@@ -22,8 +22,8 @@ from wagelake.functions.calendar import day_month_year, period_date, tenure_in_m
 from wagelake.functions.casts import amount_from_text
 from wagelake.functions.numbers import amount_text
 from wagelake.functions.text import all_null, null_if_missing
-from wagelake.operators import (anomalies, bands, deliveries, enrich, estimate, identity, metrics, people,
-                                quality, sketches, typed)
+from wagelake.operators import (anomalies, bands, deliveries, enrich, estimate, identity, metrics, payroll_views,
+                                people, quality, sketches, typed)
 from wagelake.plans import jobs, upserts
 from wagelake.session import lake_root
 from wagelake.sources import landing, sinks
@@ -376,6 +376,60 @@ def duplicate_employee_ids(spark: SparkSession, landing_dir: str) -> DataFrame:
     return deliveries.duplicate_employee_ids(Lake(spark, landing_dir).typed_employees())
 
 
+# --- payroll with the facts of its own month ---------------------------------------------
+
+def _monthly_pay(lake: Lake) -> DataFrame:
+    return deliveries.effective_monthly_pay(_pay_state(lake))
+
+
+def _current_employees(lake: Lake) -> DataFrame:
+    return deliveries.employee_current(deliveries.employee_current_state(_employee_file_lines(lake)))
+
+
+def _point_in_time(lake: Lake) -> DataFrame:
+    return payroll_views.point_in_time_pay(_monthly_pay(lake), deliveries.employee_history(_employee_file_lines(lake)),
+                                           lake.typed_departments())
+
+
+def silver_point_in_time(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Write and return each employee month with position, department and tenure as they stood then."""
+    path = sinks.layer_path(lake_root(spark), "silver", "point_in_time_pay")
+    sinks.write_table(_point_in_time(Lake(spark, landing_dir)), path)
+    return spark.read.parquet(path)
+
+
+def payroll_cube(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Write and return payroll and headcount by location, department, position and year, with all totals."""
+    lake = Lake(spark, landing_dir)
+    path = sinks.layer_path(lake_root(spark), "gold", "payroll_cube")
+    sinks.write_table(payroll_views.payroll_cube(payroll_views.until(_point_in_time(lake), lake.as_of)), path)
+    return spark.read.parquet(path)
+
+
+def payroll_month_bridge(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Each department's payroll change by joiners, leavers, transfers and pay changes."""
+    lake = Lake(spark, landing_dir)
+    return payroll_views.payroll_month_bridge(payroll_views.until(_point_in_time(lake), lake.as_of))
+
+
+def manager_span(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Employees and payroll of each department manager by month."""
+    lake = Lake(spark, landing_dir)
+    return payroll_views.manager_span(payroll_views.until(_point_in_time(lake), lake.as_of), lake.typed_departments())
+
+
+def hire_cohort_retention(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Share of each month's hires still on the payroll after every further month."""
+    lake = Lake(spark, landing_dir)
+    return payroll_views.hire_cohort_retention(payroll_views.until(_monthly_pay(lake), lake.as_of), _current_employees(lake))
+
+
+def salary_cost_forecast(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Next month's payroll per department, from the line through its monthly totals."""
+    lake = Lake(spark, landing_dir)
+    return payroll_views.salary_cost_forecast(payroll_views.until(_monthly_pay(lake), lake.as_of), _current_employees(lake))
+
+
 # --- people ------------------------------------------------------------------------------
 
 def unpaid_employees(spark: SparkSession, landing_dir: str) -> DataFrame:
