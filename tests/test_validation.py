@@ -8,6 +8,7 @@ from tests.conftest import raw_tables
 from tests.fixtures import DEPARTMENTS, EMPLOYEES, SALARIES
 from wagelake.operators import quality, typed
 from wagelake.plans import jobs
+from wagelake.sources import sinks
 
 AS_OF = date(2025, 7, 31)
 
@@ -122,11 +123,11 @@ def test_gated_bronze_write(spark, tmp_path):
     raw = raw_tables(spark, EMPLOYEES, DEPARTMENTS, SALARIES)
     result = {r["table_name"]: r for r in jobs.bronze_ingest(spark, raw, str(tmp_path), AS_OF).collect()}
     assert all(r["passed"] for r in result.values()) and result["salaries"]["rows"] == 16
-    first = spark.read.parquet(str(tmp_path / "bronze" / "salaries")).count()
+    first = sinks.read_table(spark, str(tmp_path / "bronze" / "salaries")).count()
     bad = raw_tables(spark, EMPLOYEES, DEPARTMENTS, list(SALARIES) + [("1001", "2023", "1", "-1")])
     again = {r["table_name"]: r for r in jobs.bronze_ingest(spark, bad, str(tmp_path), AS_OF).collect()}
     assert not again["salaries"]["passed"] and again["salaries"]["errors"] == 1
-    assert spark.read.parquet(str(tmp_path / "bronze" / "salaries")).count() == first
+    assert sinks.read_table(spark, str(tmp_path / "bronze" / "salaries")).count() == first
 
 
 @pytest.mark.parametrize("mode,expected", [
@@ -168,8 +169,8 @@ def test_quarantine_job_writes_each_line_once(spark, tmp_path):
     raw = raw_tables(spark, EMPLOYEES, DEPARTMENTS, salaries)
     out = jobs.quarantine_salaries(spark, raw, str(tmp_path), AS_OF).collect()
     assert len(out) == len(salaries)
-    valid = spark.read.parquet(str(tmp_path / "bronze" / "salaries")).count()
-    rejected = spark.read.parquet(str(tmp_path / "quarantine" / "salaries"))
+    valid = sinks.read_table(spark, str(tmp_path / "bronze" / "salaries")).count()
+    rejected = sinks.read_table(spark, str(tmp_path / "quarantine" / "salaries"))
     assert valid == 17 and rejected.count() == 2
     assert sorted(r["month_text"] for r in rejected.collect()) == ["1", "13"]
     assert set(rejected.columns) >= {"employee_id_text", "gross_salary_text", "reason"}
@@ -199,3 +200,14 @@ def test_reference_key_conditions(spark):
         "parent_lacks_key"]
     rows = quality.reference_key_findings(spark, salaries, None).collect()
     assert [(r["table_name"], r["condition"]) for r in rows] == [("salaries", "no_parent")]
+
+
+def test_missing_columns_are_findings(spark):
+    raw = raw_tables(spark, EMPLOYEES, DEPARTMENTS, SALARIES)
+    raw["departments"] = raw["departments"].drop("manager")
+    raw["salaries"] = raw["salaries"].withColumnRenamed("employee_id", "Employee_ID")
+    verdicts, findings = jobs.validate(raw, AS_OF)
+    assert {(f["table_name"], f["rule"], f["column_name"], f["severity"]) for f in findings} == {
+        ("departments", "missing_column", "manager", "warning"), ("salaries", "missing_column", "employee_id", "warning"),
+        ("salaries", "child_lacks_key", "employee_id", "error")}
+    assert verdicts["departments"]["passed"] and not verdicts["salaries"]["passed"]

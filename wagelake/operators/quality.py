@@ -11,6 +11,7 @@ violations.  A table passes when it has no finding of severity 'error'.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -64,16 +65,18 @@ def _row_rules(table: str, as_of: date) -> list[tuple[str, str, str, Column]]:
 LINE_COUNT = "line_count"
 
 
-def row_checks(lines: DataFrame, table: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def row_checks(lines: DataFrame, table: str, as_of: date = DEFAULT_AS_OF, absent: Sequence[str] = ()) -> DataFrame:
     """Every rule's violation count plus the table's line count, from one aggregation.
 
     Rows have the finding columns; the line count comes as rule 'line_count'.
+    Columns named in `absent` were not delivered: each is one finding, and
+    their other rules are left out.
     """
-    rules = _row_rules(table, as_of)
+    rules = [r for r in _row_rules(table, as_of) if r[1] not in absent]
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, (_, col, _, cond) in enumerate(rules):
         aggs.append(F.count_if(F.coalesce(cond, F.lit(False))).alias(f"_v{i}"))
-    columns = TEXT_COLUMNS[table] + ["file_id"]
+    columns = [c for c in TEXT_COLUMNS[table] + ["file_id"] if c not in absent]
     for j, col in enumerate(columns):
         aggs.append(F.count(F.col(text_column(table, col))).alias(f"_n{j}"))
     counts = lines.agg(*aggs)
@@ -88,17 +91,21 @@ def row_checks(lines: DataFrame, table: str, as_of: date = DEFAULT_AS_OF) -> Dat
     for j, col in enumerate(columns):
         empty = F.when(F.col(f"_n{j}") == 0, F.col("_rows")).otherwise(F.lit(0))
         entries.append(entry("empty_column", col, WARNING, empty))
+    entries += [entry("missing_column", col, WARNING, F.lit(1).cast("bigint")) for col in absent]
     exploded = counts.select(F.explode(F.array(*entries)).alias("f"))
     return exploded.select(F.lit(table).alias("table_name"), "f.rule", "f.column_name", "f.severity",
                            F.col("f.violations").cast("bigint").alias("violations"))
 
 
-def row_findings(lines: DataFrame, table: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Findings of the per-row rules and the empty-column warning, in one aggregation."""
-    checks = row_checks(lines, table, as_of)
+def _violated(checks: DataFrame) -> DataFrame:
     return checks.filter((F.col("rule") != LINE_COUNT) & (F.col("violations") > 0))
 
 
+def row_findings(lines: DataFrame, table: str, as_of: date = DEFAULT_AS_OF, absent: Sequence[str] = ()) -> DataFrame:
+    """Findings of the per-row rules and the column warnings, in one aggregation."""
+    return _violated(row_checks(lines, table, as_of, absent))
+
+
 def reference_key_check(salaries: DataFrame, parent: DataFrame | None,
                         key: str = "employee_id") -> list[str]:
     """Conditions that stop the orphan checks: no parent, or a side without the key column."""
@@ -143,30 +150,31 @@ def orphan_findings(orphans: DataFrame) -> DataFrame:
             .filter(F.col("violations") > 0))
 
 
-def all_findings(departments: DataFrame, employees: DataFrame, salaries: DataFrame,
-                 as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Findings of the three tables; the *_lines views are the inputs.
+def all_checks(departments: DataFrame, employees: DataFrame, salaries: DataFrame, as_of: date = DEFAULT_AS_OF,
+               absent: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+    """Line counts (rule 'line_count') and all findings of the three tables, as one job; the *_lines views are the inputs.
 
     Each table is judged alone: salaries is checked against the employee
-    lines whatever their own verdict.
+    lines whatever their own verdict.  absent names the columns that a table
+    was delivered without.  Without employee_id on both sides, orphans cannot
+    be found, which is an error of salaries.
     """
-    out = (row_findings(departments, "departments", as_of)
-           .unionByName(row_findings(employees, "employees", as_of))
-           .unionByName(row_findings(salaries, "salaries", as_of)))
-    if not reference_key_check(salaries, employees):
-        out = out.unionByName(orphan_findings(orphan_salaries(salaries, employees)))
-    return out
-
-
-def all_checks(departments: DataFrame, employees: DataFrame, salaries: DataFrame,
-               as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Line counts (rule 'line_count') and all findings of the three tables, as one job."""
-    out = (row_checks(departments, "departments", as_of)
-           .unionByName(row_checks(employees, "employees", as_of))
-           .unionByName(row_checks(salaries, "salaries", as_of)))
-    if not reference_key_check(salaries, employees):
-        out = out.unionByName(orphan_findings(orphan_salaries(salaries, employees)))
-    return out
+    absent = absent or {}
+    out = (row_checks(departments, "departments", as_of, absent.get("departments", ()))
+           .unionByName(row_checks(employees, "employees", as_of, absent.get("employees", ())))
+           .unionByName(row_checks(salaries, "salaries", as_of, absent.get("salaries", ()))))
+    lacking = [("salaries", rule, "employee_id", ERROR, 1) for table, rule in
+               (("salaries", "child_lacks_key"), ("employees", "parent_lacks_key")) if "employee_id" in absent.get(table, ())]
+    if lacking:
+        return out.unionByName(salaries.sparkSession.createDataFrame(
+            lacking, "table_name string, rule string, column_name string, severity string, violations bigint"))
+    return out.unionByName(orphan_findings(orphan_salaries(salaries, employees)))
+
+
+def all_findings(departments: DataFrame, employees: DataFrame, salaries: DataFrame, as_of: date = DEFAULT_AS_OF,
+                 absent: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+    """The findings among all_checks."""
+    return _violated(all_checks(departments, employees, salaries, as_of, absent))
 
 
 def table_verdicts(findings: DataFrame, tables: list[str]) -> DataFrame:

@@ -17,9 +17,9 @@ from wagelake.sources.landing import TEXT_COLUMNS
 
 
 def with_missing_as_null(raw: DataFrame, table: str) -> DataFrame:
-    """Missing tokens of every text column become null; file_id passes through."""
-    cols = TEXT_COLUMNS[table]
-    return raw.select(*[null_if_missing(c).alias(c) for c in cols], "file_id")
+    """Missing tokens of every text column become null, as do columns not delivered; file_id passes through."""
+    return raw.select(*[(null_if_missing(c) if c in raw.columns else F.lit(None).cast("string")).alias(c)
+                        for c in TEXT_COLUMNS[table]], "file_id")
 
 
 def is_blank(table: str):

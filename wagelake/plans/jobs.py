@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wagelake import DEFAULT_AS_OF
 from wagelake.operators import enrich, metrics, quality, reports, typed
-from wagelake.sources import sinks
+from wagelake.sources import landing, sinks
 from wagelake.sources.landing import TABLES
 from wagelake.session import checkpoint_dir
 
@@ -36,7 +36,8 @@ def validate(raw: dict[str, DataFrame], as_of: date = DEFAULT_AS_OF) -> tuple[di
     few result rows reach the driver.
     """
     lines = {t: _LINES[t](raw[t]) for t in TABLES}
-    checks = quality.all_checks(lines["departments"], lines["employees"], lines["salaries"], as_of).collect()
+    checks = quality.all_checks(lines["departments"], lines["employees"], lines["salaries"], as_of,
+                                {t: landing.absent_columns(raw[t], t) for t in TABLES}).collect()
     rows = {c["table_name"]: c["violations"] for c in checks if c["rule"] == quality.LINE_COUNT}
     findings = [c for c in checks if c["rule"] != quality.LINE_COUNT and c["violations"] > 0]
     verdicts = {}
@@ -69,18 +70,20 @@ def quarantine_salaries(spark: SparkSession, raw: dict[str, DataFrame], lake_roo
     """Split salary lines: valid ones, typed, replace bronze/salaries; rejected ones, with
     their delivered text and the first rule they break, replace quarantine/salaries.
 
-    Both tables come from one deterministic plan over the same delivered
-    lines, so every line lands in exactly one of them.  Returns every line
+    The judged lines are stored once and then split, so every line lands in
+    exactly one table.  bronze/salaries has the columns that bronze_ingest
+    gives it; a lake uses either that job, which takes whole tables, or this
+    one, which takes single lines.  Returns every line
     once (typed columns, file_id, reason) as read back from the two tables.
     """
-    judged = quality.salary_row_quarantine(typed.salary_lines(raw["salaries"]), typed.typed_employees(raw["employees"]),
-                                           as_of, keep_text=True)
+    judged = _materialised(quality.salary_row_quarantine(
+        typed.salary_lines(raw["salaries"]), typed.typed_employees(raw["employees"]), as_of, keep_text=True))
     valid_path = sinks.layer_path(lake_root, "bronze", "salaries")
     rejected_path = sinks.layer_path(lake_root, "quarantine", "salaries")
-    sinks.write_table(judged.filter(F.col("reason").isNull()).select(*TYPED_SALARY_COLUMNS), valid_path)
+    sinks.write_table(judged.filter(F.col("reason").isNull()).select(*TYPED_SALARY_COLUMNS, F.lit(False).alias("cast_failed")), valid_path)
     sinks.write_table(judged.filter(F.col("reason").isNotNull()), rejected_path)
-    valid = spark.read.parquet(valid_path).withColumn("reason", F.lit(None).cast("string"))
-    rejected = spark.read.parquet(rejected_path).select(*TYPED_SALARY_COLUMNS, "reason")
+    valid = sinks.read_table(spark, valid_path).select(*TYPED_SALARY_COLUMNS).withColumn("reason", F.lit(None).cast("string"))
+    rejected = sinks.read_table(spark, rejected_path).select(*TYPED_SALARY_COLUMNS, "reason")
     return valid.unionByName(rejected)
 
 
@@ -106,7 +109,7 @@ def silver_enrich(typed_tables: dict[str, DataFrame], lake_root: str, as_of: dat
     silver = enrich.silver_salaries(typed_tables["salaries"], typed_tables["employees"],
                                     typed_tables["departments"], as_of)
     sinks.write_table(silver, salaries_path)
-    return spark.read.parquet(salaries_path)
+    return sinks.read_table(spark, salaries_path)
 
 
 def _materialised(df: DataFrame) -> DataFrame:
@@ -146,7 +149,7 @@ def _typed_from_raw(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def _typed_from_bronze(spark: SparkSession, lake_root: str) -> dict[str, DataFrame]:
-    return {t: spark.read.parquet(sinks.layer_path(lake_root, "bronze", t)) for t in TABLES}
+    return {t: sinks.read_table(spark, sinks.layer_path(lake_root, "bronze", t)) for t in TABLES}
 
 
 def lake_run(spark: SparkSession, raw: dict[str, DataFrame], lake_root: str, mode: str = "full",

@@ -213,7 +213,7 @@ def _all_lines(lake: Lake) -> tuple[DataFrame, DataFrame, DataFrame]:
 def bronze_findings(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every validation finding of the three delivered tables."""
     lake = Lake(spark, landing_dir)
-    return quality.all_findings(*_all_lines(lake), lake.as_of)
+    return quality.all_findings(*_all_lines(lake), lake.as_of, {t: landing.absent_columns(lake.raw(t), t) for t in TABLES})
 
 
 def table_verdicts(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -395,7 +395,7 @@ def silver_point_in_time(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Write and return each employee month with position, department and tenure as they stood then."""
     path = sinks.layer_path(lake_root(spark), "silver", "point_in_time_pay")
     sinks.write_table(_point_in_time(Lake(spark, landing_dir)), path)
-    return spark.read.parquet(path)
+    return sinks.read_table(spark, path)
 
 
 def payroll_cube(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -403,7 +403,7 @@ def payroll_cube(spark: SparkSession, landing_dir: str) -> DataFrame:
     lake = Lake(spark, landing_dir)
     path = sinks.layer_path(lake_root(spark), "gold", "payroll_cube")
     sinks.write_table(payroll_views.payroll_cube(payroll_views.until(_point_in_time(lake), lake.as_of)), path)
-    return spark.read.parquet(path)
+    return sinks.read_table(spark, path)
 
 
 def payroll_month_bridge(spark: SparkSession, landing_dir: str) -> DataFrame:

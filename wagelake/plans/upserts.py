@@ -49,6 +49,11 @@ def _landed(files: DataFrame, lines: DataFrame) -> DataFrame:
     return files.select("file_id", "received_at").join(lines.select("file_id").distinct(), "file_id", "left_semi")
 
 
+def _of_files(lines: DataFrame, batch_files: DataFrame) -> DataFrame:
+    """Lines of the batch's files only, so that a merge does not group the lines merged before."""
+    return lines.join(batch_files.select("file_id"), "file_id", "left_semi")
+
+
 def _advance(spark: SparkSession, state_root: str, target_files: DataFrame, files_per_run: int | None,
              fold) -> int | None:
     """Merge the next unprocessed files with `fold(previous_rows, batch_files)`; return the version."""
@@ -89,7 +94,7 @@ def update_monthly_pay(spark: SparkSession, salaries: DataFrame, ingest_files: D
     files = _landed(ingest_files.filter(F.col("target") == "salaries"), salaries)
 
     def fold(previous, batch_files):
-        batch = deliveries.pay_state(deliveries.monthly_amounts_by_file(salaries, batch_files))
+        batch = deliveries.pay_state(deliveries.monthly_amounts_by_file(_of_files(salaries, batch_files), batch_files))
         return batch if previous is None else deliveries.merge_monthly_pay(previous, batch)
 
     rows = _run(spark, state_root, files, files_per_run, fold)
@@ -105,7 +110,7 @@ def update_employee_current(spark: SparkSession, employees: DataFrame, ingest_fi
     files = _landed(ingest_files.filter(F.col("target") == "employees"), employees)
 
     def fold(previous, batch_files):
-        batch = deliveries.employee_current_state(deliveries.employee_file_lines(employees, batch_files))
+        batch = deliveries.employee_current_state(deliveries.employee_file_lines(_of_files(employees, batch_files), batch_files))
         return batch if previous is None else deliveries.merge_employee_current(previous, batch)
 
     rows = _run(spark, state_root, files, files_per_run, fold)

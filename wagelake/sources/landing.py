@@ -23,10 +23,15 @@ def landing_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def absent_columns(raw: DataFrame, table: str) -> list[str]:
+    """Declared text columns that a delivered table lacks; names match exactly, case included."""
+    return [c for c in TEXT_COLUMNS[table] if c not in raw.columns]
+
+
 def read_lines(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """All delivered lines of one table: its text columns and file_id."""
+    """All delivered lines of one table: its text columns, as far as delivered, and file_id."""
     df = spark.read.parquet(landing_path(root, table))
-    return df.select(*TEXT_COLUMNS[table], "file_id")
+    return df.select(*[df[c] for c in TEXT_COLUMNS[table] if c in df.columns], "file_id")
 
 
 def read_ingest_files(spark: SparkSession, root: str) -> DataFrame:

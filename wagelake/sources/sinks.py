@@ -1,20 +1,49 @@
-"""Writers for the lake layers.  Every write replaces its target and raises on failure."""
+"""Writers for the lake layers.  Every write replaces its target and raises on failure.
+
+A table is a folder of versions.  Each write fills a folder of its own, which
+counts once Spark has marked it complete, so readers never see part of a
+write and fall back to the last whole version when one fails.  Versions stay
+until the lake's owner removes them; a table has one writer at a time.
+"""
 
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def layer_path(root: str, *parts: str) -> str:
     return os.path.join(root, *parts)
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Replace a Parquet dataset."""
-    df.write.mode("overwrite").parquet(path)
+def table_versions(spark: SparkSession, path: str) -> dict[int, str]:
+    """Folder of every complete version of a table by its number, from 1."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = {}
+    for status in fs.listStatus(root) if fs.exists(root) else []:
+        named = re.fullmatch(r"version-(\d+)-\w+", status.getPath().getName())
+        if named and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found[int(named[1])] = os.path.join(path, named[0])
+    return found
+
+
+def write_table(df: DataFrame, path: str) -> int:
+    """Make df the next version of the Parquet table at path; return its number."""
+    number = max(table_versions(df.sparkSession, path), default=0) + 1
+    df.write.parquet(os.path.join(path, f"version-{number}-{uuid.uuid4().hex}"))
+    return number
+
+
+def read_table(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """The latest complete version of a table, or the one asked for."""
+    versions = table_versions(spark, path)
+    if not versions or (version is not None and version not in versions):
+        raise FileNotFoundError(f"{path} has no complete version{'' if version is None else f' {version}'}")
+    return spark.read.parquet(versions[max(versions) if version is None else version])
 
 
 def write_text_report(lines: DataFrame, path: str) -> None:
