@@ -11,6 +11,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagelake.functions.numbers import exact_mean
 
 
 def _assign(points: DataFrame, centres: list[float]) -> DataFrame:
@@ -43,3 +44,23 @@ def pay_band_clusters(position_means: DataFrame, k: int = 4) -> DataFrame:
     bands = F.array(*[F.lit(c) for c in centres])
     out = _assign(points, centres).withColumn("band", F.array_position(bands, F.col("centre")).cast("int"))
     return out.select("position", "avg_gross_salary", "band", "centre")
+
+
+def pay_band_drift(pay: DataFrame, current: DataFrame, bands: DataFrame) -> DataFrame:
+    """Employees whose mean pay of a year left their position's band, having been in it the calendar year before.
+
+    pay is the monthly pay table, current the current employees, bands the
+    result of pay_band_clusters.  Pay lies in the band of the nearest centre.
+    """
+    centres = sorted(r[0] for r in bands.select("centre").distinct().collect())
+    positions = bands.select(F.col("position").alias("_position"), F.col("band").alias("position_band"))
+    people = current.select(F.col("employee_id").alias("_id"), "position").join(positions, F.col("position") == F.col("_position"))
+    yearly = pay.where("amount IS NOT NULL").groupBy("employee_id", "year").agg(exact_mean("amount").alias("avg_gross_salary"))
+    number = F.array_position(F.array(*[F.lit(c) for c in centres]).cast("array<double>"), F.col("centre")).cast("int")
+    placed = _assign(yearly, centres).withColumn("pay_band", number) if centres else yearly.withColumn("pay_band", F.lit(None).cast("int"))
+    before = F.lag(F.struct("year", F.col("avg_gross_salary").alias("pay"), "pay_band")).over(Window.partitionBy("employee_id").orderBy("year"))
+    return (placed.withColumn("_before", before).where(F.col("_before.year") == F.col("year") - 1)
+            .join(people, F.col("employee_id") == F.col("_id"))
+            .where((F.col("_before.pay_band") == F.col("position_band")) & (F.col("pay_band") != F.col("position_band")))
+            .select("employee_id", "year", "position", "position_band", F.col("_before.pay").alias("previous_pay"),
+                    F.col("avg_gross_salary").alias("pay"), "pay_band"))

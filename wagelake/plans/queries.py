@@ -514,6 +514,13 @@ def pay_band_clusters(spark: SparkSession, landing_dir: str) -> DataFrame:
     return bands.pay_band_clusters(metrics.avg_salary_by_position(Lake(spark, landing_dir).pay()), k=4)
 
 
+def pay_band_drift(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Employees whose pay moved out of their position's band from one year to the next."""
+    lake = Lake(spark, landing_dir)
+    return bands.pay_band_drift(payroll_views.until(_monthly_pay(lake), lake.as_of), _current_employees(lake),
+                                pay_band_clusters(spark, landing_dir))
+
+
 def salary_estimate_model(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Fit the expected-pay model, save it under the lake root and predict the held-out year."""
     lake = Lake(spark, landing_dir)
