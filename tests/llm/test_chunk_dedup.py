@@ -16,6 +16,8 @@ def plain_chunks(text):
         if window >> (16 - MASK_BITS) & ((1 << MASK_BITS) - 1) == 0 and i + 1 - last >= MIN_BYTES:
             out.append((last, i + 1))
             last = i + 1
+    if out and len(text) - last < MIN_BYTES:  # a short rest belongs to the chunk before it
+        last = out.pop()[0]
     return out + ([(last, len(text))] if last < len(text) else [])
 
 
@@ -39,7 +41,7 @@ def test_matches_plain_version(spark):
     for key, text in rows:
         text = (text or "").encode()
         expected[key] = b"".join(text[a:b] for a, b in plain_chunks(text)
-                                 if b - a < MIN_BYTES or seen.setdefault(text[a:b], (key, a)) == (key, a))
+                                 if seen.setdefault(text[a:b], (key, a)) == (key, a))
     docs = spark.createDataFrame([(k, t, 1) for k, t in rows], "doc_id long, text string, id int").repartition(4)
     assert {r.id: bytes(r.kept) for r in remove_repeated_chunks(docs).collect()} == expected
 
@@ -52,3 +54,11 @@ def test_passage_repeated_across_texts_is_cut(spark):
     spans = {r.id: r.spans for r in remove_repeated_chunks(docs).collect()}
     assert not spans[0] and not spans[None] and all(spans[i] for i in range(1, 12))
     assert remove_repeated_chunks(docs.limit(0)).count() == 0
+
+
+def test_exact_copies_go_whole(spark):
+    rng = random.Random(4)
+    texts = [words(rng, n) for n in range(1, 60)]
+    docs = spark.createDataFrame([(i + 100 * k, t) for k in range(3) for i, t in enumerate(texts)], "doc_id long, text string").repartition(4)
+    kept = {r.id: bytes(r.kept).decode() for r in remove_repeated_chunks(docs).collect()}
+    assert kept == {i + 100 * k: "" if k else t for k in range(3) for i, t in enumerate(texts)}

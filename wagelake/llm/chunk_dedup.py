@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wagelake.llm.packing import BLOCKS, SPANS, batch_bytes, blocks, bucket_count, by_bucket, cut_out
 
-MIN_BYTES = 48           # no shorter chunk but a text's last; shorter ones recur by chance
+MIN_BYTES = 48           # no shorter chunk but a whole text; shorter ones recur by chance
 MASK_BITS = 5            # a chunk ends 32 bytes after the minimum on average
 BUCKET_BYTES = 32 << 20
 SLICE_BYTES = 1 << 21
@@ -42,19 +42,17 @@ def gear_borders(data: np.ndarray) -> np.ndarray:
 
 
 def chunk_ends(text: np.ndarray, borders: np.ndarray | None = None) -> list[int]:
-    """End of each chunk of one text: allowed borders at least MIN_BYTES apart, and the text's end."""
+    """End of each chunk of one text: allowed borders at least MIN_BYTES apart and before the text's end, and that end."""
     ends, last = [], 0
     for border in (gear_borders(text) if borders is None else borders).tolist():
-        if border - last >= MIN_BYTES:
+        if border - last >= MIN_BYTES and len(text) - border >= MIN_BYTES:
             ends.append(border)
             last = border
-    if last < len(text):
-        ends.append(len(text))
-    return ends
+    return ends + [len(text)] if len(text) else ends
 
 
 def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Chunks of MIN_BYTES or more that stand earlier too: id, first, last (exclusive).
+    """Chunks that stand earlier too: id, first, last (exclusive).
 
     A null text is empty; a row without an id takes no part; rows that
     repeat an id count as one document.
@@ -70,9 +68,8 @@ def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 text = data[cuts[i]: cuts[i + 1]]
                 low = 0
                 for high in chunk_ends(text):
-                    if high - low >= MIN_BYTES:
-                        rows.append((ids[i], low, high))
-                        digests.append(xxhash.xxh3_128_digest(text[low:high]))
+                    rows.append((ids[i], low, high))
+                    digests.append(xxhash.xxh3_128_digest(text[low:high]))
                     low = high
             if not rows:
                 continue
