@@ -40,3 +40,14 @@ def test_other_evidence_decides_short_texts(spark):
     pages = spark.createDataFrame([(1, "https://www.x.de/a?b", f'<html lang="de"><script>the the and</script><p>{sentence(rng, "de", 20)}</p>'), (2, None, None)],
                                   "page_id long, url string, html string")
     assert {r.id: r.language for r in identify_pages(pages, model).collect()}[1] == "de"
+
+
+def test_rare_languages_are_learnt(spark):
+    rng = random.Random(3)
+    rare = "talo metsä järvi kivi silta yö".split()  # stands for a third language
+    texts = [" ".join(rng.choice(rare) for _ in range(40)) for _ in range(4)]
+    docs = table(spark, rng, 2000).union(spark.createDataFrame([(5000 + i, t, "fi", "s2") for i, t in enumerate(texts[:2])], "a long, b string, c string, d string"))
+    model = train(docs, sample_docs=20)
+    assert model.languages == ["de", "en", "fi", "und"]
+    held = spark.createDataFrame([(i, t, "s3") for i, t in enumerate(texts[2:])], "doc_id long, text string, source string")
+    assert {r.language for r in identify_documents(held, model).collect()} == {"fi"}

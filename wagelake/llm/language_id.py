@@ -52,15 +52,15 @@ def _trigrams(data: np.ndarray) -> np.ndarray:
 
 
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample_docs: int = 4000) -> LanguageModel:
-    """Fit on about `sample_docs` labelled texts, those with the smallest hash of their id.
+    """Fit on about `sample_docs` labelled texts of each language, those with the smallest hash of their id.
 
-    The sample bounds what is gathered for the model; it is only used to fit it.
+    The samples bound what is gathered for the model, and every language has
+    one, however rare it is.  Texts under three bytes have no trigram.
     """
-    labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    order = F.xxhash64(F.col(id_col).cast("string"))
-    last = labelled.select(order.alias("h")).orderBy("h").limit(sample_docs).agg(F.max("h")).first()[0]
-    if last is None:
-        return LanguageModel([UNKNOWN], np.full((BUCKETS, 1), -np.log(BUCKETS), np.float32))
+    labelled = (docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(F.col(id_col).cast("string")).alias("h"))
+                .where(F.col("lang").isNotNull() & (F.octet_length("text") > 2)))
+    sizes = labelled.groupBy(F.col("lang").alias("_lang")).agg(F.count(F.lit(1)).alias("n"), F.min("h").alias("first"))
+    rank = (F.col("h") / 2.0**64 + 0.5) * F.col("n")  # hashes are spread evenly, so this is about the place in their order
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -71,9 +71,10 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
                     totals[lang] = totals.get(lang, 0) + np.bincount(_trigrams(data[cuts[i]: cuts[i + 1]]), minlength=BUCKETS)
         yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.string()), pa.array([t.tobytes() for t in totals.values()], pa.binary())], ["lang", "counts"])
 
-    sample = labelled.where(order <= last).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    # One task counts the bounded sample, so one small table for each language reaches the driver.
-    rows = sorted(sample.repartition(1).mapInArrow(count, "lang string, counts binary").collect(), key=lambda r: r.lang)
+    sample = (labelled.join(F.broadcast(sizes), F.col("lang") == F.col("_lang"))  # a row for each language
+              .where((rank < sample_docs) | (F.col("h") == F.col("first"))).select("lang", "text"))
+    # One task counts all of a language's bounded sample, so one small table for each language reaches the driver.
+    rows = sorted(sample.repartition("lang").mapInArrow(count, "lang string, counts binary").collect(), key=lambda r: r.lang)
     counts = np.stack([np.frombuffer(r.counts, np.int64) for r in rows], axis=1) if rows else np.zeros((BUCKETS, 0))
     known = np.log((counts + 0.5) / (counts + 0.5).sum(axis=0))
     return LanguageModel([r.lang for r in rows] + [UNKNOWN], np.hstack([known, np.full((BUCKETS, 1), -np.log(BUCKETS))]).astype(np.float32))
