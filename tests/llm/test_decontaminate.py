@@ -47,3 +47,13 @@ def test_finds_planted_items_only(spark, monkeypatch, index_bytes):
     assert contaminated(docs.limit(0), tests).count() == 0 and contaminated(docs, tests.limit(0)).count() == 0
     pairs = spark.createDataFrame([(1, "of what is it made", "it is made of brick")], "item_id long, question string, answer string")
     assert contaminated(spark.createDataFrame([(5, "Of what is it made? It is made of brick!")], "doc_id long, text string"), pairs).count() == 1
+
+
+def test_question_and_answer_stand_together(spark):
+    rng = random.Random(3)
+    question = sentence(rng, 25)
+    items = spark.createDataFrame([(1, question, "Zeus"), (2, sentence(rng, 30), "Hera")], "item_id long, question string, answer string")
+    texts = [f"{sentence(rng, 40)} {question} {sentence(rng, 3000)} Zeus."]
+    texts += [f"{sentence(rng, n)} {question} The answer is: Zeus. {sentence(rng, 50)}" for n in range(1, 40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.id for r in contaminated(docs, items).collect()} == set(range(1, 40))

@@ -10,8 +10,8 @@ enough to hold any item whole.  Adding up a passage's block maxima bounds
 the score of all items in the block; only blocks that can reach the
 threshold are searched, with WAND: postings are visited in item order, and
 items whose bound is too low are skipped.  What scores enough is verified:
-both the question and the answer must stand in the text, by their runs of
-words.
+both the question and the answer must stand in that passage, by their runs
+of words.
 """
 
 from __future__ import annotations
@@ -146,7 +146,7 @@ def _search(index, words, first, missing, threshold, overlap, run):
     later[later] = owner[passage[later]] == owner[passage[later] - 1]
     keys = np.concatenate([passage, passage[later] - 1]) * missing + np.concatenate([terms[place], terms[place[later]]])
     passage, terms = np.divmod(np.unique(keys), max(1, missing))  # a word counts once in a passage
-    best: dict[tuple[int, int], float] = {}
+    best: dict[tuple[int, int], tuple[float, float, float]] = {}
     begins = np.flatnonzero(np.diff(passage, prepend=-1))
     for low in range(0, len(begins), 512):
         first_term = begins[low: low + 512]
@@ -154,20 +154,22 @@ def _search(index, words, first, missing, threshold, overlap, run):
         bound = np.add.reduceat(index.block_max[terms[first_term[0]: stop]], first_term - first_term[0], axis=0)
         for i in np.flatnonzero((bound >= threshold).any(axis=1)):
             high = first_term[i + 1] if i + 1 < len(first_term) else stop
-            own = owner[passage[first_term[i]]]
+            step = passage[first_term[i]]
+            own = int(owner[step])
+            start = int(steps[step] - ends[own] + lengths[own])
+            near = words[own][start: start + index.window * 5 // 2]  # half a step more, for words put between question and answer
+            seen: dict[int, set] = {}
             for item, score in wand(index, terms[first_term[i]: high].tolist(), set(np.flatnonzero(bound[i] >= threshold).tolist()), threshold):
-                best[int(own), item] = max(best.get((int(own), item), 0.0), score)
-    runs: dict[int, dict[int, set]] = {}
-    for (text, item), score in best.items():
-        seen = runs.setdefault(text, {})
-        shares = []
-        for wanted in (index.questions[item], index.answers[item]):
-            size = len(next(iter(wanted), ()))
-            if size not in seen:
-                seen[size] = _runs(words[text], size)
-            shares.append(len(wanted & seen[size]) / len(wanted) if wanted else 1.0)
-        if min(shares) >= overlap:
-            yield first + text, index.ids[item], score, *shares
+                shares = []
+                for wanted in (index.questions[item], index.answers[item]):
+                    size = len(next(iter(wanted), ()))
+                    if size not in seen:
+                        seen[size] = _runs(near, size)
+                    shares.append(len(wanted & seen[size]) / len(wanted) if wanted else 1.0)
+                if min(shares) >= overlap:
+                    best[own, item] = max(best.get((own, item), (0.0, 0.0, 0.0)), (score, *shares))
+    for (text, item), match in best.items():
+        yield first + text, index.ids[item], *match
 
 
 def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.6,
@@ -177,7 +179,7 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
     `items` has item_id and either question and answer or text, whose last
     sentence is then the answer.  A match scores at least `threshold` and has
     at least `overlap` of the question's and of the answer's runs of `run`
-    words.  Null or empty texts and items match nothing; repeated rows of an
+    words in one passage.  Null or empty texts and items match nothing; repeated rows of an
     id give one match.
     """
     whole = "text" in items.columns
