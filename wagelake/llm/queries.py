@@ -9,16 +9,20 @@ from pyspark.sql import functions as F
 
 from wagelake.llm.chat_rotation import rotate_dialogues
 from wagelake.llm.chunk_dedup import remove_repeated_chunks
+from wagelake.llm.content_dedup import exact_duplicates
 from wagelake.llm.decontaminate import contaminated
 from wagelake.llm.language_id import identify_pages, train
 from wagelake.llm.license_scan import license_labels
 from wagelake.llm.line_dedup import drop_recurring_lines
+from wagelake.llm.merkle_manifest import build_manifest, folded_root, inclusion_proofs, proof_digest, row_digest
 from wagelake.llm.neighbor_graph import nearest
 from wagelake.llm.piece_tokens import encode_texts, read_model_file
 from wagelake.llm.simhash_dedup import near_duplicates
 from wagelake.llm.suffix_dedup import remove_repeated_passages
+from wagelake.llm.whitening import fit, whiten
 
 PIECE_MODEL = "piece_bpe_32k.model"
+WHITENED = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -85,3 +89,40 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest others of every twentieth embedding."""
     return nearest(table(spark, folder, "embeddings"), F.col("id") % 20 == 0)
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A proof for each document that it belongs to the corpus, and whether that shows a change.
+
+    The manifest is made of the documents as they are.  Then half of them are
+    presented without their line breaks, and every proof is followed to the
+    root: verified tells whether it arrives there.
+    """
+    docs = table(spark, folder, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaf = row_digest([*fields, F.col("text")])
+    altered = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0) & F.contains("text", F.lit("\n"))
+    presented = F.when(altered, row_digest([*fields, F.replace("text", F.lit("\n"), F.lit(""))]))
+    digests = docs.select("doc_id", "source", leaf.alias("leaf"), presented.alias("presented")).checkpoint()  # texts are read once
+    proofs = inclusion_proofs(build_manifest(digests, "source", "doc_id"))
+    found = proofs.withColumn("folded_root", folded_root(F.coalesce("presented", "leaf"), F.col("proof")))
+    return found.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root",
+                        (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with the same text but for white space, and which of them stays."""
+    return exact_duplicates(table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 16 strongest uncorrelated components, a row for each component."""
+    vectors = table(spark, folder, "embeddings")
+    model = fit(vectors)
+    if model is None:
+        return spark.createDataFrame([], WHITENED)
+    explained = F.array(*[F.lit(float(e)) for e in model.explained]).cast("array<double>")
+    rows = whiten(vectors, model).select("id", "deviation", F.posexplode("whitened").alias("i", "whitened"))
+    return rows.select(F.col("id").alias("vec_id"), (F.col("i") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+                       F.expr("try_cast(deviation as bigint)").alias("deviation"), "whitened", explained[F.col("i")].alias("explained"),
+                       F.lit(model.identity_error).alias("identity_error"))
