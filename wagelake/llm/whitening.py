@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from wagelake.session import checkpoint_dir
 
 STEPS = 64  # steps in a unit
+TASK_VECTORS = 16_384  # a task sums at least so many vectors where there are more, so partial sums are few beside them
 LARGEST = 2.0 ** 40  # entries from here on count as infinite
 FLAT = 1e-12  # share of the total variance below which a component is rounding noise
 
@@ -124,7 +125,7 @@ def fit(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding
     if lengths is None:
         return None
     size, n = lengths
-    fitted = distinct.where(F.size("x") == size)
+    fitted = distinct.where(F.size("x") == size).coalesce(-(-n // TASK_VECTORS))
     total = np.array(_exact_sums(fitted, lambda x: _whole(x, len(x) * int(np.abs(x).max())).sum(axis=0)), object)
     centre = (2 * total + n) // (2 * n)
     matrix = covariance(_exact_sums(fitted, _squares(centre.astype(np.int64))), list(total - n * centre), n)
