@@ -12,7 +12,8 @@ from wagelake import DEFAULT_AS_OF
 from wagelake.functions.calendar import day_month_year, tenure_in_months
 from wagelake.functions.numbers import beyond_sum, exact_sum
 from wagelake.operators.joins import keyed_join
-from wagelake.operators.typed import TYPED_DEPARTMENTS_SQL, TYPED_EMPLOYEES_SQL, TYPED_SALARIES_SQL
+from wagelake.operators.typed import TYPED_DEPARTMENTS_SQL, TYPED_EMPLOYEES_SQL, TYPED_SALARIES_SQL, carried
+from wagelake.sources.landing import quoted
 
 SILVER_SALARY_COLUMNS = [
     "employee_id", "year", "month", "gross_salary", "file_id", "first_name", "last_name",
@@ -39,12 +40,15 @@ def silver_salaries(salaries: DataFrame, employees: DataFrame, departments: Data
     department line with its name; a null key matches a null key, and a line
     without a match is kept once with nulls.  Nothing is deduplicated.
 
-    salaries, employees and departments are the typed tables.
+    salaries, employees and departments are the typed tables.  Extra columns
+    of salaries follow file_id.
     """
     people = silver_employees(employees, as_of).select(
         "employee_id", "first_name", "last_name", "department", "position", "start_date", "tenure_in_months"
     )
-    pay = salaries.select("employee_id", "year", "month", "gross_salary", "file_id")
+    extra = carried(salaries)  # one column until the joins are done, so that no name can clash in them
+    pay = salaries.select("employee_id", "year", "month", "gross_salary", "file_id",
+                          *([F.struct(*map(quoted, extra)).alias("extra")] if extra else []))
     with_people = keyed_join(pay, people, ["employee_id"], "left")
     places = departments.select("department", "location", "manager")
     # The department file is small; it is broadcast once its measured size
@@ -52,7 +56,7 @@ def silver_salaries(salaries: DataFrame, employees: DataFrame, departments: Data
     # people from landing in one task.  A large file falls back to the
     # salted shuffle join.
     enriched = keyed_join(with_people, places, ["department"], "left", broadcast_right=True)
-    return enriched.select(*SILVER_SALARY_COLUMNS)
+    return enriched.select(*SILVER_SALARY_COLUMNS[:5], *(["extra.*"] if extra else []), *SILVER_SALARY_COLUMNS[5:])
 
 
 def summed_pay(rows: DataFrame, *keys: str) -> DataFrame:

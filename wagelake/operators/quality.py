@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 
 from wagelake import DEFAULT_AS_OF
 from wagelake.operators.joins import keyed_join
-from wagelake.operators.typed import (DEPARTMENT_LINES_SQL, EMPLOYEE_LINES_SQL, SALARY_LINES_SQL, failed,
+from wagelake.operators.typed import (DEPARTMENT_LINES_SQL, EMPLOYEE_LINES_SQL, SALARY_LINES_SQL, carried, failed,
                                       token_null_sql)
-from wagelake.sources.landing import TEXT_COLUMNS
+from wagelake.sources.landing import TEXT_COLUMNS, quoted
 
 FINDING_COLUMNS = ["table_name", "rule", "column_name", "severity", "violations"]
+FINDING_SCHEMA = "table_name string, rule string, column_name string, severity string, violations bigint"
 ERROR = "error"
 WARNING = "warning"
 
@@ -40,11 +41,17 @@ def text_column(table: str, column: str) -> str:
     return _TEXT_OF.get(table, {}).get(column, column)
 
 
-def _row_rules(table: str, as_of: date) -> list[tuple[str, str, str, Column]]:
+def _delivered(lines: DataFrame, table: str) -> dict[str, Column]:
+    """The delivered value of every column of a *_lines view, extra salary columns last."""
+    extra = carried(lines) if table == "salaries" else []
+    return ({c: F.col(text_column(table, c)) for c in TEXT_COLUMNS[table] + ["file_id"]}
+            | {c: F.col("extra_text")[i] for i, c in enumerate(extra)})
+
+
+def _row_rules(lines: DataFrame, table: str, as_of: date) -> list[tuple[str, str, str, Column]]:
     """(rule, column, severity, condition) for every per-row rule of a table."""
-    rules = []
-    for col in TEXT_COLUMNS[table] + ["file_id"]:
-        rules.append(("missing_values", col, ERROR, F.col(text_column(table, col)).isNull()))
+    delivered = _delivered(lines, table)
+    rules = [("missing_values", col, ERROR, value.isNull()) for col, value in delivered.items()]
     if table == "employees":
         rules += [
             ("cast_failure", "employee_id", ERROR, failed("employee_id_text", "employee_id")),
@@ -54,6 +61,7 @@ def _row_rules(table: str, as_of: date) -> list[tuple[str, str, str, Column]]:
     if table == "salaries":
         rules += [("cast_failure", c, ERROR, failed(text_column(table, c), c))
                   for c in ("employee_id", "year", "month", "gross_salary")]
+        rules += [("cast_failure", c, ERROR, delivered[c].isNotNull() & quoted(c).isNull()) for c in carried(lines)]
         rules += [
             ("negative_salary", "gross_salary", ERROR, F.col("gross_salary") < 0),
             ("month_range", "month", ERROR, ~F.col("month").between(1, 12)),
@@ -72,13 +80,13 @@ def row_checks(lines: DataFrame, table: str, as_of: date = DEFAULT_AS_OF, absent
     Columns named in `absent` were not delivered: each is one finding, and
     their other rules are left out.
     """
-    rules = [r for r in _row_rules(table, as_of) if r[1] not in absent]
+    rules = [r for r in _row_rules(lines, table, as_of) if r[1] not in absent]
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, (_, col, _, cond) in enumerate(rules):
         aggs.append(F.count_if(F.coalesce(cond, F.lit(False))).alias(f"_v{i}"))
-    columns = [c for c in TEXT_COLUMNS[table] + ["file_id"] if c not in absent]
-    for j, col in enumerate(columns):
-        aggs.append(F.count(F.col(text_column(table, col))).alias(f"_n{j}"))
+    columns = {c: value for c, value in _delivered(lines, table).items() if c not in absent}
+    for j, value in enumerate(columns.values()):
+        aggs.append(F.count(value).alias(f"_n{j}"))
     counts = lines.agg(*aggs)
 
     def entry(rule, col, severity, value):
@@ -166,8 +174,7 @@ def all_checks(departments: DataFrame, employees: DataFrame, salaries: DataFrame
     lacking = [("salaries", rule, "employee_id", ERROR, 1) for table, rule in
                (("salaries", "child_lacks_key"), ("employees", "parent_lacks_key")) if "employee_id" in absent.get(table, ())]
     if lacking:
-        return out.unionByName(salaries.sparkSession.createDataFrame(
-            lacking, "table_name string, rule string, column_name string, severity string, violations bigint"))
+        return out.unionByName(salaries.sparkSession.createDataFrame(lacking, FINDING_SCHEMA))
     return out.unionByName(orphan_findings(orphan_salaries(salaries, employees)))
 
 
@@ -260,7 +267,8 @@ def salary_row_quarantine(salary_lines: DataFrame, employees: DataFrame,
               .when(F.col("gross_salary") < 0, "negative_salary")
               .when(F.col("_known").isNull(), "orphan"))
     text = QUARANTINE_TEXT_COLUMNS if keep_text else []
-    return marked.select(*text, "employee_id", "year", "month", "gross_salary", "file_id", reason.alias("reason"))
+    extra = [*map(quoted, carried(salary_lines)), *(["extra_text"] if keep_text else [])] if carried(salary_lines) else []
+    return marked.select(*text, "employee_id", "year", "month", "gross_salary", "file_id", *extra, reason.alias("reason"))
 
 
 def empty_columns(lines: DataFrame, table: str) -> DataFrame:

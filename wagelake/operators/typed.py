@@ -13,13 +13,46 @@ from pyspark.sql import functions as F
 
 from wagelake.functions.casts import amount_from_text, date_from_text, integer_from_text
 from wagelake.functions.text import all_null, null_if_missing
-from wagelake.sources.landing import TEXT_COLUMNS
+from wagelake.sources.landing import TEXT_COLUMNS, extra_columns, quoted
+
+
+# Columns of salary_lines, typed_salaries and the silver salary table besides extra ones.
+SALARY_LINE_COLUMNS = ["employee_id_text", "year_text", "month_text", "gross_salary_text", "employee_id", "year", "month",
+                       "gross_salary", "file_id", "extra_text", "cast_failed"]
+_SILVER_COLUMNS = ["first_name", "last_name", "department", "position", "start_date", "tenure_in_months", "location", "manager"]
+
+
+def carried_names(extra: list[str]) -> dict[str, str]:
+    """The name under which each extra salary column is kept: its own, unless that is taken, upper and lower case alike.
+
+    A name taken by another column of the lake's salary tables, or by an
+    earlier extra column, gets the ending _delivered (then _delivered2, ...).
+    """
+    taken = {c.lower() for c in SALARY_LINE_COLUMNS + _SILVER_COLUMNS}
+    names = {}
+    for column in extra:
+        name, number = column, 1
+        while name.lower() in taken:
+            name = f"{column}_delivered{'' if number == 1 else number}"
+            number += 1
+        taken.add(name.lower())
+        names[column] = name
+    return names
+
+
+def carried(salaries: DataFrame) -> list[str]:
+    """Extra columns of a salary_lines or typed_salaries table, by the names they are kept under."""
+    return [c for c in salaries.columns if c not in SALARY_LINE_COLUMNS]
 
 
 def with_missing_as_null(raw: DataFrame, table: str) -> DataFrame:
-    """Missing tokens of every text column become null, as do columns not delivered; file_id passes through."""
+    """Missing tokens of every text column become null, as do columns not delivered; file_id passes through.
+
+    Extra columns of salaries come together as the array extra_text.
+    """
+    extra = [null_if_missing(quoted(c).cast("string")) for c in extra_columns(raw)] if table == "salaries" else []
     return raw.select(*[(null_if_missing(c) if c in raw.columns else F.lit(None).cast("string")).alias(c)
-                        for c in TEXT_COLUMNS[table]], "file_id")
+                        for c in TEXT_COLUMNS[table]], "file_id", *([F.array(*extra).alias("extra_text")] if extra else []))
 
 
 def is_blank(table: str):
@@ -51,7 +84,15 @@ def employee_lines(raw: DataFrame) -> DataFrame:
 
 
 def salary_lines(raw: DataFrame) -> DataFrame:
-    """Salary lines with text and typed id, year, month and amount side by side."""
+    """Salary lines with text and typed id, year, month and amount side by side.
+
+    Extra columns follow as whole numbers, with their text, in the same
+    order, as the array extra_text.  A line that has text in extra columns
+    only is blank.
+    """
+    names = carried_names(extra_columns(raw)).values()
+    text = F.col("extra_text")
+    extra = [*(integer_from_text(text[i]).alias(name) for i, name in enumerate(names)), text] if names else []
     lines = non_blank(raw, "salaries")
     return lines.select(
         F.col("employee_id").alias("employee_id_text"),
@@ -62,7 +103,7 @@ def salary_lines(raw: DataFrame) -> DataFrame:
         integer_from_text("year", "int").alias("year"),
         integer_from_text("month", "int").alias("month"),
         amount_from_text("gross_salary").alias("gross_salary"),
-        "file_id",
+        "file_id", *extra,
     )
 
 
@@ -90,7 +131,7 @@ def typed_salaries(raw: DataFrame) -> DataFrame:
         | failed("month_text", "month") | failed("gross_salary_text", "gross_salary")
     )
     return lines.select("employee_id", "year", "month", "gross_salary", "file_id",
-                        any_failed.alias("cast_failed"))
+                        any_failed.alias("cast_failed"), *map(quoted, carried(lines)))
 
 
 # --- the same typing as plain SQL (DuckDB dialect), over views named after the

@@ -52,9 +52,12 @@ def bronze_ingest(spark: SparkSession, raw: dict[str, DataFrame], lake_root: str
                   as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Validate each delivered table and write the passing ones, typed, to bronze/<table>.
 
-    A failing table leaves its previous bronze copy untouched.
+    A failing table leaves its previous bronze copy untouched.  All findings
+    replace the table bronze/findings.
     """
-    verdicts, _ = validate(raw, as_of)
+    verdicts, findings = validate(raw, as_of)
+    sinks.write_table(spark.createDataFrame([tuple(f[c] for c in quality.FINDING_COLUMNS) for f in findings], quality.FINDING_SCHEMA),
+                      sinks.layer_path(lake_root, "bronze", "findings"))
     for t in TABLES:
         if verdicts[t]["passed"]:
             sinks.write_table(_TYPED[t](raw[t]), sinks.layer_path(lake_root, "bronze", t))
@@ -80,7 +83,9 @@ def quarantine_salaries(spark: SparkSession, raw: dict[str, DataFrame], lake_roo
         typed.salary_lines(raw["salaries"]), typed.typed_employees(raw["employees"]), as_of, keep_text=True))
     valid_path = sinks.layer_path(lake_root, "bronze", "salaries")
     rejected_path = sinks.layer_path(lake_root, "quarantine", "salaries")
-    sinks.write_table(judged.filter(F.col("reason").isNull()).select(*TYPED_SALARY_COLUMNS, F.lit(False).alias("cast_failed")), valid_path)
+    extra = [c for c in judged.columns if c not in TYPED_SALARY_COLUMNS + quality.QUARANTINE_TEXT_COLUMNS + ["extra_text", "reason"]]
+    sinks.write_table(judged.filter(F.col("reason").isNull()).select(*TYPED_SALARY_COLUMNS, F.lit(False).alias("cast_failed"),
+                                                                     *map(landing.quoted, extra)), valid_path)
     sinks.write_table(judged.filter(F.col("reason").isNotNull()), rejected_path)
     valid = sinks.read_table(spark, valid_path).select(*TYPED_SALARY_COLUMNS).withColumn("reason", F.lit(None).cast("string"))
     rejected = sinks.read_table(spark, rejected_path).select(*TYPED_SALARY_COLUMNS, "reason")
@@ -144,7 +149,7 @@ def dashboard_datasets(silver: DataFrame, lake_root: str, by_employee: DataFrame
     return series
 
 
-def _typed_from_raw(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def typed_from_raw(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {t: _TYPED[t](raw[t]) for t in TABLES}
 
 
@@ -180,9 +185,9 @@ def lake_run(spark: SparkSession, raw: dict[str, DataFrame], lake_root: str, mod
             if not ok and on_invalid == "stop":
                 steps.extend((job, "skipped") for job in planned[1:])
                 planned = []
-            tables = _typed_from_bronze(spark, lake_root) if ok else _typed_from_raw(raw)
+            tables = _typed_from_bronze(spark, lake_root) if ok else typed_from_raw(raw)
         else:
-            tables = _typed_from_raw(raw)
+            tables = typed_from_raw(raw)
         for current in planned:
             if current == "silver_enrich":
                 silver = silver_enrich(tables, lake_root, as_of)

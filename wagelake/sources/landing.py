@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Text columns of each delivered table, in delivery order.  Every table also
 # carries file_id, the delivered file a line came from.
@@ -28,6 +29,16 @@ def absent_columns(raw: DataFrame, table: str) -> list[str]:
     return [c for c in TEXT_COLUMNS[table] if c not in raw.columns]
 
 
+def quoted(name: str) -> Column:
+    """A column by its exact name, whatever characters it has."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def extra_columns(raw: DataFrame) -> list[str]:
+    """Columns of a delivered salary table beyond the declared ones."""
+    return [c for c in raw.columns if c not in TEXT_COLUMNS["salaries"] and c != "file_id"]
+
+
 def read_lines(spark: SparkSession, root: str, table: str) -> DataFrame:
     """All delivered lines of one table: its text columns, as far as delivered, and file_id."""
     df = spark.read.parquet(landing_path(root, table))
@@ -40,5 +51,6 @@ def read_ingest_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_all(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The three delivered tables by name."""
-    return {t: read_lines(spark, root, t) for t in TABLES}
+    """The three delivered tables by name; salaries keep any further column that one of their files has."""
+    salaries = spark.read.option("mergeSchema", True).parquet(landing_path(root, "salaries"))
+    return {t: salaries if t == "salaries" else read_lines(spark, root, t) for t in TABLES}
