@@ -46,6 +46,35 @@ def mean_of_sums(exact: Column, beyond: Column, n: Column) -> Column:
     return F.when(beyond.isNull(), ratio_to_double(exact, n)).otherwise(total_of_sums(exact, beyond) / n)
 
 
+SUM_PARTS_TYPE = f"struct<exact:{EXACT_SUM_TYPE},beyond:double>"
+
+
+def sum_parts(x: Column | str) -> Column:
+    """A sum of values of any size that can be stored and added to: its exact_sum and its beyond_sum."""
+    return F.struct(exact_sum(x).alias("exact"), beyond_sum(x).alias("beyond"))
+
+
+def added_parts(parts: str) -> Column:
+    """The sum of a column of sum_parts, in the same form."""
+    return F.struct(F.sum(f"{parts}.exact").alias("exact"), F.sum(f"{parts}.beyond").alias("beyond"))
+
+
+def parts_total(parts: Column | str) -> Column:
+    """A sum_parts as a double; null where no value was summed."""
+    return total_of_sums(_col(parts)["exact"], _col(parts)["beyond"])
+
+
+def parts_mean(parts: Column | str, n: Column) -> Column:
+    """Mean of the n values in a sum_parts."""
+    return mean_of_sums(_col(parts)["exact"], _col(parts)["beyond"], n)
+
+
+def parts_difference(a: Column, b: Column) -> Column:
+    """How much more one sum_parts is than another, rounded once unless very large values are in it."""
+    ordinary = a["beyond"].isNull() & b["beyond"].isNull()
+    return F.when(ordinary, (a["exact"] - b["exact"]).cast("double")).otherwise(parts_total(a) - parts_total(b))
+
+
 def exact_total(x: Column | str) -> Column:
     """Sum of all non-null values as a double, exact up to the one conversion for ordinary amounts."""
     return total_of_sums(exact_sum(x), beyond_sum(x))

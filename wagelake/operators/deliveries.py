@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagelake.functions.calendar import valid_period
-from wagelake.functions.numbers import exact_sum, exact_total
+from wagelake.functions.numbers import exact_total, parts_difference, parts_total, sum_parts
 from wagelake.operators.enrich import TYPED_CTES
 from wagelake.operators.typed import amount_sql, token_null_sql
 from wagelake.sources.landing import TEXT_COLUMNS
@@ -25,14 +25,14 @@ def _file_order(ingest_files: DataFrame) -> DataFrame:
 
 
 def monthly_amounts_by_file(salaries: DataFrame, ingest_files: DataFrame) -> DataFrame:
-    """employee_id, year, month, file_id, received_at, amount (decimal) per key and file.
+    """employee_id, year, month, file_id, received_at, amount (a stored sum) per key and file.
 
     Typed salary lines with an id and a valid period; repeats inside a file
     add up.  Lines of files unknown to ingest_files are left out.
     """
     lines = salaries.filter(F.col("employee_id").isNotNull() & valid_period("year", "month"))
     per_file = lines.groupBy("employee_id", "year", "month", "file_id").agg(
-        exact_sum("gross_salary").alias("amount"))
+        sum_parts("gross_salary").alias("amount"))
     return per_file.join(_file_order(ingest_files), "file_id")
 
 
@@ -58,7 +58,7 @@ def pay_state(amounts: DataFrame) -> DataFrame:
 def effective_monthly_pay(state: DataFrame) -> DataFrame:
     """employee_id, year, month, amount, source_file_id, files from a pay state."""
     return state.select("employee_id", "year", "month",
-                        F.col("last.amount").cast("double").alias("amount"),
+                        parts_total("last.amount").alias("amount"),
                         F.col("last.file_id").alias("source_file_id"), "files")
 
 
@@ -68,9 +68,9 @@ def correction_restatements(state: DataFrame) -> DataFrame:
     return state.filter(changed).select(
         "employee_id", "year", "month",
         F.col("first.file_id").alias("first_file_id"), F.col("last.file_id").alias("last_file_id"),
-        F.col("first.amount").cast("double").alias("first_amount"),
-        F.col("last.amount").cast("double").alias("last_amount"),
-        (F.col("last.amount") - F.col("first.amount")).cast("double").alias("delta"))
+        parts_total("first.amount").alias("first_amount"),
+        parts_total("last.amount").alias("last_amount"),
+        parts_difference(F.col("last.amount"), F.col("first.amount")).alias("delta"))
 
 
 def employee_file_lines(employees: DataFrame, ingest_files: DataFrame) -> DataFrame:

@@ -153,21 +153,22 @@ def salary_by_department_month(silver: DataFrame) -> DataFrame:
 def running_payroll_by_department(silver: DataFrame) -> DataFrame:
     """Cumulative monthly payroll per department and each month's share of the total.
 
-    Totals stay decimal until the end so the running sum is exact; the
-    window holds one department's months, never its salary lines.
+    Ordinary amounts stay decimal until the end so the running sum is exact;
+    the window holds one department's months, never its salary lines.
     """
     dated = (pay_rows(silver, monthly=True).filter(F.col("department").isNotNull())
              .withColumn("date", period_date("year", "month")).filter(F.col("date").isNotNull()))
     monthly = dated.groupBy("department", "date").agg(
-        F.coalesce(F.sum("exact_pay"), F.lit(0).cast("decimal(38,6)")).alias("total"))
+        F.coalesce(F.sum("exact_pay"), F.lit(0).cast("decimal(38,6)")).alias("exact"), F.sum("beyond_pay").alias("beyond"))
     upto = Window.partitionBy("department").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy("department")
-    grand = F.sum("total").over(whole)
+    total = total_of_sums(F.col("exact"), F.col("beyond"))
+    grand = total_of_sums(F.sum("exact").over(whole), F.sum("beyond").over(whole))
     return monthly.select(
         "department", "date",
-        F.col("total").cast("double").alias("gross_total"),
-        F.sum("total").over(upto).cast("double").alias("running_total"),
-        F.when(grand != 0, F.col("total").cast("double") / grand.cast("double")).alias("share"),
+        total.alias("gross_total"),
+        total_of_sums(F.sum("exact").over(upto), F.sum("beyond").over(upto)).alias("running_total"),
+        F.when(grand != 0, total / grand).alias("share"),
     )
 
 

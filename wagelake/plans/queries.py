@@ -316,7 +316,7 @@ def effective_monthly_pay(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Monthly pay per employee: salary files merged in arrival order into a keyed table."""
     lake = Lake(spark, landing_dir)
     return upserts.update_monthly_pay(spark, lake.typed_salaries(), lake.ingest_files(),
-                                      _state_root(spark, landing_dir, "monthly_pay"))
+                                      _state_root(spark, landing_dir, "monthly_pay_sums"))
 
 
 def correction_restatements(spark: SparkSession, landing_dir: str) -> DataFrame:

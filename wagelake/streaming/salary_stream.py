@@ -32,13 +32,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wagelake import DEFAULT_AS_OF
 from wagelake.functions.calendar import day_month_year, period_date, tenure_in_months
-from wagelake.functions.numbers import exact_sum, ratio_to_double
+from wagelake.functions.numbers import SUM_PARTS_TYPE, added_parts, parts_mean, parts_total, sum_parts
 from wagelake.operators import quality, typed
 from wagelake.session import checkpoint_dir
 from wagelake.sources.landing import TEXT_COLUMNS
 
 SALARY_TEXT_SCHEMA = ", ".join(f"{c} string" for c in TEXT_COLUMNS["salaries"]) + ", file_id bigint"
-_AMOUNT = "decimal(38,6)"
 
 
 def read_salary_stream(spark: SparkSession, landing_folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -156,16 +155,16 @@ def track_monthly_trend(spark: SparkSession, landing_folder: str, employees: Dat
     enriched = _enriched_stream(lines, employees, departments, as_of)
     dated = enriched.withColumn("date", period_date("year", "month")).filter(F.col("date").isNotNull())
     _stateful_changes(dated, ["date"],
-                      [exact_sum("gross_salary").alias("total"),
+                      [sum_parts("gross_salary").alias("total"),
                        F.count("gross_salary").alias("n")],
-                      os.path.join(out_root, "trend_changes"), os.path.join(out_root, "_checkpoint_trend"))
+                      os.path.join(out_root, "trend_sums"), os.path.join(out_root, "_checkpoint_trend_sums"))
 
 
 def monthly_trend_table(spark: SparkSession, out_root: str) -> DataFrame:
     """date, avg_gross_salary from the trend change table."""
-    changes = read_batches(spark, os.path.join(out_root, "trend_changes"), f"date date, total {_AMOUNT}, n bigint")
+    changes = read_batches(spark, os.path.join(out_root, "trend_sums"), f"date date, total {SUM_PARTS_TYPE}, n bigint")
     current = latest_per_key(changes, ["date"])
-    return current.select("date", ratio_to_double(F.col("total"), F.col("n")).alias("avg_gross_salary"))
+    return current.select("date", parts_mean("total", F.col("n")).alias("avg_gross_salary"))
 
 
 def track_department_pay(spark: SparkSession, landing_folder: str, employees: DataFrame, departments: DataFrame,
@@ -176,21 +175,21 @@ def track_department_pay(spark: SparkSession, landing_folder: str, employees: Da
     dated = (enriched.withColumn("date", period_date("year", "month"))
              .filter(F.col("date").isNotNull() & F.col("department").isNotNull()))
     _stateful_changes(dated, ["department", "date", "employee_id"],
-                      [F.count(F.lit(1)).alias("lines"), exact_sum("gross_salary").alias("total"),
+                      [F.count(F.lit(1)).alias("lines"), sum_parts("gross_salary").alias("total"),
                        F.count("gross_salary").alias("n")],
-                      os.path.join(out_root, "department_pay_changes"), os.path.join(out_root, "_checkpoint_dept"))
+                      os.path.join(out_root, "department_pay_sums"), os.path.join(out_root, "_checkpoint_department_pay_sums"))
 
 
 def department_pay_table(spark: SparkSession, out_root: str) -> DataFrame:
     """department, date, lines, employees, gross_total, avg_gross_salary from the change table."""
-    changes = read_batches(spark, os.path.join(out_root, "department_pay_changes"),
-                           f"department string, date date, employee_id bigint, lines bigint, total {_AMOUNT}, n bigint")
+    changes = read_batches(spark, os.path.join(out_root, "department_pay_sums"),
+                           f"department string, date date, employee_id bigint, lines bigint, total {SUM_PARTS_TYPE}, n bigint")
     current = latest_per_key(changes, ["department", "date", "employee_id"])
     out = current.groupBy("department", "date").agg(
         F.sum("lines").alias("lines"), F.count("employee_id").alias("employees"),
-        F.sum("total").alias("total"), F.sum("n").alias("n"))
-    return out.select("department", "date", "lines", "employees", F.col("total").cast("double").alias("gross_total"),
-                      ratio_to_double(F.col("total"), F.col("n")).alias("avg_gross_salary"))
+        added_parts("total").alias("total"), F.sum("n").alias("n"))
+    return out.select("department", "date", "lines", "employees", parts_total("total").alias("gross_total"),
+                      parts_mean("total", F.col("n")).alias("avg_gross_salary"))
 
 
 def watch_orphans(spark: SparkSession, landing_folder: str, employees: DataFrame, ingest_files: DataFrame,
