@@ -2,7 +2,8 @@
 
 Each stage takes the documents its predecessor kept; run() writes every
 stage's result as Parquet in the shared checkpoint folder and reads it back,
-so a later stage never repeats an earlier one.
+so a later stage never repeats an earlier one.  These folders, named corpus-*,
+stay until the checkpoint folder is cleared; the result is read from the last.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from wagelake.llm.piece_tokens import encode_texts
 from wagelake.llm.queries import piece_model
 from wagelake.llm.simhash_dedup import near_duplicates
 from wagelake.session import checkpoint_dir
+from wagelake.sources.landing import quoted
 
 LEAST_PROBABILITY = 0.5
 
@@ -27,13 +29,19 @@ LEAST_PROBABILITY = 0.5
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """docs but for those in the first column of ids; documents without an id stay."""
     checkpoint_dir(docs.sparkSession)
-    ids = ids.select(F.col(ids.columns[0]).alias("_id")).distinct().checkpoint()  # measured, then joined
-    return docs.join(sized(ids), F.col("doc_id") == F.col("_id"), "left_anti")
+    ids = sized(ids.select(ids.columns[0]).distinct().checkpoint())  # measured, then joined
+    return docs.join(ids, docs["doc_id"] == ids[ids.columns[0]], "left_anti")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in one of the labelled languages; texts in none of them, or without text, go."""
-    found = identify_documents(docs, train(docs))
+    """Documents in one of the labelled languages; texts in none of them, or without text, go.
+
+    Where no document has a language label there is nothing to go by, and all stay.
+    """
+    model = train(docs)
+    if model.languages == [UNKNOWN]:
+        return docs
+    found = identify_documents(docs, model)
     # Sources share a prior, but a document needs evidence of its own to stay.
     unclear = (F.col("language") == UNKNOWN) | (F.col("text_language") == UNKNOWN) | (F.col("probability") < LEAST_PROBABILITY)
     return _without(docs, found.where(unclear))
@@ -42,15 +50,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without recurring lines; those with nothing else go."""
     changed = drop_recurring_lines(docs)
+    length = F.when(F.col("n_dropped") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return (changed.where((F.col("n_dropped") == 0) | (F.trim(F.translate("text", "\n\t\r", "   ")) != ""))
-            .select(*[F.when(F.col("n_dropped") > 0, F.length("text").cast("long")).otherwise(F.col(c)).alias(c) if c == "n_chars" else c
-                      for c in docs.columns]))
+            .select(*[length.alias(c) if c == "n_chars" else quoted(c) for c in docs.columns]))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near-duplicates."""
-    groups = near_duplicates(docs)
-    return _without(docs, groups.where("id <> component_id"))
+    """The first document of each group of near-duplicates; of rows with one id, one row."""
+    groups = near_duplicates(docs).checkpoint()
+    repeated = groups.where("id is not null").groupBy("id").count().where("count > 1").select("id")
+    kept = _without(docs, groups.where("id <> component_id"))
+    ids = sized(repeated.checkpoint())
+    return _without(kept, repeated).unionAll(kept.join(ids, kept["doc_id"] == ids["id"], "left_semi").dropDuplicates(["doc_id"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

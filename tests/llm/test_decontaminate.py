@@ -4,7 +4,7 @@ import re
 import pytest
 
 from wagelake.llm import decontaminate
-from wagelake.llm.decontaminate import build_index, contaminated, wand
+from wagelake.llm.decontaminate import Weights, build_index, contaminated, wand
 
 
 def sentence(rng, n):
@@ -13,7 +13,8 @@ def sentence(rng, n):
 
 def test_wand_equals_full_scoring():
     rng = random.Random(1)
-    index = build_index([(i, " ".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randrange(1, 12))), "z") for i in range(200)], 3)
+    items = [(i, [rng.choice("abcdefghijklmnop") for _ in range(rng.randrange(1, 12))], ["z"]) for i in range(200)]
+    index = build_index(items, 3, Weights(200, 7.0, {w: sum(w in q + a for _, q, a in items) for w in "abcdefghijklmnopz"}))
     for _ in range(100):
         terms = rng.sample(range(len(index.words)), 6)
         scores: dict[int, float] = {}
@@ -57,3 +58,18 @@ def test_question_and_answer_stand_together(spark):
     texts += [f"{sentence(rng, n)} {question} The answer is: Zeus. {sentence(rng, 50)}" for n in range(1, 40)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {r.id for r in contaminated(docs, items).collect()} == set(range(1, 40))
+
+
+def test_other_items_change_no_match(spark, monkeypatch):
+    """Neither a very long item, nor the number of indexes that the items fill."""
+    rng = random.Random(4)
+    pairs = [(i, sentence(rng, 12), sentence(rng, 3)) for i in range(30)]
+    texts = [f"{sentence(rng, 30)} {q} {sentence(rng, gap)} {a} {sentence(rng, 2000)}" for gap, (_, q, a) in zip((1, 5, 20, 300, 1500), pairs)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    schema = "item_id long, question string, answer string"
+    alone = contaminated(docs, spark.createDataFrame(pairs, schema)).collect()
+    assert {(r.id, r.item_id) for r in alone} == {(0, 0), (1, 1), (2, 2)}
+    more = contaminated(docs, spark.createDataFrame([*pairs, (99, sentence(rng, 2000), "Hera")], schema))
+    assert {(r.id, r.item_id) for r in more.collect()} == {(0, 0), (1, 1), (2, 2)}
+    monkeypatch.setattr(decontaminate, "INDEX_BYTES", 300)
+    assert {r.id: round(r.score, 6) for r in contaminated(docs, spark.createDataFrame(pairs, schema)).collect()} == {r.id: round(r.score, 6) for r in alone}

@@ -1,6 +1,7 @@
 import random
+import time
 
-from wagelake.llm.language_id import identify, identify_documents, identify_pages, train
+from wagelake.llm.language_id import identify, identify_documents, identify_pages, train, visible_text
 
 # Made-up words that stand for two languages.
 WORDS = {"en": "the and with over house river stone under light".split(), "de": "der und über schön straße nicht größe haus wald".split()}
@@ -51,3 +52,22 @@ def test_rare_languages_are_learnt(spark):
     assert model.languages == ["de", "en", "fi", "und"]
     held = spark.createDataFrame([(i, t, "s3") for i, t in enumerate(texts[2:])], "doc_id long, text string, source string")
     assert {r.language for r in identify_documents(held, model).collect()} == {"fi"}
+
+
+def test_markup_is_read_in_one_pass():
+    page = "a<b c='1'>d</b><!-- <p>no</p> -->e<SCRIPT x>f < g</script >h<style>i</style>&amp;j&#38;k & l;<style>m<n>o <!-- p <q"
+    assert visible_text(page).split() == "a d e h j k & l; m o <!-- p <q".split()
+    start = time.time()
+    for unit in ("<", "<!--", "<script>", "<html ", "&", "&a", "</script", "<!-->", "<style"):
+        visible_text(unit * (1_000_000 // len(unit)))
+        visible_text(unit * (1_000_000 // len(unit)) + ">")
+    assert time.time() - start < 18
+
+
+def test_address_suffix_is_learnt_from_other_pages(spark):
+    rng = random.Random(4)
+    model = train(table(spark, rng, 200))
+    rows = [(i, sentence(rng, lang, 30), f"h{i}.{suffix}") for i in range(60) for lang, suffix in [("de", "qa") if i % 2 else ("en", "qb")]]
+    rows += [(100, "", "new.qa"), (101, "", "new.qb")]
+    found = {r.id: r.language for r in identify(spark.createDataFrame([(*r, None) for r in rows], "id long, text string, host string, declared string"), model).collect()}
+    assert (found[100], found[101]) == ("de", "en")

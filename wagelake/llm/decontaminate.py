@@ -9,14 +9,20 @@ Every passage of every training text is a query: windows of text long
 enough to hold any item whole.  Adding up a passage's block maxima bounds
 the score of all items in the block; only blocks that can reach the
 threshold are searched, with WAND: postings are visited in item order, and
-items whose bound is too low are skipped.  What scores enough is verified:
-both the question and the answer must stand in that passage, by their runs
-of words.
+items whose bound is too low are skipped.  What scores enough is verified in
+passages of the item's own length: one of them must reach the threshold by
+itself, and both the question and the answer must stand in it, by their runs
+of words.  Items of similar length share an index, so that long ones don't
+lengthen the passages of short ones.
+
+What a word weighs depends on all items, however many indexes they fill.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain, repeat
@@ -26,10 +32,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagelake.session import checkpoint_dir
+
 K1, B = 1.2, 0.75
 BLOCKS = 100                 # blocks of items in an index
 INDEX_BYTES = 8 << 20        # test text indexed and sent to the tasks at once; more of it takes more passes
 SLICE_WORDS = 1 << 16        # words scored at once
+LEAST_PASSAGE = 64           # words; the passage of shorter items
+LENGTH_STEP = 4              # items of one index differ in length by this factor at most
 WORD = re.compile(r"\w+")
 MATCHES = "id bigint, item_id bigint, score double, question_overlap double, answer_overlap double"
 
@@ -44,6 +54,8 @@ class Index:
     block_of: np.ndarray
     block_max: np.ndarray
     window: int
+    lengths: list[int]
+    shares: list[dict[str, float]]
     questions: list[set[tuple[str, ...]]]
     answers: list[set[tuple[str, ...]]]
 
@@ -54,28 +66,35 @@ def _runs(words: list[str], size: int) -> set[tuple[str, ...]]:
     return set(zip(*(words[i:] for i in range(size)))) if size else set()
 
 
+def _passage(question: list[str], answer: list[str]) -> int:
+    return max(LEAST_PASSAGE, len(question) + len(answer))
+
+
 def split_item(text: str) -> tuple[str, str]:
     """Question and answer of an item that has both in one text: its last sentence is the answer."""
     parts = re.split(r"(?<=[.!?])\s+", text.strip())
     return " ".join(parts[:-1]), parts[-1]
 
 
-def build_index(items: list[tuple[int, str, str]], run: int) -> Index:
-    """Index items given as (id, question, answer); items without words are left out."""
-    texts = [(i, WORD.findall((q or "").lower()), WORD.findall((a or "").lower())) for i, q, a in items]
-    texts = [x for x in texts if x[1] or x[2]]
-    mean = sum(len(q) + len(a) for _, q, a in texts) / max(1, len(texts))
-    counts = []
-    found: dict[str, int] = {}
-    for _, q, a in texts:
-        tally: dict[str, int] = {}
-        for word in q + a:
-            tally[word] = tally.get(word, 0) + 1
-        counts.append(tally)
-        for word in tally:
-            found[word] = found.get(word, 0) + 1
-    words = {w: i for i, w in enumerate(found)}
-    idf = {w: np.log(1 + (len(texts) - n + 0.5) / (n + 0.5)) for w, n in found.items()}
+@dataclass
+class Weights:
+    """What the weight of a word rests on: items in all, their mean length, and the items with each word."""
+
+    items: int
+    mean: float
+    found: dict[str, int]
+
+    def idf(self, word: str) -> float:
+        return float(np.log(1 + (self.items - self.found[word] + 0.5) / (self.found[word] + 0.5)))
+
+
+def build_index(texts: list[tuple[int, list[str], list[str]]], run: int, weights: Weights) -> Index:
+    """Index items given as (id, words of the question, words of the answer)."""
+    mean = weights.mean
+    counts = [Counter(q + a) for _, q, a in texts]
+    words = {w: i for i, w in enumerate(dict.fromkeys(chain.from_iterable(counts)))}
+    idf = {w: weights.idf(w) for w in words}
+    shares = []
     postings: list[list[tuple[int, float]]] = [[] for _ in words]
     size = max(1, -(-len(texts) // BLOCKS))
     block_max = np.zeros((len(words) + 1, -(-len(texts) // size) if texts else 1), np.float32)
@@ -83,12 +102,13 @@ def build_index(items: list[tuple[int, str, str]], run: int) -> Index:
         length = K1 * (1 - B + B * sum(tally.values()) / mean)
         weight = {w: idf[w] * n * (K1 + 1) / (n + length) for w, n in tally.items()}
         total = sum(weight.values())
+        shares.append({w: x / total for w, x in weight.items()})
         for word, x in weight.items():
             postings[words[word]].append((item, x / total))
             at = words[word], item // size
             block_max[at] = max(block_max[at], x / total)
     return Index([i for i, _, _ in texts], words, postings, np.arange(len(texts)) // size, block_max,
-                 max([len(q) + len(a) for _, q, a in texts], default=1), [_runs(q, run) for _, q, _ in texts], [_runs(a, run) for _, _, a in texts])
+                 max([_passage(q, a) for _, q, a in texts], default=1), [_passage(q, a) for _, q, a in texts], shares, [_runs(q, run) for _, q, _ in texts], [_runs(a, run) for _, _, a in texts])
 
 
 def wand(index: Index, terms: list[int], blocks: set[int], threshold: float) -> list[tuple[int, float]]:
@@ -118,20 +138,35 @@ def wand(index: Index, terms: list[int], blocks: set[int], threshold: float) ->
     return found
 
 
-def search(index: Index, texts: list[str], threshold: float, overlap: float, run: int) -> Iterator[tuple[int, int, float, float, float]]:
+def _verified(index: Index, item: int, words: list[str], first: int, threshold: float, overlap: float, run: int) -> tuple[float, float, float]:
+    """Best (score, question overlap, answer overlap) in passages of the item's length that begin in `window` words from `first`; else zeros."""
+    length, shares, best = index.lengths[item], index.shares[item], (0.0, 0.0, 0.0)
+    for start in range(-(-first // length) * length, min(first + index.window, len(words)), length):
+        score = sum(shares.get(w, 0.0) for w in set(words[start: start + 2 * length]))
+        if score >= threshold - 1e-6:
+            near = words[start: start + length * 5 // 2]  # half a length more, for words put between question and answer
+            overlaps = [len(wanted & _runs(near, len(next(iter(wanted))))) / len(wanted) if wanted else 1.0
+                        for wanted in (index.questions[item], index.answers[item])]
+            if min(overlaps) >= overlap:
+                best = max(best, (score, *overlaps))
+    return best
+
+
+def search(indexes: list[Index], texts: list[str], threshold: float, overlap: float, run: int) -> Iterator[tuple[int, int, float, float, float]]:
     """(text number, item id, score, question overlap, answer overlap) of every verified match."""
-    missing = len(index.words)
     words: list[list[str]] = []
     held, first = 0, 0
     for number, text in enumerate(texts):
         words.append(WORD.findall(text.lower()))
         held += len(words[-1])
         if held >= SLICE_WORDS or number == len(texts) - 1:
-            yield from _search(index, words, first, missing, threshold, overlap, run)
+            for index in indexes:
+                yield from _search(index, words, first, threshold, overlap, run)
             words, held, first = [], 0, number + 1
 
 
-def _search(index, words, first, missing, threshold, overlap, run):
+def _search(index, words, first, threshold, overlap, run):
+    missing = len(index.words)
     lengths = np.array([len(w) for w in words])
     terms = np.fromiter(map(index.words.get, chain.from_iterable(words), repeat(missing)), np.int64, int(lengths.sum()))
     ends = np.cumsum(lengths)
@@ -157,17 +192,10 @@ def _search(index, words, first, missing, threshold, overlap, run):
             step = passage[first_term[i]]
             own = int(owner[step])
             start = int(steps[step] - ends[own] + lengths[own])
-            near = words[own][start: start + index.window * 5 // 2]  # half a step more, for words put between question and answer
-            seen: dict[int, set] = {}
-            for item, score in wand(index, terms[first_term[i]: high].tolist(), set(np.flatnonzero(bound[i] >= threshold).tolist()), threshold):
-                shares = []
-                for wanted in (index.questions[item], index.answers[item]):
-                    size = len(next(iter(wanted), ()))
-                    if size not in seen:
-                        seen[size] = _runs(near, size)
-                    shares.append(len(wanted & seen[size]) / len(wanted) if wanted else 1.0)
-                if min(shares) >= overlap:
-                    best[own, item] = max(best.get((own, item), (0.0, 0.0, 0.0)), (score, *shares))
+            for item, _ in wand(index, terms[first_term[i]: high].tolist(), set(np.flatnonzero(bound[i] >= threshold).tolist()), threshold):
+                match = _verified(index, item, words[own], start, threshold, overlap, run)
+                if match[0]:
+                    best[own, item] = max(best.get((own, item), match), match)
     for (text, item), match in best.items():
         yield first + text, index.ids[item], *match
 
@@ -184,15 +212,33 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
     """
     whole = "text" in items.columns
     parts = ["text"] if whole else ["question", "answer"]
-    items = items.select("item_id", *parts).where("item_id is not null")
-    size = items.agg(F.sum(sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in parts), F.lit(0)))).first()[0] or 0
-    passes = max(1, -(-size // INDEX_BYTES))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = [split_item(t or "") for t in batch.column(1).to_pylist()] if whole else zip(*(c.to_pylist() for c in batch.columns[1:]))
+            words = [[WORD.findall((x or "").lower()) for x in pair] for pair in pairs]
+            columns = [pa.array([w[i] for w in words], pa.list_(pa.string())) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["item_id", "question", "answer"])
+
+    checkpoint_dir(docs.sparkSession)
+    items = (items.select(F.col("item_id").cast("long").alias("item_id"), *parts).where("item_id is not null")
+             .mapInArrow(split, "item_id bigint, question array<string>, answer array<string>")
+             .withColumn("words", F.concat("question", "answer")).where(F.size("words") > 0).checkpoint())
+    count, mean, size = items.agg(F.count("item_id"), F.avg(F.size("words")), F.sum(F.octet_length(F.array_join("words", " ")))).first()
+    passes = max(1, -(-(size or 0) // INDEX_BYTES))
+    batch_of = F.pmod(F.xxhash64("item_id"), F.lit(passes))
+    words = items.select(batch_of.alias("batch"), F.explode(F.array_distinct("words")).alias("word"))
+    found_in = words.groupBy("word").agg(F.count("batch").alias("n"))
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     found = None
     for number in range(passes):
-        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == number).orderBy("item_id", *parts).collect()
-        index = build_index([(r.item_id, *(split_item(r.text or "") if whole else (r.question, r.answer))) for r in rows], run)
-        shared = docs.sparkSession.sparkContext.broadcast(index)
+        rows = items.where(batch_of == number).orderBy("item_id", "question", "answer").collect()
+        own = found_in.join(words.where(F.col("batch") == number), "word", "left_semi").collect()
+        weights = Weights(count, mean or 0.0, {r.word: r.n for r in own})
+        groups: dict[int, list] = {}
+        for r in rows:
+            groups.setdefault(int(math.log(_passage(r.question, r.answer) / LEAST_PASSAGE, LENGTH_STEP)), []).append((r.item_id, r.question, r.answer))
+        shared = docs.sparkSession.sparkContext.broadcast([build_index(group, run, weights) for group in groups.values()])
 
         def match(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:

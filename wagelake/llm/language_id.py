@@ -1,10 +1,11 @@
 """Tells the language of pages and documents by weighing all evidence there is.
 
 The evidence: how likely the text is under each language's byte trigrams,
-the language the markup declares, the country suffix of the address, and
-what else the same host has.  Host priors are smoothed down a hierarchy:
-few pages on a host say little, so the host leans on its domain, the domain
-on its suffix, and the suffix on all pages.  A page's own text does not
+the language the markup declares, what other pages under the same address
+suffix are written in, and what else the same host has.  Priors are smoothed
+down a hierarchy: few pages on a host say little, so the host leans on its
+domain, the domain on its suffix, and the suffix on all pages.  What a suffix
+says is thus learnt from the pages themselves.  A page's own text does not
 count towards its own prior.
 """
 
@@ -27,14 +28,11 @@ BUCKETS = 1 << 16           # hashed trigrams
 SLICE_BYTES = 1 << 20
 DEPENDENCE = 3.0            # each byte counts in three trigrams
 DECLARED_RIGHT = 0.9        # share of pages whose markup names the right language
-SUFFIX_RIGHT = 0.7
 PRIOR_PAGES = 5.0           # pages that the level above counts for in a prior
-# Main language of some country suffixes; all others say nothing.
-SUFFIX_LANGUAGE = {
-    "ar": "es", "at": "de", "au": "en", "cl": "es", "co": "es", "de": "de", "es": "es", "fr": "fr",
-    "ie": "en", "mx": "es", "nz": "en", "pe": "es", "uk": "en", "us": "en",
-}
-HIDDEN = re.compile(r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;")
+ENTITY = re.compile(r"&#?\w++;")
+# What begins in markup, and where it ends; the first one that fits counts.
+HIDDEN = [(re.compile("<!--"), re.compile("-->")), (re.compile(r"(?i)<script\b"), re.compile(r"(?i)</script\s*+>")),
+          (re.compile(r"(?i)<style\b"), re.compile(r"(?i)</style\s*+>")), (re.compile("<"), re.compile(">"))]
 
 
 @dataclass
@@ -45,6 +43,28 @@ class LanguageModel:
     scores: np.ndarray
 
 
+def visible_text(html: str) -> str:
+    """A page without tags, comments, scripts, styles and entities, read once from start to end.
+
+    What never ends hides no text: an unclosed script or comment counts as a
+    tag, and an unclosed tag as text.
+    """
+    parts, at, endless = [], 0, set()
+    while (begin := html.find("<", at)) >= 0:
+        end = None
+        for i, (first, last) in enumerate(HIDDEN):
+            if i not in endless and first.match(html, begin):
+                end = last.search(html, begin + 1)
+                if end:
+                    break
+                endless.add(i)  # so it is not looked for again
+        if end is None:
+            break
+        parts.append(html[at: begin])
+        at = end.end()
+    return ENTITY.sub(" ", " ".join([*parts, html[at:]]))
+
+
 def _trigrams(data: np.ndarray) -> np.ndarray:
     """Hashed trigrams of bytes, A-Z in lower case."""
     low = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint32)
@@ -131,13 +151,11 @@ def identify(rows: DataFrame, model: LanguageModel, markup: bool = False) -> Dat
         for batch in batches:
             texts = batch.column(1)
             if markup:
-                texts = pa.array([HIDDEN.sub(" ", t or "") for t in texts.to_pylist()], pa.string())
+                texts = pa.array([visible_text(t or "") for t in texts.to_pylist()], pa.string())
             data, cuts = batch_bytes(texts)
             scores = text_scores(shared.value, data, cuts)
-            hosts = batch.column(2).to_pylist()
             said = [re.split("[-_]", d or "")[0].lower() for d in batch.column(3).to_pylist()]
-            suffixes = [SUFFIX_LANGUAGE.get(h.rpartition(".")[2]) for h in hosts]
-            fused = scores + _named(said, names, DECLARED_RIGHT) + _named(suffixes, names, SUFFIX_RIGHT)
+            fused = scores + _named(said, names, DECLARED_RIGHT)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), _lists(scores), _lists(fused), _lists(_softmax(scores))],
                                              ["id", "host", "scores", "fused", "p"])
 
@@ -174,7 +192,7 @@ def identify(rows: DataFrame, model: LanguageModel, markup: bool = False) -> Dat
 def identify_pages(pages: DataFrame, model: LanguageModel) -> DataFrame:
     """Languages of web pages with page_id, url and html; see identify."""
     host = F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)
-    declared = F.regexp_extract("html", r"(?i)<html\b[^>]*?\slang\s*=\s*[\"']?([A-Za-z_-]+)", 1)
+    declared = F.regexp_extract(F.regexp_extract("html", r"(?i)<html\b[^>]*+", 0), r"(?i)\slang\s*+=\s*+[\"']?([A-Za-z_-]+)", 1)
     return identify(pages.select(F.col("page_id").alias("id"), F.col("html").alias("text"), F.lower(host).alias("host"), declared.alias("declared")), model, True)
 
 
