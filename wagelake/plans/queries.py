@@ -24,7 +24,7 @@ from wagelake.functions.numbers import amount_text
 from wagelake.functions.text import all_null, null_if_missing
 from wagelake.operators import (anomalies, bands, deliveries, enrich, estimate, identity, metrics, payroll_views,
                                 people, quality, sketches, typed)
-from wagelake.plans import jobs, upserts
+from wagelake.plans import jobs, silver_changes, upserts
 from wagelake.session import lake_root
 from wagelake.sources import landing, sinks
 from wagelake.sources.landing import TABLES
@@ -560,6 +560,13 @@ def silver_enrich(spark: SparkSession, landing_dir: str) -> DataFrame:
     return jobs.silver_enrich(_typed_tables(lake), lake_root(spark), lake.as_of)
 
 
+def silver_from_changes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Take in each month's deliveries that silver lacks; return what every one of them changed."""
+    lake = Lake(spark, landing_dir)
+    return silver_changes.update_silver(spark, landing.read_all(spark, landing_dir), lake.ingest_files(),
+                                        _state_root(spark, landing_dir, "silver_changes"), lake.as_of)
+
+
 def gold_summary_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Write the three-section summary report; return its lines."""
     return jobs.gold_summary_report(Lake(spark, landing_dir).pay(), lake_root(spark))
