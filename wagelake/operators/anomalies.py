@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagelake.functions.numbers import parts_total
 from wagelake.operators.people import monthly_totals
 from wagelake.session import checkpoint_dir
 
@@ -28,7 +29,7 @@ def _robust_z(x, median, mad):
 
 def pay_anomaly_scores(salaries: DataFrame, employees: DataFrame) -> DataFrame:
     monthly = (monthly_totals(salaries, skip_null_amounts=True)
-               .select("employee_id", "period", F.col("total").cast("double").alias("month_total")))
+               .select("employee_id", "period", parts_total("total").alias("month_total")))
     position = (employees.filter(F.col("employee_id").isNotNull() & F.col("position").isNotNull())
                 .groupBy("employee_id").agg(F.min("position").alias("position")))
     # The employee-month table feeds four statistics; it is checkpointed to
