@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagelake import DEFAULT_AS_OF
@@ -105,13 +105,46 @@ def row_checks(lines: DataFrame, table: str, as_of: date = DEFAULT_AS_OF, absent
                            F.col("f.violations").cast("bigint").alias("violations"))
 
 
-def _violated(checks: DataFrame) -> DataFrame:
+VALUE_COUNT = "value_count"
+
+
+def file_checks(lines: DataFrame, table: str, as_of: date = DEFAULT_AS_OF, absent: Sequence[str] = ()) -> DataFrame:
+    """The counts behind row_checks for each delivered file, from one aggregation; merged_checks adds them up.
+
+    Rows have file_id and the finding columns.  Lines come as rule
+    'line_count', present values of each column as 'value_count'.
+    """
+    counts = [(LINE_COUNT, "", "", F.count(F.lit(1)))]
+    counts += [(rule, col, severity, F.count_if(F.coalesce(cond, F.lit(False))))
+               for rule, col, severity, cond in _row_rules(lines, table, as_of) if col not in absent]
+    counts += [(VALUE_COUNT, col, "", F.count(value)) for col, value in _delivered(lines, table).items() if col not in absent]
+    counts += [("missing_column", col, WARNING, F.max(F.lit(1)).cast("bigint")) for col in absent]
+    by_file = lines.groupBy("file_id").agg(*[c[3].alias(f"_c{i}") for i, c in enumerate(counts)])
+    entries = [F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"), F.lit(severity).alias("severity"),
+                        F.col(f"_c{i}").alias("violations")) for i, (rule, col, severity, _) in enumerate(counts)]
+    return by_file.select("file_id", F.explode(F.array(*entries)).alias("f")).select(
+        "file_id", F.lit(table).alias("table_name"), "f.*")
+
+
+def merged_checks(counts: DataFrame, *keys: str) -> DataFrame:
+    """row_checks of all files together, or of each group of `keys`, from the counts of file_checks."""
+    total = F.when(F.col("rule") == "missing_column", F.max("violations")).otherwise(F.sum("violations"))
+    merged = counts.groupBy(*keys, "table_name", "rule", "column_name", "severity").agg(total.alias("violations"))
+    lines = F.max(F.when(F.col("rule") == LINE_COUNT, F.col("violations"))).over(Window.partitionBy(*keys, "table_name"))
+    values = F.col("rule") == VALUE_COUNT
+    return merged.withColumn("_lines", lines).select(
+        *keys, "table_name", F.when(values, "empty_column").otherwise(F.col("rule")).alias("rule"), "column_name",
+        F.when(values, WARNING).otherwise(F.col("severity")).alias("severity"),
+        F.when(~values, F.col("violations")).when(F.col("violations") == 0, F.col("_lines")).otherwise(0).alias("violations"))
+
+
+def violated(checks: DataFrame) -> DataFrame:
     return checks.filter((F.col("rule") != LINE_COUNT) & (F.col("violations") > 0))
 
 
 def row_findings(lines: DataFrame, table: str, as_of: date = DEFAULT_AS_OF, absent: Sequence[str] = ()) -> DataFrame:
     """Findings of the per-row rules and the column warnings, in one aggregation."""
-    return _violated(row_checks(lines, table, as_of, absent))
+    return violated(row_checks(lines, table, as_of, absent))
 
 
 def reference_key_check(salaries: DataFrame, parent: DataFrame | None,
@@ -146,7 +179,11 @@ def orphan_employee_ids(orphans: DataFrame) -> DataFrame:
 
 def orphan_findings(orphans: DataFrame) -> DataFrame:
     """orphan_rows and orphan_keys findings of the salaries table."""
-    per_key = orphan_employee_ids(orphans)
+    return orphan_totals(orphan_employee_ids(orphans))
+
+
+def orphan_totals(per_key: DataFrame) -> DataFrame:
+    """The findings of orphan_findings from the lines of each unknown id."""
     totals = per_key.agg(F.coalesce(F.sum("lines"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("keys"))
     entries = F.array(
         F.struct(F.lit("orphan_rows").alias("rule"), F.col("rows").cast("bigint").alias("violations")),
@@ -181,7 +218,7 @@ def all_checks(departments: DataFrame, employees: DataFrame, salaries: DataFrame
 def all_findings(departments: DataFrame, employees: DataFrame, salaries: DataFrame, as_of: date = DEFAULT_AS_OF,
                  absent: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """The findings among all_checks."""
-    return _violated(all_checks(departments, employees, salaries, as_of, absent))
+    return violated(all_checks(departments, employees, salaries, as_of, absent))
 
 
 def table_verdicts(findings: DataFrame, tables: list[str]) -> DataFrame:

@@ -22,8 +22,9 @@ from wagelake.functions.calendar import day_month_year, period_date, tenure_in_m
 from wagelake.functions.casts import amount_from_text
 from wagelake.functions.numbers import amount_text
 from wagelake.functions.text import all_null, null_if_missing
-from wagelake.operators import (anomalies, bands, deliveries, enrich, estimate, identity, metrics, payroll_views,
-                                people, quality, sketches, typed)
+from wagelake.operators import (anomalies, bands, deliveries, enrich, estimate, headcounts, identity, metrics,
+                                payroll_views, people, quality, sketches, typed)
+from wagelake.plans import file_verdicts as verdicts
 from wagelake.plans import jobs, silver_changes, upserts
 from wagelake.session import lake_root
 from wagelake.sources import landing, sinks
@@ -567,6 +568,30 @@ def silver_from_changes(spark: SparkSession, landing_dir: str) -> DataFrame:
                                         _state_root(spark, landing_dir, "silver_changes"), lake.as_of)
 
 
+def _taken_in(spark: SparkSession, landing_dir: str) -> str:
+    """Count the files that have arrived since the last run; return where all counts are stored."""
+    lake, root = Lake(spark, landing_dir), _state_root(spark, landing_dir, "file_checks")
+    verdicts.take_in_files(spark, {t: lake.raw(t) for t in TABLES}, lake.ingest_files(), root, lake.as_of)
+    return root
+
+
+def findings_from_new_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """All validation findings, brought up to date by reading only files that arrived since the last run."""
+    return verdicts.current_findings(spark, _taken_in(spark, landing_dir))
+
+
+def file_verdicts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Whether each delivered file passes validation, with its lines, errors and warnings."""
+    return verdicts.file_verdicts(spark, _taken_in(spark, landing_dir))
+
+
+def headcount_levels(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Store mergeable headcounts in gold/headcount_parts; return exact ones by month, year, location and overall."""
+    path = sinks.layer_path(lake_root(spark), "gold", "headcount_parts")
+    sinks.write_table(headcounts.headcount_parts(Lake(spark, landing_dir).pay(monthly=True)), path)
+    return headcounts.headcount_levels(sinks.read_table(spark, path))
+
+
 def gold_summary_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Write the three-section summary report; return its lines."""
     return jobs.gold_summary_report(Lake(spark, landing_dir).pay(), lake_root(spark))
