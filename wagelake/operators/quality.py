@@ -292,7 +292,7 @@ def salary_row_quarantine(salary_lines: DataFrame, employees: DataFrame,
     field is kept as well, for the quarantine table.
     """
     ids = employees.select("employee_id").distinct().withColumn("_known", F.lit(True))
-    marked = keyed_join(salary_lines, ids, ["employee_id"], "left")
+    marked = keyed_join(salary_lines, ids, ["employee_id"], "left", unique_right=True)
     any_missing = (F.col("employee_id_text").isNull() | F.col("year_text").isNull()
                    | F.col("month_text").isNull() | F.col("gross_salary_text").isNull())
     any_failed = (failed("employee_id_text", "employee_id") | failed("year_text", "year")
