@@ -12,6 +12,8 @@ in the results.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -123,8 +125,8 @@ def build_graph(vectors: DataFrame, neighbors: int = NEIGHBORS) -> DataFrame:
 
                 yield blocks(_dealt(_bucket(other, buckets), message))
 
-    def meet(held: list[tuple]) -> Iterator[pa.RecordBatch]:
-        """Compare all vectors that list the same neighbour, if one of the two does so newly."""
+    def meet(held: list[tuple], turn: int) -> Iterator[pa.RecordBatch]:
+        """Compare all vectors that list the same neighbour, if one of the two does so newly or they are many."""
         shift = np.cumsum([0] + [len(h[4]) for h in held[:-1]])
         at = np.concatenate([h[2] + s for h, s in zip(held, shift)])
         where, fresh = np.concatenate([h[1] for h in held]), np.concatenate([h[3] for h in held])
@@ -134,8 +136,12 @@ def build_graph(vectors: DataFrame, neighbors: int = NEIGHBORS) -> DataFrame:
         edges = np.append(np.flatnonzero(np.diff(where[order], prepend=where[order[0]] - 1)), len(order))
         found, size = [], 0
         for a, b in zip(edges[:-1], edges[1:]):
+            popular = b - a > JOINED
+            if popular:  # other groups in each round, so that all who list a popular vector come to meet
+                dealt = a + np.argsort(_bucket(ids[at[a:b]], 1 << 30, turn), kind="stable")
+                at[a:b], fresh[a:b] = at[dealt], fresh[dealt]
             for low in range(a, b, JOINED):
-                m, new = at[low: min(b, low + JOINED)], fresh[low: min(b, low + JOINED)]
+                m, new = at[low: min(b, low + JOINED)], fresh[low: min(b, low + JOINED)] | popular
                 if len(m) > 1 and new.any():
                     score = data[m] @ data[m].T
                     x, y = np.nonzero((score > worst[m][:, None]) & (new[:, None] | new) & ~np.eye(len(m), dtype=bool))
@@ -149,12 +155,12 @@ def build_graph(vectors: DataFrame, neighbors: int = NEIGHBORS) -> DataFrame:
     loaded = vectors.select("id", "vector").mapInArrow(load, BLOCKS)
     state = loaded.where(F.col("bucket") < buckets)
     found = by_bucket(loaded.where(F.col("bucket") >= buckets), start, BLOCKS)
-    while True:
+    for turn in count():
         state = by_bucket(state.select("bucket", "block").union(found), merge, schema).checkpoint()
         changed, nodes = state.agg(F.sum("changed"), F.count(F.lit(1))).first()
         if not nodes or changed <= SETTLED * nodes * BUCKET_VECTORS * neighbors / 2:
             break
-        found = by_bucket(state.select("bucket", "block").mapInArrow(send, BLOCKS), meet, BLOCKS)
+        found = by_bucket(state.select("bucket", "block").mapInArrow(send, BLOCKS), partial(meet, turn=turn), BLOCKS)
 
     def rows(held: list[tuple]) -> Iterator[pa.RecordBatch]:
         for _, ids, data, owner, other, *_ in held:
