@@ -10,7 +10,7 @@ from tests.conftest import raw_tables
 from wagelake.functions.numbers import amount_text, exact_mean, exact_total
 from wagelake.operators import deliveries, identity, typed
 from wagelake.plans import jobs, upserts
-from wagelake.sources import csv_landing
+from wagelake.sources import csv_landing, sinks
 
 
 def test_amount_text_rounds_once_at_any_size(spark):
@@ -69,3 +69,16 @@ def test_staging_works_from_a_second_session(spark, tmp_path):
         location = spark.sql("DESCRIBE EXTENDED stg_again.salaries").where("col_name = 'Location'").first()["data_type"]
         assert str(tmp_path) in location
         spark.sql("DROP TABLE stg_again.salaries")  # as in a session whose catalog knows nothing of it
+
+
+def test_failed_staging_load_leaves_the_table_readable(spark, tmp_path):
+    path = str(tmp_path / "t")
+    sinks.replace_catalog_table(spark.range(3), "stg_whole", "t", path)
+    with pytest.raises(Exception):  # a load made to fail for the test
+        sinks.replace_catalog_table(spark.range(5).select(F.when(F.col("id") < 4, F.col("id")).otherwise(F.raise_error(F.lit("stopped")).cast("long")).alias("id")),
+                                    "stg_whole", "t", path)
+    assert spark.table("stg_whole.t").count() == 3
+    sinks.replace_catalog_table(spark.range(7), "stg_whole", "t", path)
+    assert spark.table("stg_whole.t").count() == 7
+    sinks.replace_catalog_table(spark.range(2).withColumn("more", F.lit("x")), "stg_whole", "t", path)
+    assert [r["more"] for r in spark.table("stg_whole.t").collect()] == ["x", "x"]

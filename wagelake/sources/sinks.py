@@ -80,7 +80,21 @@ def read_text_report(spark, path: str) -> list[str]:
 
 
 def replace_catalog_table(df: DataFrame, schema: str, name: str, path: str) -> None:
-    """Replace schema.name, whose rows lie at path, so that any session can replace or register it again."""
+    """Point schema.name to a new complete version of the table at path.
+
+    The rows are written first, so a failed load leaves the table as it was.
+    A table whose columns have changed is dropped from the catalog and
+    entered anew, which touches no file.
+    """
     spark = df.sparkSession
+    table = f"{schema}.{name}"
+    version = write_table(df, path)
+    folder = table_versions(spark, path)[version]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema}")
-    df.write.mode("overwrite").option("path", path).saveAsTable(f"{schema}.{name}")
+    if spark.catalog.tableExists(table):
+        if [(f.name, f.dataType) for f in spark.table(table).schema] == [(f.name, f.dataType) for f in df.schema]:
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+            spark.catalog.refreshTable(table)
+            return
+        spark.sql(f"DROP TABLE {table}")
+    spark.catalog.createTable(table, path=folder, source="parquet", schema=df.schema)
