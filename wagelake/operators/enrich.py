@@ -69,6 +69,11 @@ def summed_pay(rows: DataFrame, *keys: str) -> DataFrame:
         exact_sum("gross_salary").alias("exact_pay"), beyond_sum("gross_salary").alias("beyond_pay"))
 
 
+def summed_further(pay: DataFrame, *keys: str) -> DataFrame:
+    """Rows of summed_pay added up to the coarser groups that `keys` form."""
+    return pay.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("lines", "amounts", "exact_pay", "beyond_pay")])
+
+
 def silver_pay(salaries: DataFrame, employees: DataFrame, departments: DataFrame,
                as_of: date = DEFAULT_AS_OF, monthly: bool = True) -> DataFrame:
     """The rows of silver_salaries with each employee's lines summed, by month if `monthly`.

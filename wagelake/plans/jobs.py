@@ -137,12 +137,13 @@ def gold_totals_report(silver: DataFrame, lake_root: str) -> DataFrame:
     return lines
 
 
-def dashboard_datasets(silver: DataFrame, lake_root: str, by_employee: DataFrame | None = None) -> DataFrame:
+def dashboard_datasets(silver: DataFrame, lake_root: str) -> DataFrame:
     """Write each dashboard series to gold/dashboard/<series>; return all series rows.
 
-    by_employee: the silver rows summed per employee, where a caller has a cheaper way to them.
+    The silver rows are read once, for the sums by employee and month that all series come from.
     """
-    sums = _materialised(metrics.pay_rows(silver if by_employee is None else by_employee))
+    silver = _materialised(metrics.pay_rows(silver, monthly=True))
+    sums = _materialised(enrich.summed_further(silver, *metrics.PAY_KEYS))
     series = _materialised(metrics.dashboard_series(silver, sums))
     for name in ("departments_by_salary", "locations_by_headcount", "monthly_trend", "top_positions"):
         sinks.write_table(series.filter(F.col("series") == name), sinks.layer_path(lake_root, "gold", "dashboard", name))

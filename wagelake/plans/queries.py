@@ -605,7 +605,7 @@ def gold_totals_report(spark: SparkSession, landing_dir: str) -> DataFrame:
 def dashboard_datasets(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Write the four dashboard series; return their rows."""
     lake = Lake(spark, landing_dir)
-    return jobs.dashboard_datasets(lake.pay(monthly=True), lake_root(spark), lake.pay())
+    return jobs.dashboard_datasets(lake.pay(monthly=True), lake_root(spark))
 
 
 def lake_run(spark: SparkSession, landing_dir: str) -> DataFrame:
