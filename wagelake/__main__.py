@@ -33,7 +33,11 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--mode", default="full", choices=jobs.MODES)
     parser.add_argument("--as-of", default=DEFAULT_AS_OF.isoformat(), help="judging date, yyyy-mm-dd")
     parser.add_argument("--on-invalid", default="stop", choices=("stop", "continue"))
+    parser.add_argument("--resume", action="store_true",
+                        help="go on where a stopped run on the same files and options ended (Parquet only)")
     args = parser.parse_args(argv)
+    if args.resume and args.format != "parquet":
+        parser.error("--resume needs --format parquet")
 
     spark = build_session("wagelake")
     if args.format == "csv":
@@ -41,7 +45,8 @@ def main(argv: list[str] | None = None) -> int:
                                    multi_line=not args.single_line)
     else:
         raw = landing.read_all(spark, args.landing)
-    outcome = jobs.lake_run(spark, raw, args.lake, args.mode, date.fromisoformat(args.as_of), args.on_invalid)
+    outcome = jobs.lake_run(spark, raw, args.lake, args.mode, date.fromisoformat(args.as_of), args.on_invalid,
+                            args.resume)
     rows = sorted(outcome.collect())
     for row in rows:
         print(f"{row['step']} {row['job']} {row['status']}")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wagelake import DEFAULT_AS_OF
 from wagelake.operators import enrich, metrics, quality, reports, typed
+from wagelake.plans.run_journal import RunJournal, delivered_files
 from wagelake.sources import landing, sinks
 from wagelake.sources.landing import TABLES
 from wagelake.session import checkpoint_dir
@@ -154,12 +155,11 @@ def typed_from_raw(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {t: _TYPED[t](raw[t]) for t in TABLES}
 
 
-def _typed_from_bronze(spark: SparkSession, lake_root: str) -> dict[str, DataFrame]:
-    return {t: sinks.read_table(spark, sinks.layer_path(lake_root, "bronze", t)) for t in TABLES}
+_WRITES = {"bronze_ingest": [f"bronze/{t}" for t in TABLES], "silver_enrich": ["silver/salaries"]}
 
 
 def lake_run(spark: SparkSession, raw: dict[str, DataFrame], lake_root: str, mode: str = "full",
-             as_of: date = DEFAULT_AS_OF, on_invalid: str = "stop") -> DataFrame:
+             as_of: date = DEFAULT_AS_OF, on_invalid: str = "stop", resume: bool = False) -> DataFrame:
     """Run one mode of the lake and report (step, job, status) for every job considered.
 
     extract: bronze_ingest.  transform: silver_enrich on the delivered
@@ -167,6 +167,10 @@ def lake_run(spark: SparkSession, raw: dict[str, DataFrame], lake_root: str, mod
     four jobs, silver reading bronze; when a table fails and on_invalid is
     'stop' the later jobs are skipped, else they run on the typed delivered
     tables.  Silver is built once per run and every job uses one as_of.
+
+    With resume, finished jobs are entered in a journal, and a run that
+    follows a stopped one on the same files and options leaves them out
+    (status 'kept').  The delivered tables must be read from files then.
     """
     if mode not in MODES:
         raise ValueError(f"unknown mode {mode!r}; expected one of {', '.join(MODES)}")
@@ -176,20 +180,43 @@ def lake_run(spark: SparkSession, raw: dict[str, DataFrame], lake_root: str, mod
     planned = {"extract": ["bronze_ingest"], "transform": ["silver_enrich"],
                "report": ["silver_enrich", "gold_summary_report"],
                "full": ["bronze_ingest", "silver_enrich", "gold_summary_report", "dashboard_datasets"]}[mode]
+    journal = RunJournal(spark, lake_root, mode, str(as_of), on_invalid, delivered_files(raw)) if resume else None
+
+    def kept(job: str) -> bool:
+        return journal is not None and journal.finished(job) is not None
+
+    def done(job: str) -> None:
+        steps.append((job, "done"))
+        if journal is not None:
+            journal.enter(job, _WRITES.get(job, []))
+
+    current = planned[0]
     try:
         silver = None
-        if "bronze_ingest" in planned:
+        if kept("bronze_ingest"):
+            steps.append(("bronze_ingest", "kept"))
+            tables = {t: journal.read("bronze_ingest", f"bronze/{t}") for t in TABLES}
+        elif "bronze_ingest" in planned:
             current = "bronze_ingest"
             result = bronze_ingest(spark, raw, lake_root, as_of)
             ok = all(r["passed"] for r in result.collect())
-            steps.append((current, "done" if ok else "failed"))
+            if ok:
+                done(current)
+            else:
+                steps.append((current, "failed"))
             if not ok and on_invalid == "stop":
                 steps.extend((job, "skipped") for job in planned[1:])
                 planned = []
-            tables = _typed_from_bronze(spark, lake_root) if ok else typed_from_raw(raw)
+            tables = ({t: sinks.read_table(spark, sinks.layer_path(lake_root, "bronze", t)) for t in TABLES} if ok
+                      else typed_from_raw(raw))
         else:
             tables = typed_from_raw(raw)
         for current in planned:
+            if current != "bronze_ingest" and kept(current):
+                if current == "silver_enrich":
+                    silver = journal.read(current, "silver/salaries")
+                steps.append((current, "kept"))
+                continue
             if current == "silver_enrich":
                 silver = silver_enrich(tables, lake_root, as_of)
             elif current == "gold_summary_report":
@@ -198,12 +225,14 @@ def lake_run(spark: SparkSession, raw: dict[str, DataFrame], lake_root: str, mod
                 dashboard_datasets(silver, lake_root)
             else:
                 continue
-            steps.append((current, "done"))
+            done(current)
+        if journal is not None and planned:
+            journal.close()
     except Exception:
         log.exception("lake job %s failed", current)
         # A job that raised is reported as failed and the jobs after it are skipped.
         steps.append((current, "failed"))
-        done = {job for job, _ in steps}
-        steps.extend((job, "skipped") for job in planned if job not in done)
+        considered = {job for job, _ in steps}
+        steps.extend((job, "skipped") for job in planned if job not in considered)
     rows = [(i + 1, job, status) for i, (job, status) in enumerate(steps)]
     return spark.createDataFrame(rows, "step int, job string, status string")
