@@ -13,11 +13,13 @@ Employee, department and file tables joined to the stream are static:
 each run takes a snapshot of them when it starts (materialised once in the
 checkpoint folder) instead of recomputing them in every micro-batch.
 
-Running results use Spark's state store.  The grouped state emits only the
-keys a batch changed (update mode); those rows are appended to a change
-table, and the current table is the latest row per key.  Counts of distinct
-things (employees, files) are kept exact by keeping state per
-(key, employee) or (key, file) and counting those rows when reading.
+Running results with few keys use Spark's state store.  The grouped state
+emits only the keys a batch changed (update mode); those rows are appended to
+a change table, and the current table is the latest row per key.  Department
+pay has a key for every employee month, too many to hold in memory: there
+each batch appends what it adds to its keys, and the current table is the sum.
+Counts of distinct things (employees, files) are kept exact by rows per
+(key, employee) or (key, file), which are counted when reading.
 """
 
 from __future__ import annotations
@@ -40,11 +42,17 @@ from wagelake.sources.landing import TEXT_COLUMNS
 SALARY_TEXT_SCHEMA = ", ".join(f"{c} string" for c in TEXT_COLUMNS["salaries"]) + ", file_id bigint"
 
 
-def read_salary_stream(spark: SparkSession, landing_folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Delivered salary lines as a stream, oldest file first, with the declared text schema."""
-    return (spark.readStream.schema(SALARY_TEXT_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing_folder))
+BATCH_BYTES = 256 * 1024 * 1024  # of Parquet: work enough that a batch's fixed cost hardly counts
+
+
+def read_salary_stream(spark: SparkSession, landing_folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Delivered salary lines as a stream, oldest file first, with the declared text schema.
+
+    A batch takes files up to BATCH_BYTES, however many those are, or as many
+    files as asked for.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(SALARY_TEXT_SCHEMA).option(*limit).parquet(landing_folder)
 
 
 def _static(df: DataFrame) -> DataFrame:
@@ -80,7 +88,7 @@ QUARANTINE_SCHEMA = "employee_id bigint, year int, month int, gross_salary doubl
 
 
 def ingest_salary_files(spark: SparkSession, landing_folder: str, employees: DataFrame, out_root: str,
-                        as_of: date = DEFAULT_AS_OF, files_per_batch: int = 1) -> None:
+                        as_of: date = DEFAULT_AS_OF, files_per_batch: int | None = None) -> None:
     """Validate each streamed line; append valid lines to bronze, rejected ones to quarantine.
 
     out_root holds bronze_salaries/, quarantine_salaries/ and the checkpoint.
@@ -149,7 +157,7 @@ def _enriched_stream(stream_lines: DataFrame, employees: DataFrame, departments:
 
 
 def track_monthly_trend(spark: SparkSession, landing_folder: str, employees: DataFrame, departments: DataFrame,
-                        out_root: str, as_of: date = DEFAULT_AS_OF, files_per_batch: int = 1) -> None:
+                        out_root: str, as_of: date = DEFAULT_AS_OF, files_per_batch: int | None = None) -> None:
     """Running per-month salary sums and counts, late lines updating their own month."""
     lines = typed.typed_salaries(read_salary_stream(spark, landing_folder, files_per_batch))
     enriched = _enriched_stream(lines, employees, departments, as_of)
@@ -168,23 +176,34 @@ def monthly_trend_table(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def track_department_pay(spark: SparkSession, landing_folder: str, employees: DataFrame, departments: DataFrame,
-                         out_root: str, as_of: date = DEFAULT_AS_OF, files_per_batch: int = 1) -> None:
-    """Running payroll state per (department, month, employee)."""
+                         out_root: str, as_of: date = DEFAULT_AS_OF, files_per_batch: int | None = None) -> None:
+    """Payroll that each batch adds per (department, month, employee).
+
+    A batch's lines are summed per employee month before they are joined, so
+    an id with many lines brings one row a month.
+    """
     lines = typed.typed_salaries(read_salary_stream(spark, landing_folder, files_per_batch))
-    enriched = _enriched_stream(lines, employees, departments, as_of)
-    dated = (enriched.withColumn("date", period_date("year", "month"))
-             .filter(F.col("date").isNotNull() & F.col("department").isNotNull()))
-    _stateful_changes(dated, ["department", "date", "employee_id"],
-                      [F.count(F.lit(1)).alias("lines"), sum_parts("gross_salary").alias("total"),
-                       F.count("gross_salary").alias("n")],
-                      os.path.join(out_root, "department_pay_sums"), os.path.join(out_root, "_checkpoint_department_pay_sums"))
+    people, places = _static(employees.select("employee_id", "department")), _static(departments.select("department"))
+    sums = os.path.join(out_root, "department_pay_additions")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        dated = batch.withColumn("date", period_date("year", "month")).filter(F.col("date").isNotNull())
+        pay = dated.groupBy("employee_id", "date").agg(
+            F.count(F.lit(1)).alias("lines"), sum_parts("gross_salary").alias("total"), F.count("gross_salary").alias("n"))
+        known = people.filter(F.col("department").isNotNull()).withColumnRenamed("employee_id", "_eid")
+        placed = pay.join(known, F.col("employee_id").eqNullSafe(F.col("_eid"))).join(places, "department", "left")
+        _write_batch(placed.select("department", "date", "employee_id", "lines", "total", "n"), sums, batch_id)
+
+    _run(lines.writeStream.foreachBatch(handle).option("checkpointLocation", os.path.join(out_root, "_checkpoint_department_pay_additions"))
+         .trigger(availableNow=True).start())
 
 
 def department_pay_table(spark: SparkSession, out_root: str) -> DataFrame:
-    """department, date, lines, employees, gross_total, avg_gross_salary from the change table."""
-    changes = read_batches(spark, os.path.join(out_root, "department_pay_sums"),
-                           f"department string, date date, employee_id bigint, lines bigint, total {SUM_PARTS_TYPE}, n bigint")
-    current = latest_per_key(changes, ["department", "date", "employee_id"])
+    """department, date, lines, employees, gross_total, avg_gross_salary from what the batches added."""
+    added = read_batches(spark, os.path.join(out_root, "department_pay_additions"),
+                         f"department string, date date, employee_id bigint, lines bigint, total {SUM_PARTS_TYPE}, n bigint")
+    current = added.groupBy("department", "date", "employee_id").agg(
+        F.sum("lines").alias("lines"), added_parts("total").alias("total"), F.sum("n").alias("n"))
     out = current.groupBy("department", "date").agg(
         F.sum("lines").alias("lines"), F.count("employee_id").alias("employees"),
         added_parts("total").alias("total"), F.sum("n").alias("n"))
@@ -193,7 +212,7 @@ def department_pay_table(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def watch_orphans(spark: SparkSession, landing_folder: str, employees: DataFrame, ingest_files: DataFrame,
-                  out_root: str, files_per_batch: int = 1) -> None:
+                  out_root: str, files_per_batch: int | None = None) -> None:
     """Running state per (unknown employee id, file): orphan lines and the file's arrival."""
     lines = typed.typed_salaries(read_salary_stream(spark, landing_folder, files_per_batch))
     known = _static(employees.select(F.col("employee_id").alias("_eid")).distinct()
