@@ -6,6 +6,11 @@ tenure and department differs by position (an additive model of the same
 features does no better than a position's mean).  Working in logs makes
 the fit target relative errors.  Training and scoring are distributed:
 each tree is grown from histograms aggregated across the cluster.
+
+Rows with the same features are fitted as one, with their mean label and
+their number as weight.  Squared errors differ by a constant then, so the
+trees are those of the single rows, and the fit takes time by how many
+different employees' situations there are, not by the number of pay lines.
 """
 
 from __future__ import annotations
@@ -17,10 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagelake.functions.calendar import period_date
+from wagelake.session import checkpoint_dir
 
 # The pooled agency-staff id pays many small amounts and is not one person.
 POOLED_ID = 999999
 HOLDOUT_FROM = "2025-01-01"
+FEATURES = ["position", "department", "is_december", "tenure", "month"]
 
 
 def model_rows(silver: DataFrame) -> DataFrame:
@@ -42,17 +49,24 @@ def salary_pipeline(categories: int) -> Pipeline:
                 for c in ("position", "department")]
     assembler = VectorAssembler(inputCols=["position_ix", "department_ix", "is_december", "tenure", "month"],
                                 outputCol="features")
-    trees = GBTRegressor(featuresCol="features", labelCol="label", maxDepth=6, maxIter=40, maxBins=max(128, categories + 1), seed=7)
+    trees = GBTRegressor(featuresCol="features", labelCol="label", weightCol="weight", maxDepth=6, maxIter=40, maxBins=max(128, categories + 1), seed=7)
     return Pipeline(stages=indexers + [assembler, trees])
 
 
+def grouped_rows(train: DataFrame) -> DataFrame:
+    """One row for each combination of features, with the mean label and the number of rows as weight."""
+    return train.groupBy(*FEATURES).agg(F.avg("label").alias("label"), F.count(F.lit(1)).cast("double").alias("weight"))
+
+
 def fit_salary_model(silver: DataFrame) -> tuple[PipelineModel, DataFrame, DataFrame]:
     """The fitted pipeline, training rows (before 2025) and held-out rows (periods in 2025)."""
-    rows = model_rows(silver)
+    checkpoint_dir(silver.sparkSession)
+    rows = model_rows(silver).select("employee_id", "year", "gross_salary", "period", "label", *FEATURES).checkpoint()
     train = rows.filter(F.col("period") < F.lit(HOLDOUT_FROM).cast("date"))
     held = rows.filter(F.year("period") == F.year(F.lit(HOLDOUT_FROM).cast("date")))
-    most = train.agg(F.greatest(F.count_distinct("position"), F.count_distinct("department"))).first()[0]
-    return salary_pipeline(most).fit(train), train, held
+    groups = grouped_rows(train).checkpoint()
+    most = groups.agg(F.greatest(F.count_distinct("position"), F.count_distinct("department"))).first()[0]
+    return salary_pipeline(most).fit(groups), train, held
 
 
 def predictions(model: PipelineModel, rows: DataFrame) -> DataFrame:
