@@ -2,15 +2,17 @@
 
 Lines go down a tree of fixed depth: by their number of words, then by their
 leading words, where a word with a digit stands for any other.  A leaf holds
-the lines that agree so far; only leaves with enough lines are looked at.
+the lines that agree so far.  Lines that differ in one word agree in one of
+their halves, so only lines with a half that recurs in its leaf are looked at.
 Within a leaf, lines are grouped into templates:
 
 - A line without fields is its own template, word for word, and so is one
   with too few other words beside its fields.
 - Words with a digit, such as numbers, dates and ids, are fields.
-- In lines with such a field, one more word may vary, such as the name that
-  ends a dated line: a place behind the leading words where the lines of the
-  leaf agree in all else, but hardly two texts have the same word.
+- One more word may vary, such as the name that ends a dated line: a place
+  behind the leading words where the lines of the leaf agree in all else, but
+  hardly two texts have the same word.  Lines without a digit need more other
+  words for that, since short sentences differ in one word by chance.
 
 A template that recurs in many different texts is boilerplate: it stays where
 it stands first and goes everywhere else.  Copies of a whole text count once,
@@ -35,6 +37,7 @@ LEADING = 3            # words that choose the leaf, besides the number of words
 MIN_WORDS = 4          # shorter lines say too little to have fields
 MIN_LITERALS = 1 / 2   # share of literal words that makes a template
 MIN_BEHIND = 1 / 3     # the same behind the leading words, which many different lines share
+MIN_PLAIN = 6          # literal words that a template without a digit has beside its field
 OPEN = "array<struct<template:bigint,word:bigint>>"
 
 
@@ -52,6 +55,16 @@ def _enough_literals(words: Column, more_fields: int) -> Column:
     return (F.size(words) >= MIN_WORDS) & (share(words) >= MIN_LITERALS) & (share(behind) >= MIN_BEHIND)
 
 
+def _middle(words: Column) -> Column:
+    return F.ceil(F.size(words) / 2).cast("int")
+
+
+def _half(leaf: str, words: Column, second: bool) -> Column:
+    """A hash of one half of a line and its leaf."""
+    part = F.slice(words, _middle(words) + 1, F.size(words)) if second else F.slice(words, 1, _middle(words))
+    return F.xxhash64(leaf, F.lit(second), part)
+
+
 def _opened(words: Column) -> Column:
     """For each literal word behind the leading ones: a hash of the line without it, and one of the word."""
     hashes = F.transform(words, lambda w, i: F.struct(i.alias("i"), (w == FIELD).alias("field"), F.xxhash64(i, w).alias("h")))
@@ -62,18 +75,32 @@ def _opened(words: Column) -> Column:
     return state[0].cast(OPEN)
 
 
-def parsed_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """id, place (from 0), digest (of the text), leaf, template, and opened: templates with one more field."""
+def parsed_lines(docs: DataFrame, id_col: str, text_col: str, min_places: int) -> DataFrame:
+    """id, place (from 0), digest (of the text), leaf, template, and opened: templates with one more field.
+
+    Lines without a half that stands in min_places lines of their leaf are left out: no template of theirs can recur so often.
+    """
     texts = docs.select(quoted(id_col).cast("bigint").alias("id"), F.xxhash64(quoted(text_col)).alias("digest"),
                         F.split(quoted(text_col), "\n").alias("lines")).where("id is not null")
     lines = (texts.select("id", "digest", F.posexplode("lines").alias("place", "line"))
              .select("id", "digest", "place", F.trim("line").alias("line")).where(F.col("line").rlike(r"\p{L}")))
-    count = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1
-    leaf = F.xxhash64(count, _masked(F.substring_index("line", " ", LEADING)))
-    words = F.when(F.col("line").rlike("[0-9]"), F.split(_masked(F.col("line")), " "))  # null without a field
-    lines = lines.select("id", "digest", "place", "line", leaf.alias("leaf"), words.alias("words"))
-    template = F.when(_enough_literals(F.col("words"), 0), F.xxhash64("leaf", "words")).otherwise(F.xxhash64("leaf", "line"))
-    opened = F.when(_enough_literals(F.col("words"), 1), _opened(F.col("words"))).otherwise(F.array().cast(OPEN))
+    lines = lines.select("id", "digest", "place", "line", F.split(_masked(F.col("line")), " ").alias("words"))
+    leaf = F.xxhash64(F.size("words"), F.slice("words", 1, LEADING))
+    lines = lines.select("id", "digest", "place", "line", "words", leaf.alias("leaf"))
+    lines = lines.select("*", *[_half("leaf", F.col("words"), second).alias(name) for name, second in (("first", False), ("second", True))])
+
+    halves = (lines.select(F.explode(F.array("first", "second")).alias("half")).groupBy("half").agg(F.count(F.lit(1)).alias("n"))
+              .where(F.col("n") >= min_places).select("half").checkpoint())
+    for name in ("first", "second"):
+        known = sized(halves.select(F.col("half").alias(f"_{name}")))
+        lines = lines.join(known, F.col(name) == F.col(f"_{name}"), "left")
+    lines = lines.where("_first IS NOT NULL OR _second IS NOT NULL")
+
+    words = F.col("words")
+    has_field = F.array_contains(words, FIELD)
+    template = F.when(has_field & _enough_literals(words, 0), F.xxhash64("leaf", "words")).otherwise(F.xxhash64("leaf", "line"))
+    may_open = _enough_literals(words, 1) & (has_field | (F.size(words) > MIN_PLAIN))
+    opened = F.when(may_open, _opened(words)).otherwise(F.array().cast(OPEN))
     return lines.select("id", "place", "digest", "leaf", template.alias("template"), opened.alias("opened"))
 
 
@@ -85,9 +112,7 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     copies alone, or so short that they recur by chance.
     """
     checkpoint_dir(docs.sparkSession)
-    lines = parsed_lines(docs, id_col, text_col).checkpoint()
-    leaves = lines.groupBy(F.col("leaf").alias("_leaf")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_places).select("_leaf")
-    lines = lines.join(sized(leaves), F.col("leaf") == F.col("_leaf"), "left_semi")
+    lines = parsed_lines(docs, id_col, text_col, min_places).checkpoint()
     own = F.array(F.struct("template", F.lit(None).cast("bigint").alias("word"))).cast(OPEN)
     found = (lines.select("id", "place", "digest", "leaf", F.explode(F.concat(own, "opened")).alias("t"))
              .select("id", "place", "digest", F.xxhash64("leaf", "t.template").alias("template"), "t.word"))
