@@ -172,18 +172,18 @@ def orphan_salaries(salaries: DataFrame, employees: DataFrame) -> DataFrame:
     return keyed_join(salaries, ids, ["employee_id"], "left_anti")
 
 
-def orphan_employee_ids(orphans: DataFrame) -> DataFrame:
-    """employee_id, lines: the distinct unknown ids (null as one value)."""
-    return orphans.groupBy("employee_id").agg(F.count(F.lit(1)).alias("lines"))
+def orphan_employee_ids(salaries: DataFrame, employees: DataFrame) -> DataFrame:
+    """employee_id, lines: the distinct unknown ids (null as one value).
 
-
-def orphan_findings(orphans: DataFrame) -> DataFrame:
-    """orphan_rows and orphan_keys findings of the salaries table."""
-    return orphan_totals(orphan_employee_ids(orphans))
+    Lines are counted per id first, so the join meets each id once.
+    """
+    known = employees.select(F.col("employee_id").alias("_id")).distinct()
+    per_id = salaries.groupBy("employee_id").agg(F.count(F.lit(1)).alias("lines"))
+    return per_id.join(known, F.col("employee_id").eqNullSafe(F.col("_id")), "left_anti")
 
 
 def orphan_totals(per_key: DataFrame) -> DataFrame:
-    """The findings of orphan_findings from the lines of each unknown id."""
+    """orphan_rows and orphan_keys findings of the salaries table from the lines of each unknown id."""
     totals = per_key.agg(F.coalesce(F.sum("lines"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("keys"))
     entries = F.array(
         F.struct(F.lit("orphan_rows").alias("rule"), F.col("rows").cast("bigint").alias("violations")),
@@ -212,7 +212,7 @@ def all_checks(departments: DataFrame, employees: DataFrame, salaries: DataFrame
                (("salaries", "child_lacks_key"), ("employees", "parent_lacks_key")) if "employee_id" in absent.get(table, ())]
     if lacking:
         return out.unionByName(salaries.sparkSession.createDataFrame(lacking, FINDING_SCHEMA))
-    return out.unionByName(orphan_findings(orphan_salaries(salaries, employees)))
+    return out.unionByName(orphan_totals(orphan_employee_ids(salaries, employees)))
 
 
 def all_findings(departments: DataFrame, employees: DataFrame, salaries: DataFrame, as_of: date = DEFAULT_AS_OF,

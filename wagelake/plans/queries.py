@@ -292,7 +292,7 @@ def orphan_salaries(spark: SparkSession, landing_dir: str) -> DataFrame:
 def orphan_employee_ids(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Distinct unknown employee ids with their orphan line counts."""
     lake = Lake(spark, landing_dir)
-    return quality.orphan_employee_ids(quality.orphan_salaries(lake.typed_salaries(), lake.typed_employees()))
+    return quality.orphan_employee_ids(lake.typed_salaries(), lake.typed_employees())
 
 
 def salary_row_quarantine(spark: SparkSession, landing_dir: str) -> DataFrame:
