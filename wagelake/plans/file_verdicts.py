@@ -74,8 +74,9 @@ def take_in_files(spark: SparkSession, raw: dict[str, DataFrame], ingest_files:
         parts.append(_id_rows(lines["employees"], "employees", KNOWN))
         known = known.unionAll(lines["employees"].select("employee_id"))
     if "salaries" in lines:
-        parts.append(_id_rows(keyed_join(lines["salaries"].select("file_id", "employee_id"), known.distinct(), ["employee_id"], "left_anti"),
-                              "salaries", UNKNOWN))
+        # Counted first, so that the join meets each id once a file.
+        known = known.select(F.col("employee_id").alias("_id")).distinct()
+        parts.append(_id_rows(lines["salaries"], "salaries", UNKNOWN).join(known, F.col("employee_id").eqNullSafe(F.col("_id")), "left_anti"))
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.unionByName(part)
