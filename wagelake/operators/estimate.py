@@ -8,9 +8,10 @@ the fit target relative errors.  Training and scoring are distributed:
 each tree is grown from histograms aggregated across the cluster.
 
 Rows with the same features are fitted as one, with their mean label and
-their number as weight.  Squared errors differ by a constant then, so the
-trees are those of the single rows, and the fit takes time by how many
-different employees' situations there are, not by the number of pay lines.
+their number as weight.  That changes squared errors only by a constant; split
+points, which Spark picks from a sample, can differ a little from those of
+the single rows.  The fit takes time by how many different situations there
+are, not by the number of pay lines.
 """
 
 from __future__ import annotations
