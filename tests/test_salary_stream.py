@@ -1,6 +1,7 @@
 """Streams over small deliveries with made-up people and amounts."""
 
 import glob
+from datetime import date, datetime
 
 from wagelake.streaming import salary_stream as ss
 
@@ -22,3 +23,19 @@ def test_many_small_files_share_a_batch_and_resumed_runs_add_up(spark, tmp_path)
     got = {(r.department, r.date.month): tuple(r)[2:] for r in ss.department_pay_table(spark, out).collect()}
     # Ten lines each month for every id; ids 1 and 2 meet two lines of Sales, id 1 also two of its own.
     assert got == {("Sales", 1): (40, 1, 420.0, 10.5), ("Sales", 2): (20, 1, 210.0, 10.5), ("Lab", 1): (12, 1, 107.0, 107 / 12)}
+
+
+def test_monthly_trend_is_a_sum_of_additions(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    employees = spark.createDataFrame([(1, "Sales"), (1, "Lab"), (None, None)], "employee_id long, department string")
+    departments = spark.createDataFrame([("Sales",), ("Sales",), (None,), (None,)], "department string")
+    for wave in (0, 10):
+        rows = [("1", "2024", "1", "10", wave), ("9", "2024", "1", "70", wave), (None, "2024", "2", "5", wave + 1),
+                ("9", "2024", "2", str(wave), wave + 1), ("9", "2024", "13", "1", wave), ("9", "2024", "3", None, wave)]
+        spark.createDataFrame(rows, ss.SALARY_TEXT_SCHEMA).write.mode("append").partitionBy("file_id").parquet(landing)
+        for _ in range(2):  # nothing new for the second run
+            ss.track_monthly_trend(spark, landing, employees, departments, out, files_per_batch=1)
+    # Id 1 meets Sales twice and Lab once; no id and unknown ids have no department, which two department lines lack as well.
+    got = {r.date: r.avg_gross_salary for r in ss.monthly_trend_table(spark, out).collect()}
+    assert got == {date(2024, 1, 1): (3 * 10 + 2 * 70) / 5, date(2024, 2, 1): (4 * 5 + 2 * 0 + 2 * 10) / 8, date(2024, 3, 1): None}
+    assert not glob.glob(f"{out}/_checkpoint*/state")

@@ -13,18 +13,18 @@ Employee, department and file tables joined to the stream are static:
 each run takes a snapshot of them when it starts (materialised once in the
 checkpoint folder) instead of recomputing them in every micro-batch.
 
-Running results with few keys use Spark's state store.  The grouped state
-emits only the keys a batch changed (update mode); those rows are appended to
-a change table, and the current table is the latest row per key.  Department
-pay has a key for every employee month, too many to hold in memory: there
-each batch appends what it adds to its keys, and the current table is the sum.
-Counts of distinct things (employees, files) are kept exact by rows per
-(key, employee) or (key, file), which are counted when reading.
+Running results are kept as additions: each batch appends what its lines add
+to every key, and the current result is the sum.  No state stays in memory,
+and lines are summed before they are joined to a static table, so that an id
+holding a large share of the lines brings few rows to the join.  Counts of
+distinct things (employees, files) are kept exact by rows per (key, employee)
+or (key, file), which are counted when reading.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,7 +33,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from wagelake import DEFAULT_AS_OF
-from wagelake.functions.calendar import day_month_year, period_date, tenure_in_months
+from wagelake.functions.calendar import period_date
 from wagelake.functions.numbers import SUM_PARTS_TYPE, added_parts, parts_mean, parts_total, sum_parts
 from wagelake.operators import quality, typed
 from wagelake.session import checkpoint_dir
@@ -120,7 +120,15 @@ def ingested_salaries(spark: SparkSession, out_root: str) -> DataFrame:
             .unionByName(rejected.drop("batch_id")))
 
 
-# --- running aggregates kept as change tables --------------------------------------
+# --- running results kept as additions ----------------------------------------------
+
+def _add_up(lines: DataFrame, additions: Callable[[DataFrame], DataFrame], out_path: str, checkpoint: str) -> None:
+    """Write what each batch of lines adds to a result; the result is the sum over all batches."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(additions(batch), out_path, batch_id)
+
+    _run(lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
 
 def _stateful_changes(stream: DataFrame, keys: list[str], aggs: list, out_path: str, checkpoint: str) -> None:
     """Keep aggs per key in the state store; append each batch's changed keys to out_path."""
@@ -144,34 +152,37 @@ def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
     return changes.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") == 1).drop("_n", "batch_id")
 
 
-def _enriched_stream(stream_lines: DataFrame, employees: DataFrame, departments: DataFrame,
-                     as_of: date) -> DataFrame:
-    """Stream-static enrichment as in silver: every matching employee and department line."""
-    people = _static(employees.select(F.col("employee_id").alias("_eid"), "department", "position",
-                                      tenure_in_months("start_date", as_of).alias("tenure_in_months"),
-                                      day_month_year("start_date").alias("start_date")))
-    pay = stream_lines.select("employee_id", "year", "month", "gross_salary", "file_id")
-    joined = pay.join(people, pay["employee_id"].eqNullSafe(people["_eid"]), "left").drop("_eid")
-    places = _static(departments.select(F.col("department").alias("_dep"), "location", "manager"))
-    return joined.join(places, joined["department"].eqNullSafe(places["_dep"]), "left").drop("_dep")
+def _monthly_pay(batch: DataFrame) -> DataFrame:
+    """A batch's lines summed per employee and month: lines, total and n (amounts present)."""
+    dated = batch.withColumn("date", period_date("year", "month")).filter(F.col("date").isNotNull())
+    return dated.groupBy("employee_id", "date").agg(
+        F.count(F.lit(1)).alias("lines"), sum_parts("gross_salary").alias("total"), F.count("gross_salary").alias("n"))
 
 
 def track_monthly_trend(spark: SparkSession, landing_folder: str, employees: DataFrame, departments: DataFrame,
                         out_root: str, as_of: date = DEFAULT_AS_OF, files_per_batch: int | None = None) -> None:
-    """Running per-month salary sums and counts, late lines updating their own month."""
+    """Salary sums and counts that each batch adds per month, late lines to their own month.
+
+    As in silver, a line counts once for every matching employee and
+    department line.  Lines are summed per employee month before they are
+    joined, so an id with many lines brings one row a month.
+    """
     lines = typed.typed_salaries(read_salary_stream(spark, landing_folder, files_per_batch))
-    enriched = _enriched_stream(lines, employees, departments, as_of)
-    dated = enriched.withColumn("date", period_date("year", "month")).filter(F.col("date").isNotNull())
-    _stateful_changes(dated, ["date"],
-                      [sum_parts("gross_salary").alias("total"),
-                       F.count("gross_salary").alias("n")],
-                      os.path.join(out_root, "trend_sums"), os.path.join(out_root, "_checkpoint_trend_sums"))
+    people = _static(employees.select(F.col("employee_id").alias("_eid"), "department"))
+    places = _static(departments.select(F.col("department").alias("_dep")))
+
+    def additions(batch: DataFrame) -> DataFrame:
+        known = _monthly_pay(batch).join(people, F.col("employee_id").eqNullSafe(F.col("_eid")), "left")
+        placed = known.join(places, F.col("department").eqNullSafe(F.col("_dep")), "left")
+        return placed.groupBy("date").agg(added_parts("total").alias("total"), F.sum("n").alias("n"))
+
+    _add_up(lines, additions, os.path.join(out_root, "trend_additions"), os.path.join(out_root, "_checkpoint_trend_additions"))
 
 
 def monthly_trend_table(spark: SparkSession, out_root: str) -> DataFrame:
-    """date, avg_gross_salary from the trend change table."""
-    changes = read_batches(spark, os.path.join(out_root, "trend_sums"), f"date date, total {SUM_PARTS_TYPE}, n bigint")
-    current = latest_per_key(changes, ["date"])
+    """date, avg_gross_salary from what the batches added."""
+    added = read_batches(spark, os.path.join(out_root, "trend_additions"), f"date date, total {SUM_PARTS_TYPE}, n bigint")
+    current = added.groupBy("date").agg(added_parts("total").alias("total"), F.sum("n").alias("n"))
     return current.select("date", parts_mean("total", F.col("n")).alias("avg_gross_salary"))
 
 
@@ -184,18 +195,14 @@ def track_department_pay(spark: SparkSession, landing_folder: str, employees: Da
     """
     lines = typed.typed_salaries(read_salary_stream(spark, landing_folder, files_per_batch))
     people, places = _static(employees.select("employee_id", "department")), _static(departments.select("department"))
-    sums = os.path.join(out_root, "department_pay_additions")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        dated = batch.withColumn("date", period_date("year", "month")).filter(F.col("date").isNotNull())
-        pay = dated.groupBy("employee_id", "date").agg(
-            F.count(F.lit(1)).alias("lines"), sum_parts("gross_salary").alias("total"), F.count("gross_salary").alias("n"))
+    def additions(batch: DataFrame) -> DataFrame:
         known = people.filter(F.col("department").isNotNull()).withColumnRenamed("employee_id", "_eid")
-        placed = pay.join(known, F.col("employee_id").eqNullSafe(F.col("_eid"))).join(places, "department", "left")
-        _write_batch(placed.select("department", "date", "employee_id", "lines", "total", "n"), sums, batch_id)
+        placed = _monthly_pay(batch).join(known, F.col("employee_id").eqNullSafe(F.col("_eid"))).join(places, "department", "left")
+        return placed.select("department", "date", "employee_id", "lines", "total", "n")
 
-    _run(lines.writeStream.foreachBatch(handle).option("checkpointLocation", os.path.join(out_root, "_checkpoint_department_pay_additions"))
-         .trigger(availableNow=True).start())
+    _add_up(lines, additions, os.path.join(out_root, "department_pay_additions"),
+            os.path.join(out_root, "_checkpoint_department_pay_additions"))
 
 
 def department_pay_table(spark: SparkSession, out_root: str) -> DataFrame:
