@@ -39,3 +39,16 @@ def test_monthly_trend_is_a_sum_of_additions(spark, tmp_path):
     got = {r.date: r.avg_gross_salary for r in ss.monthly_trend_table(spark, out).collect()}
     assert got == {date(2024, 1, 1): (3 * 10 + 2 * 70) / 5, date(2024, 2, 1): (4 * 5 + 2 * 0 + 2 * 10) / 8, date(2024, 3, 1): None}
     assert not glob.glob(f"{out}/_checkpoint*/state")
+
+
+def test_unknown_ids_add_up_over_batches_and_files(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    employees = spark.createDataFrame([(1,), (1,)], "employee_id long")
+    files = spark.createDataFrame([(1, datetime(2024, 2, 1)), (2, datetime(2024, 1, 1))], "file_id long, received_at timestamp")
+    for file_id in (1, 2, 2, 3):  # file 2 lands in two parts, file 3 is not listed
+        rows = [("7", "2024", "1", "10", file_id)] * 3 + [(None, "2024", "1", "5", file_id), ("1", "2024", "1", "5", file_id)]
+        spark.createDataFrame(rows, ss.SALARY_TEXT_SCHEMA).write.mode("append").partitionBy("file_id").parquet(landing)
+        ss.watch_orphans(spark, landing, employees, files, out)
+    got = {r.employee_id: tuple(r)[1:] for r in ss.orphan_monitor_table(spark, out).collect()}
+    assert got == {7: (12, 3, datetime(2024, 1, 1)), None: (4, 3, datetime(2024, 1, 1))}
+    assert not glob.glob(f"{out}/_checkpoint*/state")

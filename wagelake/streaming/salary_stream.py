@@ -27,7 +27,7 @@ import os
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
@@ -130,28 +130,6 @@ def _add_up(lines: DataFrame, additions: Callable[[DataFrame], DataFrame], out_p
     _run(lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def _stateful_changes(stream: DataFrame, keys: list[str], aggs: list, out_path: str, checkpoint: str) -> None:
-    """Keep aggs per key in the state store; append each batch's changed keys to out_path."""
-    grouped = stream.groupBy(*keys).agg(*aggs)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, out_path, batch_id)
-
-    query = (grouped.writeStream.outputMode("update").foreachBatch(handle)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run(query)
-
-
-def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
-    """The current state: for each key the row of its latest batch.
-
-    A key has one change row per batch that touched it, so the window spans
-    a bounded number of batches.
-    """
-    w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return changes.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") == 1).drop("_n", "batch_id")
-
-
 def _monthly_pay(batch: DataFrame) -> DataFrame:
     """A batch's lines summed per employee and month: lines, total and n (amounts present)."""
     dated = batch.withColumn("date", period_date("year", "month")).filter(F.col("date").isNotNull())
@@ -220,23 +198,29 @@ def department_pay_table(spark: SparkSession, out_root: str) -> DataFrame:
 
 def watch_orphans(spark: SparkSession, landing_folder: str, employees: DataFrame, ingest_files: DataFrame,
                   out_root: str, files_per_batch: int | None = None) -> None:
-    """Running state per (unknown employee id, file): orphan lines and the file's arrival."""
+    """Orphan lines that each batch adds per (unknown employee id, file), with the file's arrival.
+
+    Lines are counted before the ids are looked up, so an id with many lines
+    brings one row a file.
+    """
     lines = typed.typed_salaries(read_salary_stream(spark, landing_folder, files_per_batch))
-    known = _static(employees.select(F.col("employee_id").alias("_eid")).distinct()
-                    .withColumn("_known", F.lit(True)))
-    marked = lines.join(known, lines["employee_id"].eqNullSafe(known["_eid"]), "left")
-    orphans = marked.filter(F.col("_known").isNull()).select("employee_id", "file_id")
-    arrived = orphans.join(_static(ingest_files.select("file_id", "received_at")), "file_id", "left")
-    _stateful_changes(arrived, ["employee_id", "file_id"],
-                      [F.count(F.lit(1)).alias("lines"), F.min("received_at").alias("received_at")],
-                      os.path.join(out_root, "orphan_changes"), os.path.join(out_root, "_checkpoint_orphans"))
+    known = _static(employees.select(F.col("employee_id").alias("_eid")).distinct())
+    arrivals = _static(ingest_files.select("file_id", "received_at"))
+
+    def additions(batch: DataFrame) -> DataFrame:
+        counted = batch.groupBy("employee_id", "file_id").agg(F.count(F.lit(1)).alias("lines"))
+        orphans = counted.join(known, F.col("employee_id").eqNullSafe(F.col("_eid")), "left_anti")
+        return orphans.join(arrivals, "file_id", "left").select("employee_id", "file_id", "lines", "received_at")
+
+    _add_up(lines, additions, os.path.join(out_root, "orphan_additions"), os.path.join(out_root, "_checkpoint_orphan_additions"))
 
 
 def orphan_monitor_table(spark: SparkSession, out_root: str) -> DataFrame:
-    """employee_id, lines, files, first_received_at from the orphan change table."""
-    changes = read_batches(spark, os.path.join(out_root, "orphan_changes"),
-                           "employee_id bigint, file_id bigint, lines bigint, received_at timestamp")
-    current = latest_per_key(changes, ["employee_id", "file_id"])
-    return current.groupBy("employee_id").agg(
+    """employee_id, lines, files, first_received_at from what the batches added."""
+    added = read_batches(spark, os.path.join(out_root, "orphan_additions"),
+                         "employee_id bigint, file_id bigint, lines bigint, received_at timestamp")
+    per_file = added.groupBy("employee_id", "file_id").agg(  # a file's lines can come in several batches
+        F.sum("lines").alias("lines"), F.min("received_at").alias("received_at"))
+    return per_file.groupBy("employee_id").agg(
         F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("files"),
         F.min("received_at").alias("first_received_at"))
