@@ -93,3 +93,26 @@ def test_exact_mean_is_rounded_once(spark):
     for g, xs in groups.items():
         assert got[g] == float(Fraction(sum(xs)) / len(xs)), g
     assert got[99] is None
+
+
+def test_filters_on_typed_lines_are_compiled(spark, capsys):
+    """Filters repeat the typing for each mention; the JVM runs methods over 8,000 bytes ten times slower, uncompiled."""
+    import re
+
+    from pyspark.sql import functions as F
+    from tests.conftest import raw_tables
+    from wagelake.functions.calendar import valid_period
+    from wagelake.operators.typed import typed_salaries
+
+    lines = typed_salaries(raw_tables(spark, salaries=[("1", "2024", "1", "10.5")])["salaries"])
+    lines.where(F.col("employee_id").isNotNull() & valid_period("year", "month")).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
+def test_whole_numbers_from_text_with_a_point(spark):
+    from wagelake.functions.casts import integer_from_text
+
+    cases = {"1.": 1, ".5": 0, "-.5": 0, "-1.9": -1, " 1001.0 ": 1001, ".": None, "1.2.3": None, "1.5e3": None, "2147483648.0": None, "007.9": 7}
+    rows = spark.createDataFrame([(t,) for t in cases], "t string").select("t", integer_from_text("t", "int").alias("n")).collect()
+    assert {r.t: r.n for r in rows} == cases

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # A plain decimal number: optional sign, digits, optional '.' and fraction.
 _DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$"
 
+# The same with a point, which a whole number can be taken from.
+_FRACTION = r"^\s*(?<sign>[+-]?)(?=\.?\d)(?<whole>\d*)\.\d*\s*$"
+
 # Accepted start_date layouts, tried in this order on every row.
 START_DATE_FORMATS = ["yyyy-M-d", "M/d/yyyy", "yyyy-M-d H:m:s"]
 
@@ -15,16 +18,14 @@ START_DATE_FORMATS = ["yyyy-M-d", "M/d/yyyy", "yyyy-M-d H:m:s"]
 def integer_from_text(col: Column | str, type_name: str = "bigint") -> Column:
     """Integer rule: trimmed decimal text truncated toward zero; else null.
 
-    '1001.0' and '1001.9' both give 1001.  Plain integers take the fast
-    cast; only other text goes through the pattern.  Truncation keeps the
-    digits before the point, so no rounding can creep in.  Values that do
-    not fit the target type give null.
+    '1001.0' and '1001.9' both give 1001, '-.5' gives 0.  Text with a point
+    loses its fraction before the one cast, because a failed cast costs more
+    than ten others.  Filters on typed values repeat this expression for every
+    mention, so it is kept short.  Values that do not fit the target type give
+    null.
     """
     c = F.col(col) if isinstance(col, str) else col
-    whole = F.substring_index(c, ".", 1)
-    sign_only = F.trim(whole).rlike(r"^[+-]?$")
-    truncated = F.coalesce(whole.try_cast(type_name), F.when(sign_only, F.lit(0).cast(type_name)))
-    return F.coalesce(c.try_cast(type_name), F.when(c.rlike(_DECIMAL_TEXT), truncated))
+    return F.when(c.contains("."), F.regexp_replace(c, _FRACTION, "${sign}0${whole}")).otherwise(c).try_cast(type_name)
 
 
 def amount_from_text(col: Column | str) -> Column:
