@@ -116,3 +116,19 @@ def test_whole_numbers_from_text_with_a_point(spark):
     cases = {"1.": 1, ".5": 0, "-.5": 0, "-1.9": -1, " 1001.0 ": 1001, ".": None, "1.2.3": None, "1.5e3": None, "2147483648.0": None, "007.9": 7}
     rows = spark.createDataFrame([(t,) for t in cases], "t string").select("t", integer_from_text("t", "int").alias("n")).collect()
     assert {r.t: r.n for r in rows} == cases
+
+
+def test_filter_for_pay_up_to_a_month_is_compiled(spark, capsys, tmp_path):
+    import re
+
+    from tests.conftest import raw_tables
+    from pyspark.sql import functions as F
+    from wagelake.functions.calendar import valid_period
+    from wagelake.operators.payroll_views import until
+    from wagelake.operators.typed import typed_salaries
+
+    raw_tables(spark, salaries=[("1", "2024", "1", "10.5")])["salaries"].write.parquet(f"{tmp_path}/salaries")
+    lines = typed_salaries(spark.read.parquet(f"{tmp_path}/salaries"))
+    until(lines.where(F.col("employee_id").isNotNull() & valid_period("year", "month"))).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000

@@ -41,9 +41,13 @@ def period_date(year: Column | str, month: Column | str) -> Column:
 
 
 def valid_period(year: Column | str, month: Column | str) -> Column:
-    """True when year and month name a real calendar month."""
-    y, m = _col(year), _col(month)
-    return F.coalesce(y.between(1, 9999) & m.between(1, 12), F.lit(False))
+    """True when year and month name a real calendar month: 1..9999 and 1..12.
+
+    Each is mentioned once, as distance from the middle of its range, because
+    a filter on typed lines repeats the typing for every mention.
+    """
+    y, m = _col(year).cast("bigint"), _col(month).cast("bigint")
+    return F.coalesce((F.abs(y - 5000) <= 4999) & (F.abs(m * 2 - 13) <= 11), F.lit(False))
 
 
 def day_month_year(d: Column | str) -> Column:
