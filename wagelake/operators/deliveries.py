@@ -28,10 +28,12 @@ def monthly_amounts_by_file(salaries: DataFrame, ingest_files: DataFrame) -> Dat
     """employee_id, year, month, file_id, received_at, amount (a stored sum) per key and file.
 
     Typed salary lines with an id and a valid period; repeats inside a file
-    add up.  Lines of files unknown to ingest_files are left out.
+    add up.  Lines of files unknown to ingest_files are left out.  Rows are
+    dealt by employee month, so that pay_state needs no further shuffle.
     """
-    lines = salaries.filter(F.col("employee_id").isNotNull() & valid_period("year", "month"))
-    per_file = lines.groupBy("employee_id", "year", "month", "file_id").agg(
+    lines = salaries.filter(F.col("employee_id").isNotNull() & valid_period("year", "month")).select(
+        "employee_id", "year", "month", "file_id", "gross_salary")
+    per_file = lines.repartition("employee_id", "year", "month").groupBy("employee_id", "year", "month", "file_id").agg(
         sum_parts("gross_salary").alias("amount"))
     return per_file.join(_file_order(ingest_files), "file_id")
 
