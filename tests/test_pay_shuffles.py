@@ -20,3 +20,17 @@ def test_pay_state_deals_lines_out_once(spark):
     state = deliveries.pay_state(deliveries.monthly_amounts_by_file(lines, F.broadcast(files)))
     assert _dealt_by(state, "employee_id") == 1
     assert [tuple(r) for r in deliveries.effective_monthly_pay(state).collect()] == [(1, 2024, 1, 20.0, 2, 2)]
+
+
+def test_merging_files_looks_for_landed_ones_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(x):
+        seen.add(1)
+        return x
+
+    lines = spark.createDataFrame([(1, 2024, m, 10.0, 1) for m in range(1, 6)], LINES)
+    files = spark.createDataFrame([(1, "salaries", datetime(2024, 2, 1))], "file_id bigint, target string, received_at timestamp")
+    pay = upserts.update_monthly_pay(spark, lines.withColumn("file_id", counted.asNondeterministic()("file_id")), files, str(tmp_path / "pay"))
+    assert pay.count() == 5 and seen.value == 10  # each line once to find the files and once to merge them

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagelake.operators import deliveries
+from wagelake.session import checkpoint_dir
 
 
 def _fs(spark: SparkSession, path: str):
@@ -64,7 +65,9 @@ def _advance(spark: SparkSession, state_root: str, target_files: DataFrame, file
     todo = target_files.join(done, "file_id", "left_anti").orderBy("received_at", "file_id")
     if files_per_run is not None:
         todo = todo.limit(files_per_run)
-    if todo.limit(1).count() == 0:
+    checkpoint_dir(spark)
+    todo = todo.checkpoint()  # a short list of files, but finding those that have landed reads every line
+    if todo.isEmpty():
         return current
     previous = (spark.read.parquet(os.path.join(state_root, f"v={current}", "rows")) if current is not None
                 else None)
