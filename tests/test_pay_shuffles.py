@@ -22,6 +22,19 @@ def test_pay_state_deals_lines_out_once(spark):
     assert [tuple(r) for r in deliveries.effective_monthly_pay(state).collect()] == [(1, 2024, 1, 20.0, 2, 2)]
 
 
+def test_pay_bands_work_out_the_means_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(x):
+        seen.add(1)
+        return x
+
+    means = spark.createDataFrame([(f"p{i}", float(i)) for i in range(8)], "position string, m double")
+    found = bands.pay_band_clusters(means.select("position", counted.asNondeterministic()("m").alias("avg_gross_salary")), k=2)
+    assert found.count() == 8 and seen.value == 8
+
+
 def test_merging_files_looks_for_landed_ones_once(spark, tmp_path):
     seen = spark.sparkContext.accumulator(0)
 

@@ -27,14 +27,13 @@ def pay_band_clusters(position_means: DataFrame, k: int = 4) -> DataFrame:
     Start centres are the sorted points at positions floor((i + 0.5) * n / k);
     rounds repeat until the centres, and so the assignments, stop changing.
     """
-    points = position_means.filter(F.col("avg_gross_salary").isNotNull()).select("position", "avg_gross_salary")
+    points = position_means.filter(F.col("avg_gross_salary").isNotNull()).select("position", "avg_gross_salary").cache()
     ranked = points.withColumn("_i", F.row_number().over(Window.orderBy("avg_gross_salary", "position")) - 1)
     n = points.count()
     if n == 0:
         return points.withColumn("band", F.lit(None).cast("int")).withColumn("centre", F.lit(None).cast("double"))
     seeds = sorted({math.floor((i + 0.5) * n / k) for i in range(k)})
     centres = sorted({r[0] for r in ranked.filter(F.col("_i").isin(seeds)).select("avg_gross_salary").collect()})
-    points = points.cache()
     while True:
         means = _assign(points, centres).groupBy("centre").agg(F.avg("avg_gross_salary").alias("m")).collect()
         updated = sorted(r["m"] for r in means)
