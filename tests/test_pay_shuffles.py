@@ -22,6 +22,16 @@ def test_pay_state_deals_lines_out_once(spark):
     assert [tuple(r) for r in deliveries.effective_monthly_pay(state).collect()] == [(1, 2024, 1, 20.0, 2, 2)]
 
 
+def test_anomaly_scores_deal_months_out_once(spark):
+    lines = spark.createDataFrame([(e, 2024, m, 100.0 * e + m, 1) for e in (1, 2) for m in range(1, 6)] + [(1, 2024, 6, None, 1)], LINES)
+    people = spark.createDataFrame([(1, "Clerk"), (2, None)], "employee_id bigint, position string")
+    scores = anomalies.pay_anomaly_scores(lines, people)
+    assert _dealt_by(scores, "employee_id") == 1
+    rows = scores.collect()
+    assert len(rows) == 10 and {(r["employee_id"], r["own_median"], r["peer_median"] is None) for r in rows} == {
+        (1, 103.0, False), (2, 203.0, True)}
+
+
 def test_pay_bands_work_out_the_means_once(spark):
     seen = spark.sparkContext.accumulator(0)
 

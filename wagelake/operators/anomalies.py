@@ -5,15 +5,16 @@ median absolute deviation of their monthly totals) and with peers in the
 same position that month.  Both are robust z-scores; a month is only
 unusual when it is unusual against both, so a December bonus paid to a
 whole position is not flagged while a one-off tenfold payment is.
-Medians come from quantile sketches, so no group is gathered in one task.
+Peer medians come from quantile sketches, so no group of peers is gathered in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagelake.functions.numbers import parts_total
+from wagelake.operators.joins import keyed_join
 from wagelake.operators.people import monthly_totals
 from wagelake.session import checkpoint_dir
 
@@ -27,6 +28,11 @@ def _robust_z(x, median, mad):
     return (x - median) / spread
 
 
+def _with_peers(rows: DataFrame, peers: DataFrame, how: str) -> DataFrame:
+    """Join figures of each position and month, which are broadcast if they are as few as usual."""
+    return keyed_join(rows, peers, ["position", "period"], how, null_safe=False, broadcast_right=True)
+
+
 def pay_anomaly_scores(salaries: DataFrame, employees: DataFrame) -> DataFrame:
     monthly = (monthly_totals(salaries, skip_null_amounts=True)
                .select("employee_id", "period", parts_total("total").alias("month_total")))
@@ -36,20 +42,18 @@ def pay_anomaly_scores(salaries: DataFrame, employees: DataFrame) -> DataFrame:
     # the cluster's checkpoint folder so each reads it back instead of
     # recomputing it from the delivered lines.
     checkpoint_dir(salaries.sparkSession)
-    rows = monthly.join(position, "employee_id", "left").checkpoint()
-
-    own = rows.groupBy("employee_id").agg(F.percentile_approx("month_total", 0.5, ACCURACY).alias("own_median"))
-    rows = rows.join(own, "employee_id")
-    own_mad = (rows.groupBy("employee_id")
-               .agg(F.percentile_approx(F.abs(F.col("month_total") - F.col("own_median")), 0.5, ACCURACY)
-                    .alias("own_mad")))
-    peers = (rows.filter(F.col("position").isNotNull()).groupBy("position", "period")
-             .agg(F.percentile_approx("month_total", 0.5, ACCURACY).alias("peer_median")))
-    rows = rows.join(own_mad, "employee_id").join(peers, ["position", "period"], "left")
-    peer_mad = (rows.filter(F.col("peer_median").isNotNull()).groupBy("position", "period")
+    months = rows = monthly.join(position, "employee_id", "left").checkpoint()
+
+    # One employee has few months, so a window holds them; peers can be many and are summed up in sketches.
+    own = Window.partitionBy("employee_id")
+    rows = rows.withColumn("own_median", F.percentile_approx("month_total", 0.5, ACCURACY).over(own))
+    rows = rows.withColumn("own_mad", F.percentile_approx(F.abs(F.col("month_total") - F.col("own_median")), 0.5, ACCURACY).over(own))
+    peers = (months.filter(F.col("position").isNotNull()).groupBy("position", "period")
+             .agg(F.percentile_approx("month_total", 0.5, ACCURACY).alias("peer_median"))).checkpoint()
+    peer_mad = (_with_peers(months, peers, "inner").groupBy("position", "period")
                 .agg(F.percentile_approx(F.abs(F.col("month_total") - F.col("peer_median")), 0.5, ACCURACY)
                      .alias("peer_mad")))
-    rows = rows.join(peer_mad, ["position", "period"], "left")
+    rows = _with_peers(rows, peers.join(peer_mad, ["position", "period"]).checkpoint(), "left")
     history_z = _robust_z(F.col("month_total"), F.col("own_median"), F.col("own_mad"))
     peer_z = _robust_z(F.col("month_total"), F.col("peer_median"), F.col("peer_mad"))
     scored = rows.withColumn("history_score", F.abs(history_z)).withColumn("peer_score", F.abs(peer_z))
