@@ -52,3 +52,21 @@ def test_unknown_ids_add_up_over_batches_and_files(spark, tmp_path):
     got = {r.employee_id: tuple(r)[1:] for r in ss.orphan_monitor_table(spark, out).collect()}
     assert got == {7: (12, 3, datetime(2024, 1, 1)), None: (4, 3, datetime(2024, 1, 1))}
     assert not glob.glob(f"{out}/_checkpoint*/state")
+
+
+def test_only_small_tables_are_broadcast_to_batches(spark):
+    lines = spark.range(4).selectExpr("id AS employee_id")
+
+    def joined():
+        known = ss._static(spark.range(1, 4).selectExpr("id AS employee_id").distinct())
+        found = lines.join(known, "employee_id", "left_semi")
+        return found._jdf.queryExecution().sparkPlan().toString(), sorted(r.employee_id for r in found.collect())
+
+    plan, small = joined()
+    assert "BroadcastHashJoin" in plan
+    spark.conf.set("spark.wagelake.join.broadcastMaxRows", "2")
+    try:
+        plan, large = joined()
+    finally:
+        spark.conf.unset("spark.wagelake.join.broadcastMaxRows")
+    assert "Broadcast" not in plan and small == large == [1, 2, 3]

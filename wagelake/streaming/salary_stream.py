@@ -36,6 +36,7 @@ from wagelake import DEFAULT_AS_OF
 from wagelake.functions.calendar import period_date
 from wagelake.functions.numbers import SUM_PARTS_TYPE, added_parts, parts_mean, parts_total, sum_parts
 from wagelake.operators import quality, typed
+from wagelake.operators.joins import broadcast_fits
 from wagelake.session import checkpoint_dir
 from wagelake.sources.landing import TEXT_COLUMNS
 
@@ -57,9 +58,15 @@ def read_salary_stream(spark: SparkSession, landing_folder: str, files_per_batch
 
 def _static(df: DataFrame) -> DataFrame:
     """Materialise a static join side once per stream start (in the checkpoint folder), so
-    micro-batches read it instead of recomputing it from the delivered tables."""
+    micro-batches read it instead of recomputing it from the delivered tables.
+
+    A broadcast passes through the driver again in every batch, and both the
+    table and the number of batches grow with the company.  So a table that is
+    not small is joined by a shuffle.
+    """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    stored = df.checkpoint()
+    return stored if broadcast_fits(stored) else stored.hint("merge")
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
