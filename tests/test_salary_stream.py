@@ -1,7 +1,9 @@
 """Streams over small deliveries with made-up people and amounts."""
 
 import glob
+import re
 from datetime import date, datetime
+from decimal import Decimal
 
 from wagelake.streaming import salary_stream as ss
 
@@ -25,6 +27,24 @@ def test_many_small_files_share_a_batch_and_resumed_runs_add_up(spark, tmp_path)
     assert got == {("Sales", 1): (40, 1, 420.0, 10.5), ("Sales", 2): (20, 1, 210.0, 10.5), ("Lab", 1): (12, 1, 107.0, 107 / 12)}
 
 
+def test_department_pay_holds_one_row_for_each_employee_year(spark, tmp_path):
+    new_year, january, march = date(2023, 1, 1), date(2024, 1, 1), date(2024, 3, 1)
+    batches = [[("Sales", january, 1, 2, (10, None), 2), ("Sales", january, 1, 2, (10, None), 2), ("Sales", march, 1, 1, (None, None), 0)],
+               [("Sales", january, 1, 1, (4, None), 1), ("Sales", january, 2, 1, (6, 2e18), 2), ("Sales", new_year, 1, 1, (7, None), 1),
+                ("Sales", january, None, 1, (None, None), 0), ("Lab", january, None, 3, (9, None), 3)]]
+    schema = f"department string, date date, employee_id long, lines long, total {ss.SUM_PARTS_TYPE}, n long"
+    for i, rows in enumerate(batches):
+        exact = [(*r[:4], (None if r[4][0] is None else Decimal(r[4][0]), r[4][1]), r[5]) for r in rows]
+        spark.createDataFrame(exact, schema).write.parquet(f"{tmp_path}/department_pay_additions/batch_id={i}")
+    table = ss.department_pay_table(spark, str(tmp_path))
+    # Employees are counted by month, those without an id not at all; their pay and lines count.
+    assert {tuple(r) for r in table.collect()} == {
+        ("Sales", new_year, 1, 1, 7.0, 7.0), ("Sales", january, 7, 2, 2e18, 2e18 / 7), ("Sales", march, 1, 1, None, None),
+        ("Lab", january, 3, 0, 9.0, 3.0)}
+    by_employee = re.findall(r"Aggregate \[([^\]]*employee_id[^\]]*)\]", table._jdf.queryExecution().optimizedPlan().toString())
+    assert by_employee and not any(re.search(r"\bdate#", keys) for keys in by_employee)
+
+
 def test_monthly_trend_is_a_sum_of_additions(spark, tmp_path):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     employees = spark.createDataFrame([(1, "Sales"), (1, "Lab"), (None, None)], "employee_id long, department string")

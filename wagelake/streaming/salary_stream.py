streaming_department_pay: count employees apart from their pay

Symptom: the final table spilled when a task had little memory, because it held a row with all pay sums for every employee month.
Evidence: summing the stored additions of 11.5 million salary lines with a 1.3 GB heap and 6 tasks spilled 339 MB, all in these two stages.
Fix: pay is summed by department and month directly; employees are counted from one row per employee year that marks the months paid.
Effect: at 1 GB of input CPU 2050 -> 1608 s, shuffle 7.62 -> 6.08 GB, spill 1.63 -> 0.00 GB, read 3.59 -> 3.74 GB, longest task 40 -> 10 s, peak JVM execution memory of a task 940 -> 470 MB; at 6 GB of input CPU 9734 -> 9365 s, shuffle 49.03 -> 41.76 GB, spill 9.97 -> 0.20 GB, read 22.90 -> 23.70 GB, longest task 35 -> 24 s, peak JVM execution memory of a task 1376 -> 872 MB; with hot keys, at 1 GB of input CPU 1694 -> 1698 s, shuffle 6.76 -> 5.63 GB, spill 1.33 -> 0.00 GB, read 3.46 -> 3.59 GB, longest task 28 -> 12 s, peak JVM execution memory of a task 705 -> 470 MB.

@@ -194,13 +194,26 @@ def department_pay_table(spark: SparkSession, out_root: str) -> DataFrame:
     """department, date, lines, employees, gross_total, avg_gross_salary from what the batches added."""
     added = read_batches(spark, os.path.join(out_root, "department_pay_additions"),
                          f"department string, date date, employee_id bigint, lines bigint, total {SUM_PARTS_TYPE}, n bigint")
-    current = added.groupBy("department", "date", "employee_id").agg(
+    pay = added.groupBy("department", "date").agg(
         F.sum("lines").alias("lines"), added_parts("total").alias("total"), F.sum("n").alias("n"))
-    out = current.groupBy("department", "date").agg(
-        F.sum("lines").alias("lines"), F.count("employee_id").alias("employees"),
-        added_parts("total").alias("total"), F.sum("n").alias("n"))
-    return out.select("department", "date", "lines", "employees", parts_total("total").alias("gross_total"),
-                      parts_mean("total", F.col("n")).alias("avg_gross_salary"))
+    return pay.join(_employees_by_month(added), ["department", "date"]).select(
+        "department", "date", "lines", "employees", parts_total("total").alias("gross_total"),
+        parts_mean("total", F.col("n")).alias("avg_gross_salary"))
+
+
+def _employees_by_month(added: DataFrame) -> DataFrame:
+    """department, date, employees: the distinct employees paid in each month; rows without an id count for none.
+
+    Each employee year is one row that marks the months paid, so that no
+    task has to hold a row for every employee month.
+    """
+    months = [str(m) for m in range(1, 13)]
+    years = added.groupBy("department", "employee_id", F.year("date").alias("year")).agg(
+        *[F.bool_or(F.month("date") == int(m)).alias(m) for m in months])
+    counts = years.groupBy("department", "year").agg(
+        *[F.count_if(F.col(m) & F.col("employee_id").isNotNull()).alias(m) for m in months])
+    return counts.unpivot(["department", "year"], months, "month", "employees").select(
+        "department", F.make_date("year", F.col("month").cast("int"), F.lit(1)).alias("date"), "employees")
 
 
 def watch_orphans(spark: SparkSession, landing_folder: str, employees: DataFrame, ingest_files: DataFrame,
