payroll_month_bridge: compare months by one sort, hold only employee versions in the join

Symptom: the tasks that join pay to employee versions and compare months spilled, because they sorted all pay for the join and then two copies of each pay row for the comparison.
Evidence: over 11.5 million salary lines with a 1.3 GB heap and 6 tasks these stages spilled 361 MB; the earlier grouping of lines by file spilled another 766 MB.
Fix: each employee month is read beside its neighbours in one sorted pass, and the join holds the few employee versions of its partition instead of sorting the months.
Effect: at 1 GB of input CPU 3098 -> 2726 s, shuffle 3.40 -> 3.41 GB, spill 0.36 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 58 -> 60 s, peak JVM execution memory of a task 1711 -> 1711 MB; at 6 GB of input CPU 16898 -> 13338 s, shuffle 21.26 -> 21.29 GB, spill 0.82 -> 0.00 GB, read 5.96 -> 5.96 GB, longest task 64 -> 58 s, peak JVM execution memory of a task 1410 -> 1410 MB; with hot keys, at 1 GB of input CPU 2746 -> 1995 s, shuffle 3.05 -> 3.06 GB, spill 0.27 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 59 -> 47 s, peak JVM execution memory of a task 2047 -> 2047 MB.

@@ -56,7 +56,8 @@ def point_in_time_pay(pay: DataFrame, history: DataFrame, departments: DataFrame
         F.coalesce(F.lead(began).over(Window.partitionBy("employee_id").orderBy("version")), F.lit(_NO_END)).alias("_until"))
     number = month_number("year", "month")
     in_force = (F.col("employee_id") == F.col("_id")) & (number >= F.col("_from")) & (number < F.col("_until"))
-    rows = pay.select("employee_id", "year", "month", "amount").join(versions, in_force, "left")
+    # An employee has few versions and many months, so each task holds its versions and lets the months pass unsorted.
+    rows = pay.select("employee_id", "year", "month", "amount").join(versions.hint("shuffle_hash"), in_force, "left")
 
     line = F.struct(F.col("location").isNull(), "location", F.col("manager").isNull(), "manager")
     places = departments.groupBy("department").agg(F.min(line).alias("line")).select("department", "line.location", "line.manager")
@@ -87,29 +88,31 @@ def payroll_cube(rows: DataFrame) -> DataFrame:
 def payroll_month_bridge(rows: DataFrame) -> DataFrame:
     """What moved each department's payroll from one month to the next.
 
-    Every pay row takes part in its own month and, as last month's pay, in
-    the next; both meet in one grouping by employee and month.
+    Each employee month is compared with the employee's months before and
+    after it, which one sort brings together.
     """
-    paid = rows.where(F.col("amount").isNotNull() & F.col("department").isNotNull())
-    pay = F.struct("department", "amount")
-    sides = F.array(F.struct(month_number("year", "month").alias("m"), pay.alias("now"), F.lit(None).cast("struct<department:string,amount:double>").alias("past")),
-                    F.struct((month_number("year", "month") + 1).alias("m"), F.lit(None).cast("struct<department:string,amount:double>").alias("now"), pay.alias("past")))
-    months = (paid.select("employee_id", F.explode(sides).alias("s")).groupBy("employee_id", "s.m")
-              .agg(F.max("s.now").alias("now"), F.max("s.past").alias("past")))
+    paid = (rows.where(F.col("amount").isNotNull() & F.col("department").isNotNull())
+            .select("employee_id", month_number("year", "month").alias("m"), "department", "amount")
+            .groupBy("employee_id", "m").agg(F.max(F.struct("department", "amount")).alias("now")))
+    months = Window.partitionBy("employee_id").orderBy("m")
+    compared = paid.select("m", "now", F.when(F.lag("m").over(months) == F.col("m") - 1, F.lag("now").over(months)).alias("past"),
+                           F.coalesce(F.lead("m").over(months) == F.col("m") + 1, F.lit(False)).alias("goes_on"))
+    known = F.col("past").isNotNull()
     stays = F.col("now.department") == F.col("past.department")
 
-    def entry(kind: str, side: str, when: Column, sign: int = 1) -> Column:
-        return F.when(when, F.struct(F.col(f"{side}.department").alias("department"), F.lit(kind).alias("kind"),
-                                     (F.col(f"{side}.amount") * sign).alias("amount")))
-
-    now, past = F.col("now").isNotNull(), F.col("past").isNotNull()
-    entries = F.array(entry("opening", "past", past), entry("closing", "now", now),
-                      entry("joined", "now", now & ~past), entry("departed", "past", past & ~now),
-                      entry("moved_in", "now", now & past & ~stays), entry("moved_out", "past", now & past & ~stays),
-                      entry("changed", "now", stays), entry("changed", "past", stays, -1))
-    sums = (months.select("m", F.explode(F.array_compact(entries)).alias("e")).groupBy("e.department", "m")
-            .agg(*[F.coalesce(exact_total(F.when(F.col("e.kind") == k, F.col("e.amount"))), F.lit(0.0)).alias(k) for k in BRIDGE],
-                 F.count_if(F.col("e.kind") == "closing").alias("_paid")))
+    def entry(kind: str, side: str, when: Column, later: int = 0, sign: int = 1) -> Column:
+        return F.when(when, F.struct((F.col("m") + later).alias("m"), F.col(f"{side}.department").alias("department"),
+                                     F.lit(kind).alias("kind"), (F.col(f"{side}.amount") * sign).alias("amount")))
+
+    entries = F.array(entry("closing", "now", F.lit(True)), entry("opening", "now", F.lit(True), later=1),
+                      entry("joined", "now", ~known), entry("departed", "now", ~F.col("goes_on"), later=1),
+                      entry("moved_in", "now", known & ~stays), entry("moved_out", "past", known & ~stays),
+                      entry("changed", "now", stays), entry("changed", "past", stays, sign=-1))
+    totals = (compared.select(F.explode(F.array_compact(entries)).alias("e")).groupBy("e.department", "e.m", "e.kind")
+              .agg(exact_total("e.amount").alias("total")))
+    sums = totals.groupBy("department", "m").agg(
+        *[F.coalesce(F.max(F.when(F.col("kind") == k, F.col("total"))), F.lit(0.0)).alias(k) for k in BRIDGE],
+        F.count_if(F.col("kind") == "closing").alias("_paid"))
     # One row for each department and month: the latest paid month is found on these few.
     latest = F.max(F.when(F.col("_paid") > 0, F.col("m"))).over(Window.partitionBy())
     return sums.withColumn("_latest", latest).where("m <= _latest").select("department", month_start("m").alias("date"), *BRIDGE)
